@@ -44,13 +44,15 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """The same column names, types and rows as the statement gives."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> int:
+    """The same column names, types and rows as the statement gives. Returns how many rows."""
     expected = duck(folder, sql)
     columns = [(name, DUCKDB_TYPES[spark_type]) for name, spark_type in result.dtypes]
     wanted = list(zip(expected.columns, map(str, expected.types)))
     assert columns == wanted, f"{columns} != {wanted}"
-    assert_same_rows(result, expected.fetchall())
+    rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
 
 
 def _sorted(rows) -> list[tuple]:
