@@ -1,7 +1,7 @@
 WITH runs AS (
   SELECT *, max(run_id) FILTER (ok) OVER (PARTITION BY instance) AS good_run_id,
     max(finished_at) OVER () AS fleet_clock
-  FROM collection_runs
+  FROM (SELECT DISTINCT * FROM collection_runs)
 )
 SELECT instance, max(run_id) AS last_run_id, arg_max(finished_at, run_id) AS last_finished_at,
   arg_max(finished_at, run_id) FILTER (ok) AS last_success_at,
