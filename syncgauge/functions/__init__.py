@@ -1,5 +1,7 @@
 """Column expressions. All are made of built-in functions, so they run inside the JVM."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,15 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def in_steps(value: Column, *steps: Callable[[Column], Column]) -> Column:
+    """Pass a value through the steps, computing each result once however often the next uses it.
+
+    Nesting the calls would copy an expensive expression to every place that mentions it. As the
+    argument of a lambda over a one-element array it is a variable instead.
+    """
+    boxed = F.array(value)
+    for step in steps:
+        boxed = F.transform(boxed, step)
+    return boxed[0]

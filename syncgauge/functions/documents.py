@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syncgauge.functions import ColumnOrName
+from syncgauge.functions import ColumnOrName, in_steps
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NODE = "struct<path:string,value:variant,members:map<string,variant>,elements:array<variant>>"
 
 
 def parse_document(text: ColumnOrName) -> Column:
@@ -20,7 +23,20 @@ def parse_document(text: ColumnOrName) -> Column:
         intact = F.try_variant_get(pair, "$[1]", "long") == seal
         return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(sealed)), first_if_sealed)[0]
+    return in_steps(F.try_parse_json(sealed), first_if_sealed)
+
+
+def document_shape(text: ColumnOrName) -> Column:
+    """The text with its string values emptied and its numbers zeroed; null unless it is valid.
+
+    Member names stay, so the shape has the same paths and types as the document.
+    """
+    # Each match starts where the last one ended (\G), so none can start inside a string.
+    next_string = rf'\G(?<skipped>(?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+    next_number = rf'\G(?<skipped>(?:[^"0-9-]++|{_STRING})*+)[0-9.eE+-]++'
+    blanked = F.regexp_replace(text, next_string, '${skipped}""')
+    shape = F.regexp_replace(blanked, next_number, "${skipped}0")
+    return F.when(parse_document(text).isNotNull(), shape)
 
 
 def document_paths(text: ColumnOrName) -> Column:
@@ -50,9 +66,6 @@ def document_paths(text: ColumnOrName) -> Column:
     return F.coalesce(paths, nothing)
 
 
-_NODE = "struct<path:string,value:variant,members:map<string,variant>,elements:array<variant>>"
-
-
 def _node(path: Column, value: Column) -> Column:
     return F.struct(
         path.alias("path"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syncgauge.functions import ColumnOrName, as_column
+from syncgauge.functions import ColumnOrName, as_column, in_steps
 from syncgauge.functions.documents import parse_document
 from syncgauge.functions.numbers import decimal_number, or_zero
 
@@ -30,30 +30,26 @@ def read_output(output: ColumnOrName) -> Column:
     """
 
     def leaf_texts(document: Column) -> Column:
-        return F.struct(
-            document.isNotNull().alias("valid"),
-            *(
-                F.try_variant_get(document, f"{TOTALS_PATH}.{leaf}", "string").alias(leaf)
-                for leaf in VOLUME_LEAVES.values()
-            ),
-        )
+        fields = ", ".join(f"{leaf}: string" for leaf in VOLUME_LEAVES.values())
+        texts = F.try_variant_get(document, TOTALS_PATH, f"struct<{fields}>")
+        return F.struct(document.isNotNull().alias("valid"), texts.alias("texts"))
+
+    def with_numbers(found: Column) -> Column:
+        numbers = [decimal_number(found["texts"][leaf]).alias(leaf) for leaf in leaves]
+        return F.struct(found["valid"].alias("valid"), found["texts"].alias("texts"), *numbers)
 
-    def reading(texts: Column) -> Column:
-        leaves = VOLUME_LEAVES.values()
-        bad = [
-            F.when(texts[leaf].isNotNull() & decimal_number(texts[leaf]).isNull(), leaf)
-            for leaf in leaves
-        ]
-        any_absent = F.greatest(*(texts[leaf].isNull() for leaf in leaves))
+    def reading(found: Column) -> Column:
+        absent = [found["texts"][leaf].isNull() for leaf in leaves]
+        bad = [F.when(found[leaf].isNull() & ~gone, leaf) for leaf, gone in zip(leaves, absent)]
         return F.struct(
-            *(decimal_number(texts[leaf]).alias(name) for name, leaf in VOLUME_LEAVES.items()),
-            (as_column(output).isNotNull() & ~texts["valid"]).alias("malformed"),
+            *(found[leaf].alias(name) for name, leaf in VOLUME_LEAVES.items()),
+            (as_column(output).isNotNull() & ~found["valid"]).alias("malformed"),
             F.array_compact(F.array(*bad)).alias("bad_leaves"),
-            (texts["valid"] & any_absent).alias("incomplete"),
+            (found["valid"] & F.greatest(*absent)).alias("incomplete"),
         )
 
-    # A one-element array binds each intermediate value, so it is computed once however often used.
-    return F.transform(F.transform(F.array(parse_document(output)), leaf_texts), reading)[0]
+    leaves = VOLUME_LEAVES.values()
+    return in_steps(parse_document(output), leaf_texts, with_numbers, reading)
 
 
 def output_faults(reading: Column) -> Column:
@@ -77,4 +73,4 @@ def sync_totals(output: ColumnOrName, strict: bool = True) -> Column:
         message = F.concat(F.lit("unreadable attempt output: "), F.array_join(faults, ", "))
         return F.when(F.size(faults) > 0, F.raise_error(message)).otherwise(volumes)
 
-    return F.transform(F.array(read_output(output)), totals)[0]
+    return in_steps(read_output(output), totals)

@@ -30,11 +30,12 @@ def rows_of_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def keyed_rows(history: DataFrame) -> DataFrame:
-    """One copy of each row, with `labels` replaced by the comparable `label_key`."""
-    columns = [
-        label_key().alias("label_key") if name == "labels" else name for name in history.columns
-    ]
-    return history.select(*columns).distinct()
+    """One copy of each row, with `labels` replaced by the comparable `label_key`.
+
+    A run writes each series once, so its repeats are exact copies and can go before any parsing.
+    """
+    keyed = history.distinct().withColumn("labels", label_key())
+    return keyed.withColumnRenamed("labels", "label_key")
 
 
 def finite_rows(history: DataFrame) -> DataFrame:

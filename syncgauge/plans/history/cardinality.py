@@ -22,8 +22,8 @@ SUMMARY_SCHEMA = "metric string, collected_day date, row_count bigint, sketch bi
 def label_cardinality(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Per family and label: the published series that carry it, and how its values spread."""
     spellings = rows_of_runs(history, ok_runs(runs)).select("instance", "metric", "labels")
-    # A series repeats in run after run, so dropping repeats first leaves few labels to parse.
-    series = keyed_rows(spellings.distinct())
+    # Different runs may spell the labels of one series in different orders.
+    series = keyed_rows(spellings).distinct()
     return (
         series.select("metric", F.explode(decode_labels("label_key")).alias("label_name", "text"))
         .groupBy("metric", "label_name", "text")

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.functions.numbers import or_zero
-from syncgauge.functions.text import ACTIVE_STATUSES, display_name, has_status, normalize_status
+from syncgauge.functions.text import ACTIVE_STATUSES, has_status, normalize_status
 from syncgauge.functions.times import DAY, elapsed_seconds, instant, seconds_between
-from syncgauge.operators.connections import active_connections, live_connections
+from syncgauge.operators.connections import active_connections
 from syncgauge.operators.jobs import job_time, sync_jobs
 from syncgauge.operators.ordered import max_before, with_running
 from syncgauge.operators.quantiles import exact_percentiles
 from syncgauge.period import AS_OF
+from syncgauge.plans.collection.inventory import connection_states
 from syncgauge.sources.tables import read_tables
 
 
@@ -38,14 +39,13 @@ def connection_dashboard(
     )
     watched = critical.select("connection_id", F.lit(True).alias("watched")).distinct()
     return (
-        live_connections(connections)
-        .withColumnRenamed("id", "connection_id")
+        connection_states(connections)
         .join(figures, "connection_id", "left")
         .join(watched, "connection_id", "left")
         .select(
             "connection_id",
-            display_name("name", "connection_id").alias("connection_name"),
-            normalize_status("status").alias("status"),
+            "connection_name",
+            "status",
             F.isnotnull("watched").alias("critical"),
             *(or_zero(name).alias(name) for name in ("sync_jobs", "active_jobs", "failed_last_24h")),
             F.col("rate").alias("success_rate"),

@@ -16,7 +16,7 @@ from syncgauge.operators.attempts import (
 from syncgauge.operators.connections import with_connection
 from syncgauge.operators.jobs import sync_jobs
 from syncgauge.operators.ordered import with_trailing
-from syncgauge.sources.tables import read_tables
+from syncgauge.sources.tables import read_tables, spread
 
 
 def route_volume_rollup(connections: DataFrame, jobs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -116,7 +116,8 @@ def volume_anomalies(
 
 def run_route_volume_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Records and bytes moved per day, destination and source, with subtotals."""
-    return route_volume_rollup(*read_tables(spark, folder, "connections", "jobs", "attempts"))
+    connections, jobs, attempts = read_tables(spark, folder, "connections", "jobs", "attempts")
+    return route_volume_rollup(connections, jobs, spread(attempts))
 
 
 def run_uncommitted_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,4 +127,5 @@ def run_uncommitted_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_volume_anomalies(spark: SparkSession, folder: str, factor: float = 10.0) -> DataFrame:
     """Successful syncs that moved far fewer or far more records than the ones before."""
-    return volume_anomalies(*read_tables(spark, folder, "jobs", "attempts"), factor=factor)
+    jobs, attempts = read_tables(spark, folder, "jobs", "attempts")
+    return volume_anomalies(jobs, spread(attempts), factor=factor)

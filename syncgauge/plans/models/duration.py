@@ -19,7 +19,7 @@ from syncgauge.functions.times import instant, seconds_between
 from syncgauge.operators.attempts import distinct_attempts, with_reading
 from syncgauge.operators.jobs import sync_jobs
 from syncgauge.period import TRAINING_END
-from syncgauge.sources.tables import read_tables
+from syncgauge.sources.tables import read_tables, spread
 from syncgauge.storage.scratch import materialize
 
 # The volumes at which the curve may bend.
@@ -110,4 +110,5 @@ def run_sync_duration_model(
     spark: SparkSession, folder: str, training_end: datetime = TRAINING_END
 ) -> DataFrame:
     """The expected and actual duration of each recent sync, and whether it was slow."""
-    return sync_duration_model(*read_tables(spark, folder, "jobs", "attempts"), training_end)
+    jobs, attempts = read_tables(spark, folder, "jobs", "attempts")
+    return sync_duration_model(jobs, spread(attempts), training_end)

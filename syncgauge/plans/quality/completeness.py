@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from syncgauge import catalog
 from syncgauge.catalog import DEFAULT_PREFIX
-from syncgauge.functions.labels import decode_labels, encode_labels, metric_name
+from syncgauge.functions.labels import label, metric_name
 from syncgauge.operators.history import RUN, ok_runs
 from syncgauge.sources.tables import read_history, read_table
 
@@ -24,19 +24,8 @@ def snapshot_completeness(
         return F.count_if(F.col("suffix").isin(*suffixes))
 
     known = families.select(metric_name("suffix", prefix).alias("metric"), "suffix")
-    labels = F.col("decoded")
-    series = (
-        history.withColumn("decoded", decode_labels())
-        .select(
-            *RUN,
-            "metric",
-            labels["connection_id"].alias("connection_id"),
-            encode_labels(F.map_filter(labels, lambda name, _: name != "connection_id")),
-        )
-        .distinct()
-        .join(known, "metric", "left")
-    )
-    per_connection = series.groupBy(*RUN, "connection_id").agg(
+    series = history.select(*RUN, "metric", "labels").distinct().join(known, "metric", "left")
+    per_connection = series.groupBy(*RUN, label("connection_id")).agg(
         F.count("*").alias("series"),
         series_of(*catalog.JOB_GAUGES.values()).alias("job_gauges"),
         series_of(*catalog.SYNC_GAUGES.values()).alias("sync_gauges"),

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.functions.documents import document_paths
+from syncgauge.functions.documents import document_paths, document_shape
 from syncgauge.functions.text import CONNECTION_STATUSES, JOB_STATUSES, SYNC, is_one_of, text_key
 from syncgauge.operators.frames import literal_frame, union_all
 from syncgauge.sources.schemas import SCHEMAS
-from syncgauge.sources.tables import SourceTables, read_source_tables, read_table, read_tables
+from syncgauge.sources.tables import (
+    SourceTables,
+    read_source_tables,
+    read_table,
+    read_tables,
+    spread,
+)
 
 _DIGEST_CHARS = 64
 
@@ -62,13 +68,22 @@ def output_path_profile(attempts: DataFrame) -> DataFrame:
     """Every JSON path and type in the valid outputs, with how many rows have it and when.
 
     A path that stops or starts occurring marks the day on which the output format changed.
+    Outputs come in few shapes, so they are counted by shape and only the shapes are walked.
     """
-    paths = attempts.select("created_at", F.inline(document_paths("output")))
-    return paths.groupBy("path", "json_type").agg(
+    shapes = attempts.groupBy(document_shape("output").alias("shape")).agg(
         F.count("*").alias("attempt_rows"),
         F.min("created_at").alias("first_seen"),
         F.max("created_at").alias("last_seen"),
     )
+    return (
+        shapes.select("*", F.inline(document_paths("shape")))
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("attempt_rows").alias("attempt_rows"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
 
 
 def _word_profile(rows: DataFrame, table: str, known: dict[str, tuple[str, ...]]) -> DataFrame:
@@ -103,4 +118,4 @@ def run_status_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_output_path_profile(spark: SparkSession, folder: str) -> DataFrame:
     """All JSON paths and types in attempt outputs over time, to reveal format changes."""
-    return output_path_profile(read_table(spark, folder, "attempts"))
+    return output_path_profile(spread(read_table(spark, folder, "attempts")))

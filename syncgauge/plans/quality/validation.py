@@ -23,7 +23,13 @@ from syncgauge.operators.frames import literal_frame, union_all
 from syncgauge.operators.jobs import is_sync, job_time
 from syncgauge.plans.collection.last_sync import latest_syncs
 from syncgauge.sources import schemas
-from syncgauge.sources.tables import SourceTables, read_source_tables, read_tables, read_unchecked
+from syncgauge.sources.tables import (
+    SourceTables,
+    read_source_tables,
+    read_tables,
+    read_unchecked,
+    spread,
+)
 
 FINDINGS_SCHEMA = "table_name string, check_name string, violations bigint"
 
@@ -148,7 +154,10 @@ def _as_findings(table: str, counts: DataFrame) -> DataFrame:
 
 def run_validate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of the source tables break each of the collector's assumptions."""
-    return validate_tables(spark, read_unchecked(spark, folder))
+    frames = read_unchecked(spark, folder)
+    if "attempts" in frames:
+        frames["attempts"] = spread(frames["attempts"])
+    return validate_tables(spark, frames)
 
 
 def run_strict_collection_blockers(spark: SparkSession, folder: str) -> DataFrame:

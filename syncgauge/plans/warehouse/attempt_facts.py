@@ -14,7 +14,7 @@ from syncgauge.operators.attempts import (
     with_reading,
 )
 from syncgauge.operators.jobs import sync_jobs
-from syncgauge.sources.tables import read_tables
+from syncgauge.sources.tables import read_tables, spread
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 
@@ -81,5 +81,6 @@ def run_attempt_facts(spark: SparkSession, folder: str, target: str | None = Non
     """Build the table of sync attempts by day, setting unreadable outputs aside."""
     target = target or scratch_folder(spark, "attempt-facts")
     facts, quarantine = attempt_facts_table(spark, target), attempt_quarantine_table(spark, target)
-    store_attempt_facts(*read_tables(spark, folder, "jobs", "attempts"), facts, quarantine)
+    jobs, attempts = read_tables(spark, folder, "jobs", "attempts")
+    store_attempt_facts(jobs, spread(attempts), facts, quarantine)
     return facts.read()

@@ -58,6 +58,16 @@ def read_unchecked(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores, if its splits would leave most of them idle.
+
+    Splits are sized by bytes on disk. JSON compresses so well that one split can keep its core
+    parsing long after the others have run dry. A table of many splits is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, **options: str | int) -> DataFrame:
     """A table as a stream of its files, with options such as `maxBytesPerTrigger`."""
     # The file source wants a folder or a pattern; as a pattern, a single file works as well.

@@ -9,7 +9,7 @@ from syncgauge.functions.outputs import VOLUMES
 from syncgauge.functions.times import HOUR, floor_time, instant
 from syncgauge.operators.attempts import with_reading
 from syncgauge.operators.jobs import job_time
-from syncgauge.sources.tables import stream_table
+from syncgauge.sources.tables import spread, stream_table
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
@@ -40,7 +40,7 @@ def stream_hourly_volume(
     totals = hourly_volume_table(spark, path)
 
     def apply(batch: DataFrame) -> None:
-        entries = materialize(_ledger_entries(batch))
+        entries = materialize(_ledger_entries(spread(batch)))
         hours = entries.select("hour_start").distinct()
         earliest = hours.agg(F.min("hour_start")).first()[0]
         if earliest is None:

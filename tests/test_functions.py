@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.catalog import normalize_prefix
 from syncgauge.functions import exposition, labels, numbers, text, times
-from syncgauge.functions.documents import document_paths, parse_document
+from syncgauge.functions.documents import document_paths, document_shape, parse_document
 from syncgauge.functions.outputs import sync_totals
 from tests.tables import at, evaluate, stats
 
@@ -106,10 +106,12 @@ def test_document_paths_equal_a_recursive_walk(spark):
 
     documents = [document(5) for _ in range(200)] + [json.loads("[" * 150 + "1" + "]" * 150)]
     texts = [json.dumps(value, indent=dice.choice([None, 1])) for value in documents]
-    found = evaluate(spark, "string", texts, document_paths("x"))
-    assert [sorted(map(tuple, paths)) for paths in found] == [
-        sorted(set(walk("$", value))) for value in documents
-    ]
+    expected = [sorted(set(walk("$", value))) for value in documents]
+    shapes = evaluate(spark, "string", texts, document_shape("x"))
+    assert len(set(shapes)) < len(set(texts))
+    for spellings in (texts, shapes):
+        found = evaluate(spark, "string", spellings, document_paths("x"))
+        assert [sorted(map(tuple, paths)) for paths in found] == expected
 
 
 def test_missing_volumes_are_zero_even_when_strict(spark):
