@@ -29,7 +29,8 @@ def unescape_label(value: Column) -> Column:
         return F.replace(F.replace(piece, F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n"))
 
     # Splitting at escaped backslashes first stops one from pairing up with a following 'n'.
-    return F.array_join(F.transform(F.split(value, r"\\\\"), unescape_piece), "\\")
+    unescaped = F.array_join(F.transform(F.split(value, r"\\\\"), unescape_piece), "\\")
+    return F.when(value.contains("\\"), unescaped).otherwise(value)
 
 
 def series_text(metric: ColumnOrName, labels: Column) -> Column:

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions.outputs import VOLUMES, read_output, sync_totals
 from syncgauge.functions.times import duration_seconds
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ranking import latest_per_key
 
-# Job ids are 8 bytes each, so this many make a hash table of about 100 MB.
-MAX_BROADCAST_JOB_IDS = 2_000_000
-
 ATTEMPT_ORDER = ("finished_at", "id", "started_at", "output")
 
 
@@ -84,16 +82,9 @@ def with_last_attempt(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def attempts_of(
-    attempts: DataFrame, jobs: DataFrame, max_broadcast: int = MAX_BROADCAST_JOB_IDS
-) -> DataFrame:
-    """The attempts of these jobs, which are counted first and so should be materialized.
-
-    Up to `max_broadcast` job ids filter the attempts where they are read; more take a shuffle.
-    """
-    ids = jobs.select(F.col("id").alias("job_id"))
-    if ids.count() <= max_broadcast:
-        ids = F.broadcast(ids)
+def attempts_of(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The attempts of these (materialized) jobs; filtered where they are read if those are few."""
+    ids = broadcast_if_small(jobs.select(F.col("id").alias("job_id")))
     return attempts.join(ids, "job_id", "left_semi")
 
 

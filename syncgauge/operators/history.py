@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions.labels import label_key
 from syncgauge.functions.numbers import is_finite
+from syncgauge.operators.lookups import broadcast_if_small
 
 RUN = ["instance", "run_id"]
 SERIES = ["instance", "metric", "label_key"]
@@ -29,6 +30,11 @@ def rows_of_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
     return history.join(runs.select(*RUN), RUN, "left_semi")
 
 
+def current_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of each instance's newest ok run, as they are. Older runs never fill in."""
+    return rows_of_runs(history, broadcast_if_small(newest_ok_runs(runs)))
+
+
 def keyed_rows(history: DataFrame) -> DataFrame:
     """One copy of each row, with `labels` replaced by the comparable `label_key`.
 
@@ -49,5 +55,5 @@ def published_samples(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def current_samples(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct finite samples of each instance's newest ok run; older runs never fill in."""
-    return keyed_rows(rows_of_runs(finite_rows(history), newest_ok_runs(runs)))
+    """The distinct finite samples of each instance's newest ok run."""
+    return keyed_rows(current_rows(finite_rows(history), runs))

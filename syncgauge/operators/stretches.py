@@ -34,8 +34,8 @@ def stretch_rows(
     )
 
 
-def summarize_stretches(members: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
-    """Reduce `stretch_rows` to one row per stretch, with any `extra` aggregates.
+def summarize_stretches(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce `stretch_rows` to one row per stretch.
 
     `first` and `last` are the stretch's own outer rows, `before` and `after` their neighbours
     (null at either end of the key), and `length` counts the rows inside.
@@ -46,7 +46,6 @@ def summarize_stretches(members: DataFrame, keys: Sequence[str], *extra: Column)
         F.max(member).alias("last"),
         F.count_if("inside").alias("length"),
         F.min(F.when(~F.col("inside"), F.col("row"))).alias("after"),
-        *extra,
     )
 
 

@@ -3,20 +3,18 @@
 A series is present in a run if the history has a row for it, whatever that row's value.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.functions.labels import label_key
-from syncgauge.functions.numbers import quotient
 from syncgauge.operators.history import RUN, SERIES, keyed_rows, ok_runs
-from syncgauge.operators.ordered import with_position
+from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.ordered import max_before, with_running
+from syncgauge.operators.presence import BLOCK, block_of, has_run, series_presence
 from syncgauge.operators.ranking import top_per_key
 from syncgauge.sources.tables import read_history
 from syncgauge.storage.scratch import materialize
 
-# Bits 1 to 62 of a long stand for the runs of a block, and bit 0 for the run before the block.
-_BLOCK_RUNS = 62
-
 
 def stale_series(previous: DataFrame, current: DataFrame) -> DataFrame:
     """The rows of one snapshot whose (instance, metric, label_key) the next no longer has."""
@@ -32,55 +30,55 @@ def newly_stale_series(history: DataFrame, runs: DataFrame) -> DataFrame:
         .where(F.col("previous_run_id") < F.col("current_run_id"))
         .withColumn("run_id", F.explode(F.array("previous_run_id", "current_run_id")))
     )
-    both = materialize(keyed_rows(history.select(*RUN, "metric", "labels").join(pairs, RUN)))
+    rows = history.select(*RUN, "metric", "labels").join(broadcast_if_small(pairs), RUN)
+    both = materialize(keyed_rows(rows))
     is_current = F.col("run_id") == F.col("current_run_id")
     return stale_series(both.where(~is_current), both.where(is_current)).drop("run_id")
 
 
 def series_churn(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """For every ok run: its series, and how many it added to and retired from the ok run before.
-
-    A series' presence in a block of 62 consecutive runs is packed into one number before the
-    shuffle. Most series are in every run, so that shrinks the data to move and the labels to
-    parse by about that factor, and comparing neighbouring runs becomes comparing bits.
-    """
-    numbered = with_position(ok_runs(runs).select(*RUN), ["instance"], ["run_id"])
-    index = F.col("position") - 1
-    slots = materialize(
-        numbered.select(
-            *RUN,
-            quotient(index, _BLOCK_RUNS).alias("block"),
-            (index % _BLOCK_RUNS + 1).cast("int").alias("bit"),
+    """For every ok run: its series, and how many it added to and retired from the ok run before."""
+    run_ids = ok_runs(runs).select(*RUN)
+    steps = materialize(
+        with_running(run_ids, ["instance"], ["run_id"], previous=max_before("run_id")).withColumns(
+            {"block": block_of("run_id"), "previous_block": block_of("previous")}
         )
     )
-    block, presence = F.col("block"), F.col("presence")
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))
-    handed_on = F.struct(
-        (block + 1).alias("block"), F.shiftright(presence, _BLOCK_RUNS).alias("presence")
+    same_block = F.col("block") == F.col("previous_block")
+    previous_mask = F.when(same_block, F.col("shown")).otherwise(F.col("shown_earlier"))
+    now, before = has_run("shown"), has_run(previous_mask, "previous").eqNullSafe(True)
+    counts = {"series_count": now, "added_series": now & ~before, "retired_series": before & ~now}
+    # A block has at most 64 runs, which bounds the partners of a pattern.
+    changes = (
+        _presence_patterns(history, steps.where(~same_block))
+        .join(steps, BLOCK)
+        .groupBy(*RUN)
+        .agg(*(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in counts.items()))
     )
-    patterns = (
-        history.join(slots, RUN)
-        .groupBy("instance", "metric", "labels", block)
-        .agg(F.bit_or(own_bit).alias("presence"))
+    return run_ids.join(changes, RUN, "left").fillna(0)
+
+
+def _presence_patterns(history: DataFrame, crossings: DataFrame) -> DataFrame:
+    """Per block, how many series share each pair of masks: its own and the previous block's."""
+
+    def masks(block: str, shown: Column, earlier: Column) -> Column:
+        return F.struct(
+            F.col(block).alias("block"), shown.alias("shown"), earlier.alias("shown_earlier")
+        )
+
+    shown, never = F.col("shown"), F.lit(0).cast("long")
+    successors = crossings.select("instance", "previous_block", "block").toDF(*BLOCK, "next_block")
+    own_and_next = F.array(masks("block", shown, never), masks("next_block", never, shown))
+    return (
+        series_presence(history)
         .withColumn("label_key", label_key())
-        .select(*SERIES, F.inline(F.array(F.struct(block, presence), handed_on)))
-        .groupBy(*SERIES, block)
-        .agg(F.bit_or(presence).alias("presence"))
-        .groupBy("instance", block, presence)
+        .join(successors, BLOCK, "left")
+        .select(*SERIES, F.inline(own_and_next))
+        .groupBy(*SERIES, "block")
+        .agg(*(F.bit_or(name).alias(name) for name in ("shown", "shown_earlier")))
+        .groupBy(*BLOCK, "shown", "shown_earlier")
         .count()
     )
-    now, before = F.getbit(presence, F.col("bit")), F.getbit(presence, F.col("bit") - 1)
-    series = F.col("count")
-    changes = (
-        patterns.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(_BLOCK_RUNS))))
-        .groupBy("instance", block, "bit")
-        .agg(
-            F.sum(series * now).alias("series_count"),
-            F.sum(F.when(now > before, series)).alias("added_series"),
-            F.sum(F.when(now < before, series)).alias("retired_series"),
-        )
-    )
-    return slots.join(changes, ["instance", "block", "bit"], "left").drop("block", "bit").fillna(0)
 
 
 def run_stale_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from datetime import datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.catalog import DEFAULT_PREFIX, check_name
+from syncgauge.functions import in_steps
 from syncgauge.functions.labels import decode_labels, encode_labels, metric_name
 from syncgauge.functions.numbers import finite_or_null, or_zero
 from syncgauge.functions.times import DAY, day_of, instant
@@ -80,8 +81,9 @@ def relabel_history(
 ) -> DataFrame:
     """The published history of the catalog's families under a new prefix and with more labels.
 
-    Foreign metrics are left out, repeats dropped and values that are not finite made null. A bad
-    prefix or label name raises ValueError at once.
+    A series that has a label of its own by the same name keeps it, so no two series merge. Foreign
+    metrics are left out, repeats dropped and values that are not finite made null. A bad prefix
+    or label name raises ValueError at once.
     """
     names = families.select(
         metric_name("suffix", old_prefix).alias("metric"),
@@ -89,18 +91,21 @@ def relabel_history(
     )
     pairs = [(check_name(name, "label name"), value) for name, value in external_labels.items()]
     added = F.create_map(*map(F.lit, chain.from_iterable(pairs))).cast("map<string,string>")
-    own = F.map_filter(decode_labels(), lambda name, _: ~F.map_contains_key(added, name))
+
+    def extended(own: Column) -> Column:
+        return F.map_concat(own, F.map_filter(added, lambda name, _: own[name].isNull()))
+
     return (
         rows_of_runs(history, ok_runs(runs))
+        .distinct()
         .join(names, "metric")
         .select(
             *RUN,
             "collected_at",
             F.col("new_metric").alias("metric"),
-            encode_labels(F.map_concat(own, added)).alias("labels"),
+            encode_labels(in_steps(decode_labels(), extended)).alias("labels"),
             finite_or_null("value").alias("value"),
         )
-        .distinct()
     )
 
 

@@ -67,7 +67,7 @@ def connection_freshness(
     of its syncs. It is overdue once its last success is more than `tolerance` such gaps old.
     """
     active = active_connections(connections).select(F.col("id").alias("config_id"))
-    syncs = sync_jobs(jobs).join(active, "config_id", "left_semi")
+    syncs = sync_jobs(jobs)
     successes = (
         syncs.where(has_status("succeeded"))
         .groupBy("config_id")

@@ -1,23 +1,28 @@
 """Unusual stretches and lasting shifts in gauge history, without a limit per gauge.
 
 Each series is explained by a level, a daily rhythm and noise. The level may change once, where a
-step fits the series best. All three are medians, so anomalies don't distort what counts as
-normal. Values are compared on a logarithmic scale, where a doubling looks the same for a count
+step fits the series best. All three come from percentiles, so anomalies don't distort what counts
+as normal. Values are compared on a logarithmic scale, where a doubling looks the same for a count
 of jobs and a count of bytes.
+
+Samples are first averaged per minute. The windows over a series are therefore bounded by the
+calendar, not by how many rows the series has.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX
+from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX, SYNC_GAUGES
 from syncgauge.functions.labels import in_families
-from syncgauge.functions.times import DAY
+from syncgauge.functions.times import DAY, day_of, floor_time
 from syncgauge.operators.history import SERIES, published_samples
-from syncgauge.operators.ordered import sum_after, sum_before, with_running
-from syncgauge.operators.stretches import stretch_rows, summarize_stretches
 from syncgauge.sources.tables import read_history
 from syncgauge.storage.scratch import materialize
 
+RESOLUTION = timedelta(minutes=1)
+
 # The rhythm has one value per slot of the day, for slots that were seen over this long a span.
 SLOT_HOURS = 2
 MIN_RHYTHM_SPAN = 1.5 * DAY
@@ -26,116 +31,126 @@ MIN_RHYTHM_SPAN = 1.5 * DAY
 _NOISE_QUANTILE, _NOISE_DEVIATIONS = 0.8, 1.2816
 
 # Even a flat series is allowed this much relative noise.
-MIN_NOISE = 0.05
+MIN_NOISE = 0.1
 
 
 def gauge_anomaly_detection(
     history: DataFrame,
     runs: DataFrame,
-    sensitivity: float = 4.0,
-    min_samples: int = 8,
+    sensitivity: float = 5.0,
+    min_points: int = 8,
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
     """One row per anomaly of a published series, keyed by the series, `kind` and `first_run_id`.
 
-    A 'spike' or 'dip' is a stretch of samples that lie more than `sensitivity` standard
-    deviations from what was expected, described by its worst sample. A 'shift_up' or 'shift_down'
-    is a change of level as large, which lasts to the end of the series (so `ended_at` is null)
-    and has `min_samples` on either side. `score` is the distance in standard deviations.
+    A 'spike' or 'dip' is a stretch that lies more than `sensitivity` standard deviations above or
+    below what was expected, described by its worst point. A 'shift_up' or 'shift_down' is a change
+    of level as large, which lasts to the end of the series (so `ended_at` is null) and has
+    `min_points` on either side. `score` is the distance in standard deviations. A series with
+    fewer than `min_points` has no normal yet, and so no anomalies.
     """
     measured = history.where(~in_families(prefix, CONNECTION_INFO, CONNECTION_STATUS))
-    samples = published_samples(measured, runs).withColumn("y", _to_log_scale(F.col("value")))
-    explained = _with_rhythm(_with_level(samples, min_samples))
-
-    shifted, level = F.col("shifted"), F.col("level")
-    spread = F.percentile_approx(F.abs(F.col("y") - F.col("expected")), _NOISE_QUANTILE)
-    # A count cannot move by less than one, which is a large step for a small count.
-    half_a_unit = F.log1p(F.exp(-F.min(F.abs(level)))) / 2
-    series = materialize(
-        explained.groupBy(*SERIES)
+    points = (
+        published_samples(measured, runs)
+        .groupBy(*SERIES, floor_time("collected_at", RESOLUTION).alias("minute"))
         .agg(
+            F.avg(_to_log_scale(F.col("value"))).alias("y"),
             F.count("*").alias("samples"),
-            F.greatest(spread / _NOISE_DEVIATIONS, half_a_unit, F.lit(MIN_NOISE)).alias("noise"),
-            F.max(F.when(~shifted, level)).alias("old_level"),
-            F.max(F.when(shifted, level)).alias("new_level"),
-            F.min(F.when(shifted, F.struct("run_id", "collected_at"))).alias("step"),
-            F.count_if(shifted).alias("shifted_samples"),
+            F.min("run_id").alias("run_id"),
         )
-        .where(F.col("samples") >= min_samples)
+        .withColumn("points", F.count("*").over(Window.partitionBy(*SERIES)))
+        .where(F.col("points") >= min_points)
     )
-    unusual = _unusual_stretches(explained.join(series, SERIES), sensitivity)
-    return unusual.unionByName(_lasting_shifts(series, sensitivity), allowMissingColumns=True)
-
-
-def _with_level(samples: DataFrame, min_samples: int) -> DataFrame:
-    """Split each series where a step explains the most variance; add `shifted` and `level`."""
-    summed = with_running(
-        samples,
-        SERIES,
-        ["run_id"],
-        left_size=sum_before(F.lit(1)),
-        left_sum=sum_before("y"),
-        later_size=sum_after(F.lit(1)),
-        later_sum=sum_after("y"),
+    scored = _with_scores(_with_level(_with_rhythm(points), min_points), sensitivity)
+    notable = materialize(scored.where((F.col("side") != 0) | (F.abs("shift") > sensitivity)))
+    # The sync gauges read 0 while an attempt is under way, so only a long stay there is news.
+    under_way = (
+        in_families(prefix, *SYNC_GAUGES.values())
+        & (F.col("observed_value") == 0)
+        & (F.col("sample_count") < min_points)
     )
-    left, right = F.col("left_size"), F.col("later_size") + 1
-    step = (F.col("later_sum") + F.col("y")) / right - F.col("left_sum") / left
-    splits = (
-        summed.where(F.least(left, right) >= min_samples)
-        .groupBy(*SERIES)
-        .agg(F.max(F.struct(step * step * left * right, "run_id"))["run_id"].alias("split"))
+    stretches = _unusual_stretches(notable).where(~under_way)
+    return stretches.unionByName(_lasting_shifts(notable, sensitivity), allowMissingColumns=True)
+
+
+def _with_rhythm(points: DataFrame) -> DataFrame:
+    """Add `rhythm`: how far the series usually is from its day's median at that time of day."""
+    day = Window.partitionBy(*SERIES, "day")
+    slot = Window.partitionBy(*SERIES, "slot")
+    recurs = F.max("minute").over(slot) - F.min("minute").over(slot) >= F.lit(MIN_RHYTHM_SPAN)
+    return (
+        points.withColumns({"day": day_of("minute"), "slot": F.floor(F.hour("minute") / SLOT_HOURS)})
+        .withColumn("deviation", F.col("y") - F.median("y").over(day))
+        .withColumn("rhythm", F.when(recurs, F.median("deviation").over(slot)).otherwise(0.0))
     )
-    halves = materialize(
-        summed.join(splits, SERIES, "left").select(
-            *samples.columns, (F.col("run_id") >= F.col("split")).eqNullSafe(True).alias("shifted")
+
+
+def _with_level(points: DataFrame, min_points: int) -> DataFrame:
+    """Split a series where a step explains most of what the rhythm leaves; add each `level`."""
+    series, side = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "shifted")
+    earlier = series.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    steady = F.col("y") - F.col("rhythm")
+    left, right = F.col("left"), F.col("points") - F.col("left")
+    surplus = F.sum(steady).over(earlier) - F.count("*").over(earlier) * F.avg(steady).over(series)
+    gain = F.when(F.least(left, right) >= min_points, F.col("surplus") ** 2 / (left * right))
+    return (
+        points.withColumns({"left": F.count("*").over(earlier), "surplus": surplus})
+        .withColumn("shifted", F.col("minute") >= F.max_by("minute", gain).over(series))
+        .withColumns(
+            {"level": F.median(steady).over(side), "level_samples": F.sum("samples").over(side)}
         )
+        .withColumn("expected", F.col("level") + F.col("rhythm"))
     )
-    levels = halves.groupBy(*SERIES, "shifted").agg(F.percentile_approx("y", 0.5).alias("level"))
-    return materialize(halves.join(levels, [*SERIES, "shifted"]))
-
-
-def _with_rhythm(samples: DataFrame) -> DataFrame:
-    """Add `expected`: the level plus the usual deviation at that time of day."""
-    slotted = samples.withColumn("slot", F.floor(F.hour("collected_at") / SLOT_HOURS))
-    recurs = F.max("collected_at") - F.min("collected_at") >= F.lit(MIN_RHYTHM_SPAN)
-    usual = F.when(recurs, F.percentile_approx(F.col("y") - F.col("level"), 0.5)).otherwise(0.0)
-    rhythm = slotted.groupBy(*SERIES, "slot").agg(usual.alias("rhythm"))
-    return materialize(
-        slotted.join(rhythm, [*SERIES, "slot"]).select(
-            *samples.columns, (F.col("level") + F.col("rhythm")).alias("expected")
-        )
+
+
+def _with_scores(points: DataFrame, sensitivity: float) -> DataFrame:
+    """Add `score` and `shift` in units of noise, the `side` (-1, 0, 1) and its `stretch`."""
+    series = Window.partitionBy(*SERIES)
+    in_order = series.orderBy("minute")
+    residual, side = F.col("y") - F.col("expected"), F.col("side")
+    spread = F.percentile(F.abs(residual), _NOISE_QUANTILE).over(series) / _NOISE_DEVIATIONS
+    # A count cannot move by less than one, which is a large step for a small count.
+    half_a_unit = F.log1p(F.exp(-F.min(F.abs("level")).over(series))) / 2
+    return (
+        points.withColumn("noise", F.greatest(spread, half_a_unit, F.lit(MIN_NOISE)))
+        .withColumn("score", residual / F.col("noise"))
+        .withColumn("side", F.when(F.abs("score") > sensitivity, F.signum("score")).otherwise(0))
+        .withColumn("old_level", F.lag("level").over(in_order))
+        .withColumn("turns", side != F.lag(side).over(in_order))
+        .withColumn("stretch", F.count_if("turns").over(in_order))
+        .withColumn("shift", (F.col("level") - F.col("old_level")) / F.col("noise"))
     )
 
 
-def _unusual_stretches(samples: DataFrame, sensitivity: float) -> DataFrame:
-    scored = samples.withColumn("score", (F.col("y") - F.col("expected")) / F.col("noise"))
-    carried = ["collected_at", "value", "expected", "score"]
-    members = stretch_rows(scored, SERIES, ["run_id"], F.abs("score") > sensitivity, carried)
-    worst = F.max(F.struct(F.abs("row.score"), "row"))["row"].alias("worst")
-    return summarize_stretches(members, SERIES, worst).select(
-        *SERIES,
-        F.when(F.col("worst.score") > 0, "spike").otherwise("dip").alias("kind"),
-        F.col("first.run_id").alias("first_run_id"),
-        F.col("first.collected_at").alias("started_at"),
-        F.col("last.collected_at").alias("ended_at"),
-        F.col("length").alias("sample_count"),
-        _from_log_scale(F.col("worst.expected")).alias("expected_value"),
-        F.col("worst.value").alias("observed_value"),
-        F.abs("worst.score").alias("score"),
+def _unusual_stretches(points: DataFrame) -> DataFrame:
+    worst = F.max(F.struct(F.abs("score").alias("score"), "expected", "y"))
+    kind = F.when(F.col("side") > 0, "spike").otherwise("dip")
+    return (
+        points.where(F.col("side") != 0)
+        .groupBy(*SERIES, kind.alias("kind"), "stretch")
+        .agg(
+            F.min("run_id").alias("first_run_id"),
+            F.min("minute").alias("started_at"),
+            (F.max("minute") + RESOLUTION).alias("ended_at"),
+            F.sum("samples").alias("sample_count"),
+            _from_log_scale(worst["expected"]).alias("expected_value"),
+            _from_log_scale(worst["y"]).alias("observed_value"),
+            worst["score"].alias("score"),
+        )
+        .drop("stretch")
     )
 
 
-def _lasting_shifts(series: DataFrame, sensitivity: float) -> DataFrame:
-    score = (F.col("new_level") - F.col("old_level")) / F.col("noise")
-    return series.where(F.abs(score) > sensitivity).select(
+def _lasting_shifts(points: DataFrame, sensitivity: float) -> DataFrame:
+    return points.where(F.abs("shift") > sensitivity).select(
         *SERIES,
-        F.when(score > 0, "shift_up").otherwise("shift_down").alias("kind"),
-        F.col("step.run_id").alias("first_run_id"),
-        F.col("step.collected_at").alias("started_at"),
-        F.col("shifted_samples").alias("sample_count"),
+        F.when(F.col("shift") > 0, "shift_up").otherwise("shift_down").alias("kind"),
+        F.col("run_id").alias("first_run_id"),
+        F.col("minute").alias("started_at"),
+        F.col("level_samples").alias("sample_count"),
         _from_log_scale(F.col("old_level")).alias("expected_value"),
-        _from_log_scale(F.col("new_level")).alias("observed_value"),
-        F.abs(score).alias("score"),
+        _from_log_scale(F.col("level")).alias("observed_value"),
+        F.abs("shift").alias("score"),
     )
 
 
@@ -148,7 +163,7 @@ def _from_log_scale(value: Column) -> Column:
 
 
 def run_gauge_anomaly_detection(
-    spark: SparkSession, folder: str, sensitivity: float = 4.0, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, folder: str, sensitivity: float = 5.0, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Spikes, dips and lasting shifts of every series, against its own level and daily rhythm."""
     return gauge_anomaly_detection(*read_history(spark, folder), sensitivity, prefix=prefix)

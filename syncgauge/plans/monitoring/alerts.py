@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from syncgauge import catalog
 from syncgauge.catalog import DEFAULT_PREFIX, full_name
-from syncgauge.functions.labels import NO_LABELS, in_families, label
+from syncgauge.functions.labels import NO_LABELS, in_families, label, label_key
 from syncgauge.functions.times import seconds_between
 from syncgauge.operators.frames import literal_frame
-from syncgauge.operators.history import RUN, finite_rows, keyed_rows, ok_runs, rows_of_runs
+from syncgauge.operators.history import RUN, finite_rows, ok_runs, rows_of_runs
+from syncgauge.operators.presence import block_of, has_run, only_published, runs_in, runs_mask
 from syncgauge.operators.quantiles import exact_percentiles
 from syncgauge.operators.ranking import top_per_key
 from syncgauge.operators.stretches import stretch_rows, summarize_stretches
@@ -28,6 +29,9 @@ COMPARISONS = {
     "!=": operator.ne,
 }
 
+# One rule applied to one series.
+_WATCH = ["rule_name", "hold_seconds", "instance", "label_key"]
+
 
 def standard_rules(
     spark: SparkSession,
@@ -80,36 +84,29 @@ def alert_episodes(
     first sample at least `hold_seconds` after its start, and the sample after it resolves it.
     Episodes that never fire are left out. A sample's time is the end of its run.
     """
-    watched = ["rule_name", "hold_seconds", "instance", "label_key"]
-    judged = _replayed_samples(history, runs, rules, prefix).join(rules, "metric")
-    members = materialize(stretch_rows(judged, watched, ["run_id"], breaks_rule(), ["finished_at"]))
+    verdicts = _verdicts(history, runs, rules, prefix).join(runs.select(*RUN, "finished_at"), RUN)
+    members = materialize(
+        stretch_rows(materialize(verdicts), _WATCH, ["run_id"], F.col("broken"), ["finished_at"])
+    )
 
-    episode = F.struct(*watched, "before").alias("episode")
-    episodes = summarize_stretches(members, watched).select(
+    episode = F.struct(*_WATCH, "before").alias("episode")
+    episodes = summarize_stretches(members, _WATCH).select(
         episode,
         F.col("first.run_id").alias("first_run_id"),
         F.col("first.finished_at").alias("started_at"),
         F.col("after.finished_at").alias("resolved_at"),
         F.col("length").alias("sample_count"),
     )
+    series, start = ["rule_name", "instance", "label_key"], ["first_run_id", "started_at"]
     held = seconds_between("started_at", "row.finished_at") >= F.col("episode.hold_seconds")
     return (
         members.where(F.col("inside"))
         .select(episode, "row")
         .join(episodes, "episode")
         .where(held)
-        .groupBy(*episodes.columns)
+        .groupBy(*(f"episode.{name}" for name in series), *start, "resolved_at", "sample_count")
         .agg(F.min_by("row.finished_at", "row.run_id").alias("fired_at"))
-        .select(
-            "episode.rule_name",
-            "episode.instance",
-            "episode.label_key",
-            "first_run_id",
-            "started_at",
-            "fired_at",
-            "resolved_at",
-            "sample_count",
-        )
+        .select(*series, *start, "fired_at", "resolved_at", "sample_count")
     )
 
 
@@ -152,11 +149,8 @@ def duration_regression(
     samples = rows_of_runs(durations, ok_runs(runs)).select(
         *RUN, label("connection_id").alias("connection_id"), "value"
     )
-    if connections is not None:
-        watched = connections.select("connection_id").distinct()
-        samples = samples.join(watched, "connection_id", "left_semi")
     latest, baseline = F.col("latest_seconds"), F.col("baseline_seconds")
-    return (
+    compared = (
         top_per_key(samples.distinct(), keys, ["run_id"], baseline_samples + 1)
         .groupBy(*keys)
         .agg(
@@ -167,30 +161,55 @@ def duration_regression(
         .where(baseline != 0)
         .withColumns({"ratio": latest / baseline, "regressed": latest > baseline * factor})
     )
+    if connections is None:
+        return compared
+    # Spark moves this filter ahead of the ranking whenever it can broadcast the list.
+    watched = connections.select("connection_id").distinct()
+    return compared.join(watched, "connection_id", "left_semi").select(compared.columns)
 
 
-def _replayed_samples(
-    history: DataFrame, runs: DataFrame, rules: DataFrame, prefix: str
-) -> DataFrame:
-    """The published samples of the watched metrics, and the health that every run reports."""
+def _verdicts(history: DataFrame, runs: DataFrame, rules: DataFrame, prefix: str) -> DataFrame:
+    """Whether each rule is `broken` in a run, for the health in the log and the stored samples."""
     from_log = {
         catalog.UP: F.col("ok").cast("double"),
         catalog.COLLECTION_DURATION: F.col("duration_seconds"),
     }
-    health = runs.withColumn("label_key", F.lit(NO_LABELS)).unpivot(
-        [*RUN, "finished_at", "label_key"],
-        [value.alias(full_name(suffix, prefix)) for suffix, value in from_log.items()],
-        "metric",
-        "value",
+    gauges = [value.alias(full_name(suffix, prefix)) for suffix, value in from_log.items()]
+    health = (
+        runs.unpivot(RUN, gauges, "metric", "value")
+        .withColumn("label_key", F.lit(NO_LABELS))
+        .join(rules, "metric")
+        .select(*_WATCH, "run_id", breaks_rule().alias("broken"))
+    )
+    stored = finite_rows(history).where(~in_families(prefix, *from_log))
+    return health.unionByName(_telling_verdicts(stored, runs, rules))
+
+
+def _telling_verdicts(samples: DataFrame, runs: DataFrame, rules: DataFrame) -> DataFrame:
+    """The verdicts on published samples, less the many that merely stay quiet.
+
+    A quiet sample that follows another in the same block of runs can be part of no episode and
+    resolve none.
+    """
+    masks = (
+        samples.join(rules, "metric")
+        .groupBy("rule_name", "hold_seconds", "instance", "labels", block_of().alias("block"))
+        .agg(runs_mask().alias("shown"), runs_mask(breaks_rule()).alias("breaches"))
+        .withColumn("label_key", label_key())
+        .groupBy(*_WATCH, "block")
+        .agg(F.bit_or("shown").alias("shown"), F.bit_or("breaches").alias("breaches"))
     )
-    stored = (
-        finite_rows(history)
-        .where(~in_families(prefix, *from_log))
-        .join(rules, "metric", "left_semi")
-        .join(ok_runs(runs), RUN)
-        .select(*RUN, "finished_at", "metric", "labels", "value")
+
+    def tells(run_id: Column, index: Column) -> Column:
+        follows_breach = has_run("breaches", F.get("run_ids", index - 1))
+        return has_run("breaches", run_id) | (index == 0) | follows_breach
+
+    return (
+        only_published(masks, runs)
+        .withColumn("run_ids", runs_in("shown"))
+        .withColumn("run_id", F.explode(F.filter("run_ids", tells)))
+        .select(*_WATCH, "run_id", has_run("breaches").alias("broken"))
     )
-    return keyed_rows(stored).unionByName(health)
 
 
 def run_threshold_alerts(

@@ -14,12 +14,11 @@ from syncgauge.catalog import DEFAULT_PREFIX, NAME_LABELS, full_name
 from syncgauge.functions.labels import decode_labels, in_families, label
 from syncgauge.functions.text import UNKNOWN
 from syncgauge.operators.history import (
+    current_rows,
     current_samples,
     finite_rows,
     keyed_rows,
-    newest_ok_runs,
     published_samples,
-    rows_of_runs,
 )
 from syncgauge.sources.tables import read_history
 from syncgauge.storage.scratch import materialize
@@ -143,5 +142,5 @@ def run_with_info_labels(
     """The current per-connection gauges with readable names."""
     history, runs = read_history(spark, folder)
     # Both sides of the join come from these few rows, which saves a second scan of the history.
-    current = materialize(keyed_rows(rows_of_runs(history, newest_ok_runs(runs))))
+    current = materialize(keyed_rows(current_rows(history, runs)))
     return finite_rows(with_info_labels(current, prefix))

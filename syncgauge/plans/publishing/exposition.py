@@ -15,7 +15,7 @@ from syncgauge.operators.ordered import with_position
 from syncgauge.period import AS_OF
 from syncgauge.plans.collection.snapshot import metrics_snapshot
 from syncgauge.sources.tables import read_source_tables, read_table
-from syncgauge.storage.scratch import scratch_folder
+from syncgauge.storage.scratch import materialize, scratch_folder
 
 _HEADER_LINES = 2
 
@@ -87,6 +87,6 @@ def run_render_exposition(
     )
     samples = metrics_snapshot(read_source_tables(spark, folder), as_of, prefix)
     families = read_table(spark, folder, "metric_families")
-    lines = render_exposition(samples.unionByName(health_samples), families, prefix)
+    lines = materialize(render_exposition(samples.unionByName(health_samples), families, prefix))
     write_exposition(lines, target or scratch_folder(spark, "exposition"))
     return lines

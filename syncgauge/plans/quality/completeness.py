@@ -1,13 +1,22 @@
 """An audit of stored snapshots: a run can be logged as ok and still have lost rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge import catalog
-from syncgauge.catalog import DEFAULT_PREFIX
+from syncgauge.catalog import (
+    CONNECTION_INFO,
+    CONNECTION_STATUS,
+    DEFAULT_PREFIX,
+    JOB_GAUGES,
+    SYNC_GAUGES,
+)
 from syncgauge.functions.labels import label, metric_name
 from syncgauge.operators.history import RUN, ok_runs
+from syncgauge.operators.presence import BLOCK, runs_in, series_presence
 from syncgauge.sources.tables import read_history, read_table
+from syncgauge.storage.scratch import materialize
 
 
 def snapshot_completeness(
@@ -19,37 +28,61 @@ def snapshot_completeness(
     sync gauges of a connection or none. Sync gauges without an info series (orphans) are counted
     too, but are legitimate: they come from jobs whose connection is missing.
     """
-
-    def series_of(*suffixes: str) -> Column:
-        return F.count_if(F.col("suffix").isin(*suffixes))
-
     known = families.select(metric_name("suffix", prefix).alias("metric"), "suffix")
-    series = history.select(*RUN, "metric", "labels").distinct().join(known, "metric", "left")
-    per_connection = series.groupBy(*RUN, label("connection_id")).agg(
-        F.count("*").alias("series"),
-        series_of(*catalog.JOB_GAUGES.values()).alias("job_gauges"),
-        series_of(*catalog.SYNC_GAUGES.values()).alias("sync_gauges"),
-        (series_of(catalog.CONNECTION_INFO) > 0).alias("has_info"),
-        (series_of(catalog.CONNECTION_STATUS) > 0).alias("has_status"),
+    series = materialize(series_presence(history).join(known, "metric", "left"))
+    of_series = series.select(
+        *BLOCK, F.col("shown").alias("series_count"), _shown_if(*JOB_GAUGES.values()).alias("jobs")
     )
-    sync_gauges = F.col("sync_gauges")
-    per_run = per_connection.groupBy(*RUN).agg(
-        F.sum("series").alias("series_count"),
-        F.sum("job_gauges").alias("job_gauges"),
-        F.count_if(F.col("has_info") != F.col("has_status")).alias("unpaired"),
-        F.count_if(sync_gauges.between(1, len(catalog.SYNC_GAUGES) - 1)).alias("partial"),
-        F.count_if((sync_gauges > 0) & ~F.col("has_info")).alias("orphans"),
+    missing = len(JOB_GAUGES) - F.col("jobs")
+    faults = missing + F.col("unpaired_connections") + F.col("partial_connections")
+    return (
+        ok_runs(runs)
+        .join(_counts_per_run(of_series), RUN, "left")
+        .join(_counts_per_run(_connection_faults(series)), RUN, "left")
+        .fillna(0)
+        .select(
+            *RUN,
+            "series_count",
+            missing.alias("missing_job_gauges"),
+            "unpaired_connections",
+            "partial_connections",
+            "orphan_connections",
+            (faults == 0).alias("is_complete"),
+        )
+    )
+
+
+def _shown_if(*suffixes: str) -> Column:
+    return F.when(F.col("suffix").isin(*suffixes), F.col("shown")).otherwise(0)
+
+
+def _connection_faults(series: DataFrame) -> DataFrame:
+    """Per connection and block, the masks of the runs in which it had each fault."""
+    info, status = (F.bit_or(_shown_if(name)) for name in (CONNECTION_INFO, CONNECTION_STATUS))
+    some = F.bit_or(_shown_if(*SYNC_GAUGES.values()))
+    each = [F.bit_or(_shown_if(name)) for name in SYNC_GAUGES.values()]
+    every = reduce(lambda left, right: left.bitwiseAND(right), each)
+    return (
+        series.groupBy(*BLOCK, label("connection_id").alias("connection_id"))
+        .agg(
+            info.bitwiseXOR(status).alias("unpaired_connections"),
+            some.bitwiseXOR(every).alias("partial_connections"),
+            some.bitwiseAND(F.bitwise_not(info)).alias("orphan_connections"),
+        )
+        .drop("connection_id")
     )
-    missing = len(catalog.JOB_GAUGES) - F.col("job_gauges")
-    audited = ok_runs(runs).select(*RUN).join(per_run, RUN, "left").fillna(0)
-    return audited.select(
-        *RUN,
-        "series_count",
-        missing.alias("missing_job_gauges"),
-        F.col("unpaired").alias("unpaired_connections"),
-        F.col("partial").alias("partial_connections"),
-        F.col("orphans").alias("orphan_connections"),
-        (missing + F.col("unpaired") + F.col("partial") == 0).alias("is_complete"),
+
+
+def _counts_per_run(masks: DataFrame) -> DataFrame:
+    """Per run and mask column, the number of rows whose mask includes the run."""
+    names = [name for name in masks.columns if name not in BLOCK]
+    return (
+        masks.unpivot(BLOCK, names, "name", "mask")
+        .groupBy(*BLOCK, "name", "mask")
+        .count()
+        .withColumn("run_id", F.explode(runs_in("mask")))
+        .groupBy(*RUN)
+        .agg(*(F.sum(F.when(F.col("name") == name, F.col("count"))).alias(name) for name in names))
     )
 
 

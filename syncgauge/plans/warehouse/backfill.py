@@ -83,19 +83,22 @@ def last_sync_backfill(
     """
     first, last = check_aligned(first, DAY), check_aligned(last, DAY)
     day = ["config_id", "due"]
+
+    def contenders(some_jobs: DataFrame, their_attempts: DataFrame) -> DataFrame:
+        return (
+            attempt_times(with_attempts(some_jobs, their_attempts))
+            .where(F.col("finished_at") <= instant(last))
+            .withColumn("due", F.greatest(ceil_time("finished_at", DAY), instant(first)))
+        )
+
     syncs = sync_jobs(jobs).where(F.isnotnull("config_id"))
-    finishes = (
-        attempt_times(with_attempts(syncs, attempts.drop("output")))
-        .where(F.col("finished_at") <= instant(last))
-        .withColumn("due", F.greatest(ceil_time("finished_at", DAY), instant(first)))
-    )
+    leaders = latest_per_key(contenders(syncs, attempts), day, ["finished_at", "id"])
     winning_jobs = materialize(
-        without_deleted_connections(
-            latest_per_key(finishes, day, ["finished_at", "id"]), connections
-        ).select(*day, "id", "created_at", "updated_at")
+        without_deleted_connections(leaders, connections)
+        .select("id", "config_id", "created_at", "updated_at")
+        .distinct()
     )
-    contenders = attempt_times(with_attempts(winning_jobs, attempts_of(attempts, winning_jobs)))
-    winners = latest_attempt(contenders.where(F.col("finished_at") <= F.col("due")), day)
+    winners = latest_attempt(contenders(winning_jobs, attempts_of(attempts, winning_jobs)), day)
 
     # A connection has at most one row per day here, so this window is small for every key.
     next_due = F.lead("due").over(Window.partitionBy("config_id").orderBy("due"))

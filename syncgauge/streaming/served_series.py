@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncgauge.functions.numbers import finite_or_null
 from syncgauge.operators.history import RUN, keyed_rows, newest_ok_runs, ok_runs, rows_of_runs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.sources.tables import stream_table
-from syncgauge.storage.scratch import scratch_folder
+from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable, by_bucket
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
@@ -39,9 +40,9 @@ def stream_served_snapshot(
     held = StoredTable(served.spark, f"{path}/held", _HELD_SCHEMA, served.partitioning)
 
     def not_overtaken(rows: DataFrame) -> DataFrame:
-        good = newest_ok_runs(rows).withColumnRenamed("run_id", "good_run_id")
+        good = materialize(newest_ok_runs(rows).withColumnRenamed("run_id", "good_run_id"))
         return (
-            rows.join(good, "instance", "left")
+            rows.join(broadcast_if_small(good), "instance", "left")
             .where(F.isnull("good_run_id") | (F.col("run_id") >= F.col("good_run_id")))
             .select(*rows.columns)
             .distinct()

@@ -5,12 +5,14 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from syncgauge.operators.attempts import attempts_of
+from syncgauge.operators.history import current_rows
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ranking import latest_per_key
 from syncgauge.plans.collection import last_sync
 from syncgauge.reports import reports
-from syncgauge.sources.tables import read_table, read_tables
+from syncgauge.sources.tables import read_history, read_table
 
 
 def plan_of(rows) -> str:
@@ -62,10 +64,16 @@ def test_the_latest_jobs_are_picked_without_reading_outputs(spark, awkward_folde
     assert "job_id" in columns and "output" not in columns
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(10**6, True), (10, False)])
-def test_job_ids_are_broadcast_only_up_to_a_limit(spark, awkward_folder, large_tables, limit, broadcast):
-    attempts, jobs = read_tables(spark, awkward_folder, "attempts", "jobs")
-    assert ("BroadcastHashJoin" in plan_of(attempts_of(attempts, jobs, limit))) == broadcast
+@pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**6, True), (10**5, False)])
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, large_tables, max_bytes, broadcast):
+    lookup = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 2000))
+    joined = spark.range(1000).join(broadcast_if_small(lookup, max_bytes), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+
+
+def test_current_rows_are_picked_without_shuffling_the_history(spark, awkward_folder, large_tables):
+    plan = plan_of(current_rows(*read_history(spark, awkward_folder)))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
 
 
 @pytest.mark.parametrize(
@@ -75,11 +83,11 @@ def test_job_ids_are_broadcast_only_up_to_a_limit(spark, awkward_folder, large_t
         "connection_inventory",
         "dangling_references",
         "endpoint_outages",
-        "last_good_snapshot",
+        "duration_regression",
+        "label_cardinality",
         "outcome_counts_backfill",
         "route_volume_rollup",
         "stuck_jobs",
-        "threshold_alerts",
     ],
 )
 def test_growing_tables_are_never_forced_into_a_broadcast(spark, awkward_folder, large_tables, name):
