@@ -21,7 +21,7 @@ from syncgauge.session import build_session
 from syncgauge.sources import database
 from syncgauge.sources.exports import load_table_exports
 from syncgauge.storage.snapshots import SnapshotStore
-from syncgauge.streaming.refresh import clock_requests, refresh_stream
+from syncgauge.streaming.refresh import refresh_on_timer
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
@@ -57,8 +57,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Publish a fresh snapshot at every interval, until stopped."""
-    refresh_stream(
-        clock_requests(spark),
+    refresh_on_timer(
         _source(spark, options),
         SnapshotStore(spark, options.store),
         options.instance,

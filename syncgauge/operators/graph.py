@@ -70,10 +70,11 @@ def _proper(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node votes for the least-hashed of itself and its neighbours, and adopts that vote."""
-    ballots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
+    """A node votes for the least-hashed in its neighbourhood. Its leader is that one's vote."""
+    ends = ["tail", "head"]
+    ballots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
     votes = (
-        edges.select(F.explode(F.array("tail", "head")).alias("node"), F.least(*ballots).alias("ballot"))
+        edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ballots).alias("ballot"))
         .groupBy("node")
         .agg(F.min("ballot")["node"].alias("leader"))
     )

@@ -11,7 +11,7 @@ PERIOD_START = datetime(2024, 1, 1)
 # The moment at which the source tables were exported.
 AS_OF = datetime(2024, 1, 31)
 
-# Models learn from the jobs created before this time and are judged on the others.
+# Models learn from the jobs created before this time and are scored on the others.
 TRAINING_END = datetime(2024, 1, 24)
 
 # The end of the change feed that follows the export.

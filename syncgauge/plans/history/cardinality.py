@@ -46,7 +46,8 @@ def daily_series_summaries(history: DataFrame) -> DataFrame:
     """Per family and day, the number of stored rows and a mergeable sketch of their series."""
     series = F.xxhash64("instance", label_key())
     return (
-        history.groupBy("metric", day_of("collected_at").alias("collected_day"), "instance", "labels")
+        history.withColumn("collected_day", day_of("collected_at"))
+        .groupBy("metric", "collected_day", "instance", "labels")
         .count()
         .groupBy("metric", "collected_day")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX, NAME_LABELS
 from syncgauge.functions.labels import decode_labels, in_families
 from syncgauge.functions.times import DAY
-from syncgauge.operators.history import RUN, ok_runs
+from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
 from syncgauge.operators.ordered import sum_after, sum_before, with_previous, with_running
 from syncgauge.plans.history.loads import pending_runs
 from syncgauge.sources.tables import read_history
@@ -74,8 +74,8 @@ def connection_status_changes(
         return F.struct(at.alias("at"), F.lit(turn).alias("turn"), F.lit(delta).alias("delta"))
 
     # At one instant, changes enter the count first, then read it, and day-old ones leave last.
-    changed_at = F.col("changed_at")
-    events = F.array(event(changed_at, 0, 1), event(changed_at, 1, 0), event(changed_at + DAY, 2, -1))
+    now = F.col("changed_at")
+    events = F.array(event(now, 0, 1), event(now, 1, 0), event(now + DAY, 2, -1))
     counted = with_running(
         changes.select("*", F.inline(events)),
         _CONNECTION,
@@ -118,12 +118,14 @@ def _rebuilt_versions(stored: DataFrame, info: DataFrame, runs: DataFrame) -> Da
         .select(*piece, F.least("run_count", F.col("settled_later") + 1).alias("run_count"))
     )
     sighted = (
-        _greatest_labels(info.join(timeline.where(~F.col("settled")), RUN, "left_semi"), *NAME_LABELS)
+        _greatest_labels(rows_of_runs(info, timeline.where(~F.col("settled"))), *NAME_LABELS)
         .join(timeline, RUN)
         .select(*piece, F.lit(1).alias("run_count"))
     )
     # Pieces touch exactly when the number of runs missed before them is the same.
-    pieces = with_running(kept.unionByName(sighted), named, ["position"], shown=sum_before("run_count"))
+    pieces = with_running(
+        kept.unionByName(sighted), named, ["position"], shown=sum_before("run_count")
+    )
     versions = pieces.groupBy(*named, (F.col("position") - F.col("shown")).alias("missed")).agg(
         F.min("run_id").alias("first_run_id"),
         F.min_by("finished_at", "run_id").alias("valid_from"),

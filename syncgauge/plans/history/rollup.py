@@ -55,8 +55,9 @@ def update_hourly_rollup(table: StoredTable, history: DataFrame, runs: DataFrame
         touched = materialize(rows_of_runs(hourly, arrived).select(*hour).distinct())
         if days := table.partitions_of(touched):
             first, last = (datetime.combine(day, time()) for day in (min(days), max(days)))
-            nearby = hourly.where(F.col("collected_at").between(instant(first), instant(last + DAY)))
-            affected = nearby.join(touched, hour, "left_semi").drop("hour_start")
+            # Implied by the join, but a range on the raw column lets the scan skip other days.
+            nearby = F.col("collected_at").between(instant(first), instant(last + DAY))
+            affected = hourly.where(nearby).join(touched, hour, "left_semi").drop("hour_start")
             unaffected = table.read(days).join(touched, hour, "left_anti")
             table.replace(days, unaffected.unionByName(history_hourly_rollup(affected, runs)))
 

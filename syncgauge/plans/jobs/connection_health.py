@@ -1,15 +1,15 @@
-"""One line per connection: how its syncs go, and whether its data is up to date."""
+"""How the syncs of each connection and team go, and whether their data is up to date."""
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.functions.numbers import or_zero
 from syncgauge.functions.text import ACTIVE_STATUSES, has_status, normalize_status
 from syncgauge.functions.times import DAY, elapsed_seconds, instant, seconds_between
 from syncgauge.operators.connections import active_connections
-from syncgauge.operators.jobs import job_time, sync_jobs
+from syncgauge.operators.jobs import decided_syncs, job_time, recent_jobs, sync_jobs
 from syncgauge.operators.ordered import max_before, with_running
 from syncgauge.operators.quantiles import exact_percentiles
 from syncgauge.period import AS_OF
@@ -37,6 +37,7 @@ def connection_dashboard(
             newest["status"].alias("last_job_status"),
         )
     )
+    counts = ["sync_jobs", "active_jobs", "failed_last_24h"]
     watched = critical.select("connection_id", F.lit(True).alias("watched")).distinct()
     return (
         connection_states(connections)
@@ -47,7 +48,7 @@ def connection_dashboard(
             "connection_name",
             "status",
             F.isnotnull("watched").alias("critical"),
-            *(or_zero(name).alias(name) for name in ("sync_jobs", "active_jobs", "failed_last_24h")),
+            *(or_zero(name).alias(name) for name in counts),
             F.col("rate").alias("success_rate"),
             "last_job_status",
         )
@@ -97,6 +98,48 @@ def connection_freshness(
     )
 
 
+def team_error_budget(
+    jobs: DataFrame, critical: DataFrame, as_of: datetime, objective: float = 0.95, days: int = 28
+) -> DataFrame:
+    """Per team, how much of its allowance for failed syncs its critical connections have used.
+
+    `objective` is the share of syncs that should succeed over the `days` up to `as_of`.
+    `budget_used` is the failed share over that period divided by the allowed one, and `burn_rate`
+    is the same for the last day alone; above 1, the objective is being missed.
+    """
+    if not 0 <= objective < 1:
+        raise ValueError(f"the objective must be at least 0 and below 1, not {objective}")
+    failed, today = F.col("failed"), job_time() >= instant(as_of - DAY)
+    per_connection = (
+        decided_syncs(recent_jobs(jobs, as_of, days * DAY))
+        .where(job_time() <= instant(as_of))
+        .groupBy(F.col("config_id").alias("connection_id"))
+        .agg(
+            F.count("*").alias("syncs"),
+            F.count_if(failed).alias("failures"),
+            F.count_if(today).alias("syncs_today"),
+            F.count_if(failed & today).alias("failures_today"),
+        )
+    )
+
+    def share_of_budget(failures: str, syncs: str) -> Column:
+        return F.try_divide(F.sum(failures), F.sum(syncs) * (1 - objective))
+
+    return (
+        critical.select("team", "connection_id")
+        .distinct()
+        .join(per_connection, "connection_id", "left")
+        .groupBy("team")
+        .agg(
+            F.count("*").alias("connection_count"),
+            or_zero(F.sum("syncs")).alias("ended_jobs"),
+            or_zero(F.sum("failures")).alias("failed_jobs"),
+            share_of_budget("failures", "syncs").alias("budget_used"),
+            share_of_budget("failures_today", "syncs_today").alias("burn_rate"),
+        )
+    )
+
+
 def run_connection_dashboard(
     spark: SparkSession, folder: str, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -110,3 +153,11 @@ def run_connection_freshness(
 ) -> DataFrame:
     """Whether each active connection's last success is overdue for its usual rhythm."""
     return connection_freshness(*read_tables(spark, folder, "connections", "jobs"), as_of)
+
+
+def run_team_error_budget(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, objective: float = 0.95
+) -> DataFrame:
+    """Whether each team's critical connections meet a success objective."""
+    tables = read_tables(spark, folder, "jobs", "critical_connections")
+    return team_error_budget(*tables, as_of, objective)

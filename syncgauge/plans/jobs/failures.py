@@ -2,19 +2,31 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.catalog import NAME_LABELS
+from syncgauge.functions.documents import parse_document
 from syncgauge.functions.numbers import or_zero
 from syncgauge.functions.text import display_name, has_status
 from syncgauge.functions.times import DAY, HOUR, floor_time, instant, seconds_between
-from syncgauge.operators.attempts import attempts_of, distinct_attempts
+from syncgauge.operators.attempts import (
+    attempt_times,
+    attempts_of,
+    distinct_attempts,
+    with_attempts,
+)
 from syncgauge.operators.connections import with_connection, with_endpoints
-from syncgauge.operators.jobs import decided_syncs, job_time, recent_jobs
+from syncgauge.operators.jobs import decided_syncs, job_time, recent_jobs, sync_jobs
 from syncgauge.operators.stretches import stretches
 from syncgauge.period import AS_OF
-from syncgauge.sources.tables import SourceTables, read_source_tables, read_table, read_tables
+from syncgauge.sources.tables import (
+    SourceTables,
+    read_source_tables,
+    read_table,
+    read_tables,
+    spread,
+)
 from syncgauge.storage.scratch import materialize
 
 
@@ -93,6 +105,33 @@ def endpoint_outages(
     )
 
 
+def failure_reasons(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The kinds of error that sync attempts report, with their attempts and connections.
+
+    Error messages are too many to be labels of a gauge. A message's `reason` is its text with the
+    quoted names and the numbers masked, so that occurrences of one problem fall together.
+    """
+
+    def reason(failure: Column) -> Column:
+        message = F.try_variant_get(failure, "$.message", "string")
+        unquoted = F.regexp_replace(message, '"[^"]*"', '"?"')
+        return F.regexp_replace(F.regexp_replace(unquoted, "[0-9]+", "#"), r"[ \t\r\n]+", " ")
+
+    failures = F.try_variant_get(parse_document("output"), "$.failures", "array<variant>")
+    reasons = F.array_compact(F.transform(failures, reason))
+    reported = distinct_attempts(attempts.withColumn("reason", F.explode(reasons)))
+    return (
+        attempt_times(with_attempts(sync_jobs(jobs), reported, keep_untried=False))
+        .groupBy("reason")
+        .agg(
+            F.count("*").alias("attempt_count"),
+            F.count_distinct("config_id").alias("connection_count"),
+            F.min("finished_at").alias("first_seen"),
+            F.max("finished_at").alias("last_seen"),
+        )
+    )
+
+
 def _timed_outcomes(jobs: DataFrame) -> DataFrame:
     return decided_syncs(jobs).select("config_id", "id", job_time().alias("at"), "failed").dropna()
 
@@ -110,3 +149,9 @@ def run_failure_incidents(spark: SparkSession, folder: str) -> DataFrame:
 def run_endpoint_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Sources and destinations whose connections failed together."""
     return endpoint_outages(*read_tables(spark, folder, "actors", "connections", "jobs"))
+
+
+def run_failure_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """The kinds of error behind failed sync attempts, and how widespread each is."""
+    jobs, attempts = read_tables(spark, folder, "jobs", "attempts")
+    return failure_reasons(jobs, spread(attempts))

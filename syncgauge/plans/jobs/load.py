@@ -59,7 +59,8 @@ def overlapping_syncs(jobs: DataFrame) -> DataFrame:
         .where(F.col("opens") | F.col("lasts"))
     )
     # Closings sort before the openings of the same instant, as touching is no overlap.
-    swept = with_running(events, ["config_id"], ["at", "opens", "id"], open_jobs=sum_before("delta"))
+    order = ["at", "opens", "id"]
+    swept = with_running(events, ["config_id"], order, open_jobs=sum_before("delta"))
     return swept.where(F.col("opens") & (F.col("open_jobs") > 0)).select(
         F.col("id").alias("job_id"),
         F.col("config_id").alias("connection_id"),
@@ -106,6 +107,7 @@ def approx_active_connections(jobs: DataFrame, days: int = 7) -> DataFrame:
     """
     # Hashing first lets the empty id count, which the sketch would skip as text.
     connection = F.xxhash64("config_id")
+    failing = F.when(has_status("failed"), connection)
     daily = (
         sync_jobs(jobs)
         .where(F.isnotnull("config_id") & job_time().isNotNull())
@@ -113,11 +115,12 @@ def approx_active_connections(jobs: DataFrame, days: int = 7) -> DataFrame:
         .agg(
             F.count("*").alias("jobs"),
             F.hll_sketch_agg(connection, SKETCH_BITS).alias("synced"),
-            F.hll_sketch_agg(F.when(has_status("failed"), connection), SKETCH_BITS).alias("failing"),
+            F.hll_sketch_agg(failing, SKETCH_BITS).alias("failing"),
         )
     )
+    counted_on = F.array(*(F.date_add("day", later) for later in range(days)))
     return (
-        daily.withColumn("job_day", F.explode(F.array(*(F.date_add("day", n) for n in range(days)))))
+        daily.withColumn("job_day", F.explode(counted_on))
         .groupBy("job_day")
         .agg(
             F.sum(F.when(F.col("day") == F.col("job_day"), F.col("jobs"))).alias("job_count"),

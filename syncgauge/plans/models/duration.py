@@ -57,7 +57,7 @@ def duration_examples(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
 def sync_duration_model(
     jobs: DataFrame, attempts: DataFrame, training_end: datetime, slow_factor: float = 2.0
 ) -> DataFrame:
-    """Learn from the syncs created before `training_end`, and judge all later ones.
+    """Learn from the syncs created before `training_end`, and rate all later ones.
 
     A sync is `slow` if it took more than `slow_factor` times its expected duration.
     """

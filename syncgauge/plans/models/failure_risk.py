@@ -1,4 +1,4 @@
-"""How likely a sync is to fail, judged at the moment it is created.
+"""How likely a sync is to fail, estimated at the moment it is created.
 
 Failures cluster: a connection that failed last time tends to fail again, and so do connections
 whose source or destination has just let others down. A logistic regression weighs the record of

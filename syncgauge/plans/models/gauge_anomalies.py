@@ -79,7 +79,8 @@ def _with_rhythm(points: DataFrame) -> DataFrame:
     slot = Window.partitionBy(*SERIES, "slot")
     recurs = F.max("minute").over(slot) - F.min("minute").over(slot) >= F.lit(MIN_RHYTHM_SPAN)
     return (
-        points.withColumns({"day": day_of("minute"), "slot": F.floor(F.hour("minute") / SLOT_HOURS)})
+        points.withColumn("day", day_of("minute"))
+        .withColumn("slot", F.floor(F.hour("minute") / SLOT_HOURS))
         .withColumn("deviation", F.col("y") - F.median("y").over(day))
         .withColumn("rhythm", F.when(recurs, F.median("deviation").over(slot)).otherwise(0.0))
     )

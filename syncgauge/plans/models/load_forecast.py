@@ -44,6 +44,7 @@ def job_load_forecast(
 
     weeks, weekly, daily = F.col("weeks"), F.col("weekly_mean"), F.col("daily_mean")
     same_hour = Window.partitionBy("hour")
+    over_all_days = F.sum(weeks * weekly).over(same_hour) / F.sum(weeks).over(same_hour)
     profile = (
         past.where(day_of(hour_start) >= first_day)
         .groupBy("hour", "weekday")
@@ -52,15 +53,16 @@ def job_load_forecast(
             F.avg(actual).alias("weekly_mean"),
             F.var_pop(actual).alias("variance"),
         )
-        .withColumn("daily_mean", F.sum(weeks * weekly).over(same_hour) / F.sum(weeks).over(same_hour))
+        .withColumn("daily_mean", over_all_days)
     )
     noise = F.try_divide(F.sum(weeks * F.col("variance")), F.sum(weeks - 1))
     spread = F.try_divide(F.sum(weeks * (weekly - daily) ** 2), F.count("*") - 24)
     trust = profile.agg(F.greatest(1 - F.try_divide(noise, spread), F.lit(0.0))).scalar()
+    expected = or_zero(daily + trust * (weekly - daily))
     return (
         hours.where(hour_start >= instant(training_end))
         .join(profile, ["hour", "weekday"], "left")
-        .select(hour_start, actual, or_zero(daily + trust * (weekly - daily)).alias("expected_jobs"))
+        .select(hour_start, actual, expected.alias("expected_jobs"))
     )
 
 

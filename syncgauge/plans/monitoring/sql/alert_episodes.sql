@@ -5,7 +5,7 @@ WITH samples AS (
   UNION ALL
   SELECT instance, run_id, collected_at, metric, '{}', value FROM ({{collection_health}})
   WHERE metric <> 'elt_exporter_last_success_timestamp_seconds'
-), judged AS (
+), checked AS (
   SELECT *, ({{breaks_rule}}) AS broken,
     count(*) FILTER (NOT broken) OVER series AS episode, lead(finished_at) OVER series AS next_at
   FROM samples JOIN alert_rules USING (metric)
@@ -14,7 +14,7 @@ WITH samples AS (
   SELECT *, first(finished_at) OVER (
     PARTITION BY rule_name, instance, label_key, episode ORDER BY run_id
   ) AS started_at
-  FROM judged WHERE broken
+  FROM checked WHERE broken
 )
 SELECT rule_name, instance, label_key, min(run_id) AS first_run_id, started_at,
   arg_min(finished_at, run_id) FILTER (finished_at >= started_at + to_seconds(hold_seconds))

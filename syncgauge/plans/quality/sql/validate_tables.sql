@@ -25,4 +25,5 @@ WITH readings AS ({{attempt_readings}}), counts AS (
     count(*) FILTER (len(bad_leaves) > 0) AS non_numeric_leaf
   FROM readings
 )
-SELECT * FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE table_name) INTO NAME check_name VALUE violations)
+SELECT *
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE table_name) INTO NAME check_name VALUE violations)

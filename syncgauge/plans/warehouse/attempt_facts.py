@@ -54,8 +54,8 @@ def attempt_facts(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
         F.when(fault.isNotNull(), F.col("output")).alias("raw_output"),
     )
     # The join reads its attempts twice, and they should be parsed only once.
-    pairs = with_attempts(sync_jobs(jobs), materialize(distinct_attempts(read).drop("output_digest")))
-    return attempt_times(pairs).select(
+    read = materialize(distinct_attempts(read).drop("output_digest"))
+    return attempt_times(with_attempts(sync_jobs(jobs), read)).select(
         F.col("id").alias("job_id"),
         F.col("config_id").alias("connection_id"),
         normalize_status("status").alias("job_status"),

@@ -13,6 +13,10 @@ RECOMMENDED_SETTINGS = {
     # even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refreshing collector runs the same plans again and again. These two let it keep their
+    # compiled code, which otherwise overflows the cache and is not shared with a stream's session.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column takes longer than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -84,8 +84,9 @@ def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def _read_json(spark: SparkSession, path: str, table: str) -> DataFrame:
     # Some writers leave nulls out, so a column is missing only if no record has it.
     records = spark.read.text(path).select(F.json_object_keys("value").alias("names"))
-    seen = records.agg(*(F.bool_or(F.array_contains("names", name)) for name in SCHEMAS[table]))
-    _require_columns(table, [name for name, found in zip(SCHEMAS[table], seen.first()) if found is False])
+    occurs = [F.bool_or(F.array_contains("names", name)).alias(name) for name in SCHEMAS[table]]
+    found = records.agg(*occurs).first()
+    _require_columns(table, [name for name in SCHEMAS[table] if found[name] is False])
     return spark.read.json(path, ddl(table), mode="FAILFAST", allowSingleQuotes=False)
 
 

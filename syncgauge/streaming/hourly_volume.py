@@ -57,7 +57,8 @@ def stream_hourly_volume(
                 *(F.sum(name).alias(name) for name in VOLUMES),
             )
         )
-        totals.overwrite(totals.read().join(hours, "hour_start", "left_anti").unionByName(retotalled))
+        untouched = totals.read().join(hours, "hour_start", "left_anti")
+        totals.overwrite(untouched.unionByName(retotalled))
 
     return start_stream(attempts, apply, f"{path}/checkpoint", interval_seconds)
 

@@ -4,7 +4,7 @@ Jobs change status and the look-backs move on even when no row arrives, so every
 whole collection over the tables as they are then.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,8 @@ from syncgauge.storage.scratch import scratch_folder
 from syncgauge.storage.snapshots import SnapshotStore
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, check_interval, start_stream
 
-
-def clock_requests(spark: SparkSession) -> DataFrame:
-    """A request every second, for a collector that refreshes on a timer rather than on demand."""
-    ticks = spark.readStream.format("rate").option("numPartitions", 1).load()
-    return ticks.select(as_utc("timestamp").alias("requested_at"))
+# A collector on a timer tries again this soon after a failure, however long its interval is.
+RETRY_SECONDS = 10
 
 
 def refresh_stream(
@@ -39,12 +36,14 @@ def refresh_stream(
     interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS,
     prefix: str = DEFAULT_PREFIX,
     strict: bool = False,
+    max_age: timedelta = timedelta(0),
 ) -> StreamingQuery:
     """Publish a snapshot whenever the stream has a `requested_at` later than the published one.
 
-    Requests that arrive together cause one collection, as of the latest. A failed collection is
-    logged, the old snapshot stays and the stream goes on. Progress is read back from the run log,
-    so a batch that is replayed after a stop publishes nothing twice.
+    Requests that arrive together cause one collection, as of the latest, and none if the published
+    snapshot is less than `max_age` older. A failed collection is logged, the old snapshot stays
+    and the stream goes on. Progress is read back from the run log, so a batch that is replayed
+    after a stop publishes nothing twice.
     """
     check_source(source)
     check_interval(interval_seconds)
@@ -54,7 +53,7 @@ def refresh_stream(
     def refresh(batch: DataFrame) -> None:
         nonlocal last_run_id, published
         as_of = _parsed(batch.agg(F.max("requested_at").cast("string")).first()[0])
-        if as_of is None or (published is not None and as_of <= published):
+        if as_of is None or (published and (as_of <= published or as_of < published + max_age)):
             return
         record = publish_snapshot(source, store, instance, last_run_id + 1, as_of, prefix, strict)
         last_run_id = record.run_id
@@ -64,6 +63,23 @@ def refresh_stream(
     return start_stream(requests, refresh, f"{store.path}/checkpoints/{instance}", interval_seconds)
 
 
+def refresh_on_timer(
+    source: Source,
+    store: SnapshotStore,
+    instance: str,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+    prefix: str = DEFAULT_PREFIX,
+    strict: bool = False,
+) -> StreamingQuery:
+    """Refresh by the wall clock, whenever the published snapshot is `interval_seconds` old."""
+    check_interval(interval_seconds)
+    ticks = store.spark.readStream.format("rate").option("numPartitions", 1).load()
+    requests = ticks.select(as_utc("timestamp").alias("requested_at"))
+    poll_seconds = min(interval_seconds, RETRY_SECONDS)
+    max_age = timedelta(seconds=interval_seconds)
+    return refresh_stream(requests, source, store, instance, poll_seconds, prefix, strict, max_age)
+
+
 def _progress(store: SnapshotStore, instance: str) -> tuple[int, datetime | None]:
     published = F.max(F.when(F.col("ok"), F.col("as_of"))).cast("string")
     last_run_id, as_of = store.runs(instance).agg(F.max("run_id"), published).first()

@@ -13,7 +13,9 @@ from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable, by_bucket
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
 # A held row is either a sample or, with `ok` true and no metric, the log row of a good run.
-_HELD_SCHEMA = "instance string, run_id bigint, metric string, labels string, value double, ok boolean"
+_HELD_SCHEMA = """
+    instance string, run_id bigint, metric string, labels string, value double, ok boolean
+"""
 _SERVED_SCHEMA = "instance string, run_id bigint, metric string, label_key string, value double"
 
 

@@ -4,7 +4,8 @@ WITH failures AS (
   WHERE op <> 'delete' AND config_id IS NOT NULL AND lower(status) = 'failed'
 ), numbered AS (
   SELECT *,
-    count(*) FILTER (gap > INTERVAL 6 HOUR) OVER (PARTITION BY config_id ORDER BY changed_at) AS burst
+    count(*) FILTER (gap > INTERVAL 6 HOUR) OVER (PARTITION BY config_id ORDER BY changed_at)
+      AS burst
   FROM failures
 )
 SELECT config_id AS connection_id, min(changed_at) AS first_failed_at,

@@ -15,7 +15,8 @@ from tests.tables import at, stats
 MICROSECOND = timedelta(microseconds=1)
 LONG_ID = "x" * 200
 
-NAMES = [None, "", " ", "Shop", "shop", " pad ", 'q"\\n\n', "é😀" * 130, "\uffee", "a\r\nb\t", "null"]
+NAMES = [None, "", " ", "Shop", "shop", " pad ", 'q"\\n\n', "a\r\nb\t", "null"]
+NAMES += ["é😀" * 130, "\uffee"]
 CONNECTION_STATUSES = ["active"] * 6 + ["ACTIVE", "inactive", "deprecated", "active ", "", None]
 JOB_STATUSES = ["succeeded"] * 8 + ["failed"] * 6 + ["Failed", "SUCCEEDED", "cancelled", "canceled"]
 JOB_STATUSES += ["running", "Pending", "incomplete", "failed ", "", None]
@@ -24,6 +25,14 @@ LEAVES = ["0", "1", "7", "50", "50", "52", "900", "1.5e3", '"50"', '"+2E2"', "-3
 LEAVES += ["null", '"n/a"', '"12,500"', "true", '""', '{"value":1}', '"1d"', '" 5"', '"NaN"']
 ODD_OUTPUTS = [None, "", "{}", "[]", "null", "3", '{"sync":"skipped"}', '{"sync":', "{} x", "{}{}"]
 ODD_OUTPUTS += ["{'a':1}", '[[1,"a"],[{"a.b":null,"":[true]}]]', f"[{stats(4)}]", "1,2", "1]"]
+ODD_OUTPUTS += [
+    json.dumps({"failures": failures})
+    for failures in (
+        [{"message": 'lost 1\n\tin "a"'}, {"message": 'lost 22 in "b 3"'}, {"message": ""}],
+        [{"message": 'lost 4 in ""'}, {"message": None}, {}, None, "text"],
+        "none",
+    )
+]
 VALUES = [0.0, 0.0, 1.0, 4.0, 9.0, 9.0, 35.0, 2000.0, 2500.5, None, float("nan"), float("inf")]
 
 SCRAPE_LINES = [

@@ -60,7 +60,8 @@ def test_durations_keep_microseconds_across_a_clock_change(spark):
 
 
 def test_times_snap_to_a_grid(spark):
-    moments = [at("03-10 02:00"), at("03-10 02:00:00.000001"), datetime(1969, 12, 31, 23, 59, 59, 5)]
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 5)
+    moments = [at("03-10 02:00"), at("03-10 02:00:00.000001"), before_epoch]
     snapped = F.array(times.floor_time("x", times.HOUR), times.ceil_time("x", times.HOUR))
     assert evaluate(spark, "timestamp_ntz", moments, snapped) == [
         [at("03-10 02:00"), at("03-10 02:00")],

@@ -76,17 +76,17 @@ def test_risk_features_see_only_jobs_that_ended_earlier(spark):
 @pytest.mark.parametrize("scale", SCALES)
 def test_duration_model_beats_the_median(spark, scale):
     folder = sample_folder(scale)
-    judged = reports()["sync_duration_model"](spark, folder).toPandas()
+    rated = reports()["sync_duration_model"](spark, folder).toPandas()
     sql = f"SELECT median(actual_seconds) FROM ({SINGLE_ATTEMPT_SYNCS}) WHERE training"
     [(median,)] = duck(folder, sql).fetchall()
-    error = np.abs(np.log(judged.actual_seconds / judged.expected_seconds)).mean()
-    assert error <= 0.7 * np.abs(np.log(judged.actual_seconds / median)).mean()
-    assert (judged.slow == (judged.actual_seconds > 2 * judged.expected_seconds)).all()
+    error = np.abs(np.log(rated.actual_seconds / rated.expected_seconds)).mean()
+    assert error <= 0.7 * np.abs(np.log(rated.actual_seconds / median)).mean()
+    assert (rated.slow == (rated.actual_seconds > 2 * rated.expected_seconds)).all()
 
 
-def test_duration_model_judges_every_later_sync(spark, awkward_folder):
-    judged = reports()["sync_duration_model"](spark, awkward_folder)
-    usable = judged.where((F.col("expected_seconds") > 0) & (F.col("expected_seconds") < math.inf))
+def test_duration_model_rates_every_later_sync(spark, awkward_folder):
+    rated = reports()["sync_duration_model"](spark, awkward_folder)
+    usable = rated.where((F.col("expected_seconds") > 0) & (F.col("expected_seconds") < math.inf))
     sql = f"SELECT job_id, actual_seconds FROM ({SINGLE_ATTEMPT_SYNCS}) WHERE NOT training"
     assert_matches_sql(usable.select("job_id", "actual_seconds"), awkward_folder, sql)
 
@@ -108,10 +108,11 @@ def test_duration_model_tells_a_slowdown_from_a_bigger_load(spark):
 @pytest.mark.parametrize("earlier_jobs", [0, 1, 2])
 def test_models_cope_with_next_to_no_history(spark, earlier_jobs):
     days = ["01-25", "01-02", "01-03"][: earlier_jobs + 1]
-    jobs = table(spark, "jobs", [sync(n, None, "succeeded", at(d), None) for n, d in enumerate(days)])
+    syncs = [sync(n, None, "succeeded", at(day), None) for n, day in enumerate(days)]
+    jobs = table(spark, "jobs", syncs)
     attempts = [(n, at(day), at(day) + (n + 1) * HOUR, None) for n, day in enumerate(days)]
-    judged = duration.sync_duration_model(jobs, table(spark, "attempts", attempts), TRAINING_END)
-    assert 0 < judged.first().expected_seconds < math.inf
+    rated = duration.sync_duration_model(jobs, table(spark, "attempts", attempts), TRAINING_END)
+    assert 0 < rated.first().expected_seconds < math.inf
     scored = failure_risk.sync_failure_risk(table(spark, "connections", []), jobs, TRAINING_END)
     assert 0 < scored.first().failure_risk < 1
 
@@ -120,7 +121,8 @@ def test_models_cope_with_next_to_no_history(spark, earlier_jobs):
 def test_load_forecast_beats_a_flat_one(spark, scale):
     folder = sample_folder(scale)
     hours = reports()["job_load_forecast"](spark, folder).toPandas()
-    [(flat,)] = duck(folder, "SELECT count_if(created_at < '2024-01-24') / 552 FROM jobs").fetchall()
+    sql = "SELECT count_if(created_at < '2024-01-24') / (23 * 24) FROM jobs"
+    [(flat,)] = duck(folder, sql).fetchall()
     error = (hours.actual_jobs - hours.expected_jobs).abs().mean()
     assert error <= 0.8 * (hours.actual_jobs - flat).abs().mean()
     assert (hours.expected_jobs >= 0).all()

@@ -51,8 +51,7 @@ def test_running_aggregates_cross_slices(rows, sequences):
 
 def test_a_hot_key_is_spread_over_slices(rows, monkeypatch):
     pinned = []
-    materialize = ordered.materialize
-    monkeypatch.setattr(ordered, "materialize", lambda df: pinned.append(materialize(df)) or pinned[0])
+    monkeypatch.setattr(ordered, "materialize", lambda sliced: pinned.append(sliced) or sliced)
     ordered.with_position(rows, ["key"], ["n"])
     largest = pinned[0].groupBy("_slice").count().agg(F.max("count")).first()[0]
     assert largest <= rows.count() / 4

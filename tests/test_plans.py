@@ -65,7 +65,9 @@ def test_the_latest_jobs_are_picked_without_reading_outputs(spark, awkward_folde
 
 
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**6, True), (10**5, False)])
-def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, large_tables, max_bytes, broadcast):
+def test_a_lookup_is_broadcast_only_up_to_its_measured_size(
+    spark, large_tables, max_bytes, broadcast
+):
     lookup = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 2000))
     joined = spark.range(1000).join(broadcast_if_small(lookup, max_bytes), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
@@ -90,6 +92,8 @@ def test_current_rows_are_picked_without_shuffling_the_history(spark, awkward_fo
         "stuck_jobs",
     ],
 )
-def test_growing_tables_are_never_forced_into_a_broadcast(spark, awkward_folder, large_tables, name):
+def test_growing_tables_are_never_forced_into_a_broadcast(
+    spark, awkward_folder, large_tables, name
+):
     plan = plan_of(reports()[name](spark, awkward_folder))
     assert not re.search("Broadcast|Cartesian|Python", plan)

@@ -16,7 +16,7 @@ from tests.tables import at, table, write_tables
 
 # Texts that trip up CSV and JSON writers or readers, made up for the test.
 HARD_TEXTS = [None, "", " ", '"', '""', "\\", "\\N", "null", "a,b", " pad ", "\n", "a\r\nb\rc"]
-HARD_TEXTS += ["#x", "\x00", "\x00a", "﻿", "é😀 ", '\\"', "\t", "\r", 'x"\n' * 40_000]
+HARD_TEXTS += ["#x", "\x00", "\x00a", "\ufeff", "é😀\u2028", '\\"', "\t", "\r", 'x"\n' * 40_000]
 
 
 @pytest.fixture

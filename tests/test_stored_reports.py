@@ -60,7 +60,9 @@ def test_late_rows_and_a_stop_change_nothing(spark, awkward_rows, tmp_path, monk
 
 
 @pytest.mark.parametrize("name", FROM_HISTORY)
-def test_a_later_load_does_not_need_purged_samples(spark, awkward_rows, awkward_folder, tmp_path, name):
+def test_a_later_load_does_not_need_purged_samples(
+    spark, awkward_rows, awkward_folder, tmp_path, name
+):
     history, runs = awkward_rows["metric_history"], awkward_rows["collection_runs"]
     hot_runs = sorted(run[1] for run in runs if run[0] == "hot")
 
@@ -82,7 +84,9 @@ def test_a_later_load_does_not_need_purged_samples(spark, awkward_rows, awkward_
     assert_matches_sql(updated, awkward_folder, defining_sql(name))
 
 
-def test_retention_keeps_serving_through_a_stop_and_settles(spark, awkward_folder, tmp_path, monkeypatch):
+def test_retention_keeps_serving_through_a_stop_and_settles(
+    spark, awkward_folder, tmp_path, monkeypatch
+):
     history, runs = read_history(spark, awkward_folder)
     stored = history_table(spark, str(tmp_path))
     stored.overwrite(history)
@@ -128,7 +132,8 @@ def test_unreadable_attempts_are_quarantined_and_facts_read_by_day(spark, tmp_pa
 
 def test_rejected_lines_and_failed_scrapes_are_quarantined_once(spark, tmp_path):
     # Corrupted answers, made up for the test.
-    answers = [(200, '# HELP\n\nm 1\njunk\nm{a="",a=""} 2\nm 3'), (503, "busy"), (200, None), (None, None)]
+    body = '# HELP\n\nm 1\njunk\nm{a="",a=""} 2\nm 3'
+    answers = [(200, body), (503, "busy"), (200, None), (None, None)]
     scrapes = [(number, "i", at("01-30"), *answer) for number, answer in enumerate(answers)]
     folder, target = write_tables(tmp_path, scrapes=scrapes * 2), str(tmp_path / "target")
     for _ in range(2):

@@ -7,11 +7,12 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from syncgauge.functions.times import HOUR
 from syncgauge.reports import defining_sql, reports
 from syncgauge.sources.tables import read_source_tables, stream_table
 from syncgauge.storage import files
 from syncgauge.storage.snapshots import SnapshotStore
-from syncgauge.streaming.refresh import clock_requests, refresh_stream
+from syncgauge.streaming.refresh import refresh_on_timer, refresh_stream
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.example import EXAMPLE
 from tests.tables import at, write_tables
@@ -72,8 +73,9 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
         return reports()["stream_failure_bursts"](spark, folder, f"{folder}/state")
 
     early = ("c", at("02-01 01:00"), at("02-01 01:00"), 1)
+    on_time = [(9, "02-01 01:00"), (1, "02-01 13:00"), (2, "02-01 19:00"), (3, "02-02 07:00")]
     assert_same_rows(
-        bursts_after((9, "02-01 01:00"), (1, "02-01 13:00"), (2, "02-01 19:00"), (3, "02-02 07:00")),
+        bursts_after(*on_time),
         [early, ("c", at("02-01 13:00"), at("02-01 19:00"), 2), ("c", *[at("02-02 07:00")] * 2, 1)],
     )
     assert_same_rows(
@@ -102,16 +104,17 @@ def test_refresh_logs_a_failure_goes_on_and_reads_the_tables_afresh(spark, tmp_p
     folder = write_tables(tmp_path / "tables", **EXAMPLE)
     store = SnapshotStore(spark, str(tmp_path / "store"))
 
-    def request(source, *moments):
+    def request(source, *moments, **options):
         write_tables(folder, scrapes=[(1, "p", at(moment), None, None) for moment in moments])
         requests = stream_table(spark, folder, "scrapes").selectExpr("scraped_at AS requested_at")
-        refresh_stream(requests, source, store, "main", interval_seconds=None).awaitTermination()
+        refresh_stream(requests, source, store, "main", None, **options).awaitTermination()
 
     request(folder, "01-30 10:00", "01-30 09:00")
     request(folder, "01-30 10:00", "01-30 08:00")
     request(str(tmp_path / "nowhere"), "01-30 12:00")
     write_tables(folder, jobs=[(99, None, None, None, "running", None, None)])
-    request(folder, "01-30 11:00")
+    request(folder, "01-30 11:00", max_age=HOUR)
+    request(folder, "01-30 11:59", max_age=HOUR)
 
     assert_same_rows(
         store.runs().select("run_id", "as_of", "error_class"),
@@ -126,11 +129,10 @@ def test_refresh_logs_a_failure_goes_on_and_reads_the_tables_afresh(spark, tmp_p
 
 
 def test_refresh_on_a_timer_keeps_running_through_a_failure(spark, tmp_path):
-    folders = itertools.chain([str(tmp_path)], itertools.repeat(write_tables(tmp_path / "t", **EXAMPLE)))
+    readable = write_tables(tmp_path / "tables", **EXAMPLE)
+    folders = itertools.chain([str(tmp_path / "nowhere")], itertools.repeat(readable))
     store = SnapshotStore(spark, str(tmp_path / "store"))
-    query = refresh_stream(
-        clock_requests(spark), lambda: read_source_tables(spark, next(folders)), store, "main", 1
-    )
+    query = refresh_on_timer(lambda: read_source_tables(spark, next(folders)), store, "main", 1)
     deadline = time.monotonic() + 120
     while store.logged_run("main", 2) is None and query.isActive and time.monotonic() < deadline:
         time.sleep(0.1)
@@ -142,4 +144,4 @@ def test_refresh_on_a_timer_keeps_running_through_a_failure(spark, tmp_path):
 def test_the_refresh_interval_is_bounded(spark, tmp_path, interval):
     store = SnapshotStore(spark, str(tmp_path))
     with pytest.raises(ValueError, match="0 to 3600"):
-        refresh_stream(clock_requests(spark), str(tmp_path), store, "main", interval)
+        refresh_on_timer(str(tmp_path), store, "main", interval)
