@@ -10,6 +10,7 @@ from tests.tables import write_tables
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
     # Small inputs would otherwise end up in one partition and hide mistakes at the seams.
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     # No result may depend on the session's zone, so the tests use one that is off by half hours.
