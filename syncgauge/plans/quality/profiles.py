@@ -4,57 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.functions.documents import document_paths, document_shape
-from syncgauge.functions.text import CONNECTION_STATUSES, JOB_STATUSES, SYNC, is_one_of, text_key
-from syncgauge.operators.frames import literal_frame, union_all
-from syncgauge.sources.schemas import SCHEMAS
-from syncgauge.sources.tables import (
-    SourceTables,
-    read_source_tables,
-    read_table,
-    read_tables,
-    spread,
-)
-
-_DIGEST_CHARS = 64
-
-
-def column_profile(tables: SourceTables) -> DataFrame:
-    """Exact counts of rows, nulls, distinct values and characters for every source column.
-
-    Two copies of the tables, such as a database and its export, should have the same profile.
-    """
-    cells = union_all(
-        rows.select(F.lit(table).alias("table_name"), *map(text_key, rows.columns)).unpivot(
-            "table_name", rows.columns, "column_name", "text"
-        )
-        for table, rows in tables._asdict().items()
-    )
-    column = ["table_name", "column_name"]
-    chars = F.length("text")
-    # Long texts are told apart by their SHA-256 digest, so they need not be shuffled.
-    value = F.when(chars < _DIGEST_CHARS, F.col("text")).otherwise(F.sha2("text", 256))
-    figures = (
-        cells.groupBy(*column, value.alias("value"))
-        .agg(F.count("*").alias("rows"), F.sum(chars).alias("chars"))
-        .groupBy(*column)
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.sum("chars").alias("total_chars"),
-        )
-    )
-    declared = literal_frame(
-        cells.sparkSession,
-        "table_name string, column_name string, type string",
-        [(table, *typed) for table in tables._fields for typed in SCHEMAS[table].items()],
-    )
-    return (
-        declared.join(figures, column, "left")
-        .fillna(0)
-        .withColumn("total_chars", F.when(F.col("type") == "string", F.col("total_chars")))
-        .drop("type")
-    )
+from syncgauge.functions.text import CONNECTION_STATUSES, JOB_STATUSES, SYNC, is_one_of
+from syncgauge.sources.tables import read_table, read_tables, spread
 
 
 def status_value_profile(connections: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -106,11 +57,6 @@ def _word_profile(rows: DataFrame, table: str, known: dict[str, tuple[str, ...]]
     )
 
 
-def run_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, nulls, distinct values and characters of every source column."""
-    return column_profile(read_source_tables(spark, folder))
-
-
 def run_status_value_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The status and job-type values in use, and which of them the collector knows."""
     return status_value_profile(*read_tables(spark, folder, "connections", "jobs"))

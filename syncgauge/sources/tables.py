@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from syncgauge.sources.schemas import SOURCE_TABLES, SchemaError, conform, ddl
 from syncgauge.storage import files
 
+# A stream works through a larger backlog in several batches, so that a stop costs only one.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 class SourceTables(NamedTuple):
     """The four tables of the sync service, in their declared schemas."""
@@ -68,11 +71,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, **options: str | int) -> DataFrame:
-    """A table as a stream of its files, with options such as `maxBytesPerTrigger`."""
+def stream_table(
+    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """A table as a stream of its files, in its declared schema."""
     # The file source wants a folder or a pattern; as a pattern, a single file works as well.
     pattern = _table_path(folder, f"{{{table}}}")
-    return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(pattern)
 
 
 def _table_path(folder: str, table: str) -> str:

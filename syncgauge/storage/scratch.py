@@ -32,4 +32,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and continue from that copy."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Naming the columns anew lets Spark tell the copy from its origin when the two are joined.
+    return rows.toDF(*rows.columns).checkpoint()

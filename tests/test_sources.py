@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from syncgauge.plans.quality.reconciliation import raw_job_summary
 from syncgauge.plans.quality.validation import run_validate_tables, validate_tables
 from syncgauge.sources import exports
 from syncgauge.sources.schemas import SOURCE_TABLES, SchemaError, conform
@@ -75,6 +76,12 @@ def test_validation_of_an_empty_folder_reports_all_tables_missing(spark, tmp_pat
     assert_same_rows(findings, [(name, "missing_table", 1) for name in SOURCE_TABLES])
 
 
+def test_the_job_summary_keeps_raw_values(frames):
+    summary = raw_job_summary(load_tables(frames)).where("job_id IN (3, 7)").drop("updated_at")
+    expected = [(3, "c2", "failed", "", None, "", 0, 0), (7, "c9", "running", *[None] * 3, 1, 2)]
+    assert_same_rows(summary, expected)
+
+
 @pytest.mark.parametrize("write", [exports.write_csv_export, exports.write_json_export])
 def test_exports_lose_nothing(spark, tmp_path, write):
     times = [None, at("03-10 02:30:00.000001"), datetime(1, 1, 1), datetime(9999, 12, 31, 23)]

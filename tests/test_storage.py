@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncgauge.storage import files, tables
-from syncgauge.storage.scratch import shared_folder
+from syncgauge.storage.scratch import materialize, shared_folder
 from syncgauge.storage.tables import StoredTable, by_bucket, by_day
 from tests.compare import assert_same_rows
 from tests.tables import at, frame
@@ -74,6 +74,14 @@ def test_a_marker_file_is_never_overwritten(spark, tmp_path):
     assert files.read_text(spark, path) == "é"
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_materialized_frame_can_be_joined_with_its_origin(spark, adaptive):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows = session.range(4).select((F.col("id") % 2).alias("key"))
+    assert rows.join(materialize(rows.groupBy("key").count()), "key", "left").count() == 4
+
+
 def session_like(master, settings):
     chosen = [None]
     context = SimpleNamespace(
