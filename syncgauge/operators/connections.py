@@ -1,13 +1,10 @@
-"""Filters and lookups on connections and their actors.
-
-Both tables grow with the installation, so no join here forces a broadcast. Spark broadcasts them
-while they are under its size threshold, and beyond it splits the partitions of hot keys.
-"""
+"""Filters and lookups on connections and their actors."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncgauge.functions.text import display_name, has_status, text_key
+from syncgauge.operators.lookups import broadcast_if_small
 
 
 def live_connections(connections: DataFrame) -> DataFrame:
@@ -22,10 +19,11 @@ def active_connections(connections: DataFrame) -> DataFrame:
 
 def with_endpoints(connections: DataFrame, actors: DataFrame) -> DataFrame:
     """Add `source_name` and `destination_name`; 'unknown' for a missing or nameless actor."""
+    actors = broadcast_if_small(actors.select("id", "name"))
     for role in ("source", "destination"):
         key, name = f"{role}_id", f"{role}_name"
-        names = actors.select(F.col("id").alias(key), F.col("name").alias(name))
-        connections = connections.join(names, key, "left").withColumn(name, display_name(name))
+        named = connections.join(actors.toDF(key, name), key, "left")
+        connections = named.withColumn(name, display_name(name))
     return connections
 
 
@@ -43,7 +41,7 @@ def with_connection(jobs: DataFrame, connections: DataFrame) -> DataFrame:
     )
     return (
         jobs.withColumn("config_id", text_key("config_id"))
-        .join(details, "config_id", "left")
+        .join(broadcast_if_small(details), "config_id", "left")
         .withColumn("connection_name", display_name("connection_name", "config_id"))
     )
 

@@ -27,12 +27,12 @@ def newest_ok_runs(runs: DataFrame) -> DataFrame:
 
 def rows_of_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
     """The history rows that these runs wrote, as they are."""
-    return history.join(runs.select(*RUN), RUN, "left_semi")
+    return history.join(broadcast_if_small(runs.select(*RUN)), RUN, "left_semi")
 
 
 def current_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows of each instance's newest ok run, as they are. Older runs never fill in."""
-    return rows_of_runs(history, broadcast_if_small(newest_ok_runs(runs)))
+    return rows_of_runs(history, newest_ok_runs(runs))
 
 
 def keyed_rows(history: DataFrame) -> DataFrame:

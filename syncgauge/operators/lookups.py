@@ -1,30 +1,34 @@
 """Joining a large table with a frame that is usually small, but has no bound.
 
-Spark guesses the size of an aggregate from the size of its input. So it plans a shuffle join for,
-say, the newest run of each instance, and by the time it sees how few those are it has already
+A broadcast spares the large table a shuffle, and with it any trouble with hot keys. But Spark
+guesses the size of an aggregate from the size of its input. So it plans a shuffle join for, say,
+the newest run of each instance, and by the time it sees how few those are it has already
 shuffled the large side. Measuring first avoids that.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_SETTING = "spark.syncgauge.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row and each of its fields take in a hash table, besides the bytes of any text.
 _ROW_BYTES, _FIELD_BYTES = 40, 16
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """The rows (of flat columns), marked for broadcast if they measure at most `max_bytes`.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows (of flat columns), marked for broadcast if they measure within the session's limit.
 
-    Larger frames come back unmarked and are joined by a shuffle. Measuring computes the rows, so
-    materialize those that are costly. It is skipped where Spark will broadcast them anyway.
+    Larger frames come back unmarked, for a shuffle join whose skewed partitions Spark splits.
+    Measuring computes the rows, so materialize those that are costly. It is skipped where Spark
+    will broadcast them anyway.
     """
     planning = rows._jdf.queryExecution()
     threshold = planning.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
     if int(str(planning.optimizedPlan().stats().sizeInBytes())) <= threshold:
         return rows
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
     texts = [F.coalesce(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"]
     fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
     size = rows.agg(F.sum(sum(map(F.octet_length, texts), fixed))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if size <= int(limit) else rows

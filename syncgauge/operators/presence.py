@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions import ColumnOrName, as_column
 from syncgauge.operators.history import ok_runs
+from syncgauge.operators.lookups import broadcast_if_small
 
 BLOCK = ["instance", "block"]
 
@@ -49,9 +50,9 @@ def series_presence(history: DataFrame) -> DataFrame:
 
 def only_published(presence: DataFrame, runs: DataFrame) -> DataFrame:
     """Narrow `shown` to the ok runs, and drop the rows that leaves empty."""
-    published = ok_runs(runs).groupBy("instance", block_of().alias("block"))
+    blocks = ok_runs(runs).groupBy("instance", block_of().alias("block"))
     return (
-        presence.join(published.agg(runs_mask().alias("_published")), BLOCK)
+        presence.join(broadcast_if_small(blocks.agg(runs_mask().alias("_published"))), BLOCK)
         .withColumn("shown", F.col("shown").bitwiseAND(F.col("_published")))
         .where(F.col("shown") != 0)
         .drop("_published")

@@ -72,7 +72,7 @@ def _presence_patterns(history: DataFrame, crossings: DataFrame) -> DataFrame:
     return (
         series_presence(history)
         .withColumn("label_key", label_key())
-        .join(successors, BLOCK, "left")
+        .join(broadcast_if_small(successors), BLOCK, "left")
         .select(*SERIES, F.inline(own_and_next))
         .groupBy(*SERIES, "block")
         .agg(*(F.bit_or(name).alias(name) for name in ("shown", "shown_earlier")))

@@ -7,6 +7,7 @@ from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX
 from syncgauge.functions.labels import decode_labels, in_families
 from syncgauge.functions.times import DAY
 from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ordered import sum_after, sum_before, with_previous, with_running
 from syncgauge.plans.history.loads import pending_runs
 from syncgauge.sources.tables import read_history
@@ -37,11 +38,13 @@ def update_name_versions(
     A version is a stretch of an instance's consecutive ok runs that show a connection under the
     same three names. It is valid until the next ok run, and open (`valid_to` null) if there is
     none. Each instance is rebuilt from its earliest new or late run on; what lies before that
-    comes from the table, so the samples of older runs may have been purged.
+    comes from the table, so older runs need their log rows but not their samples.
     """
     info = history.where(in_families(prefix, CONNECTION_INFO))
     with pending_runs(table, info, runs) as arrived:
-        restarts = arrived.groupBy("instance").agg(F.min("run_id").alias("restart"))
+        restarts = broadcast_if_small(
+            arrived.groupBy("instance").agg(F.min("run_id").alias("restart"))
+        )
         buckets = table.partitions_of(arrived)
         stored = table.read(buckets)
         rebuilt = _rebuilt_versions(stored, info, ok_runs(runs).join(restarts, "instance"))

@@ -43,8 +43,8 @@ def update_hourly_rollup(table: StoredTable, history: DataFrame, runs: DataFrame
     """Bring the table up to date with the history and the run log.
 
     The hours in which an instance has new runs or late rows are recomputed from the history
-    rather than added to, so nothing is ever counted twice. Other hours stay as they are, even
-    once their raw samples have been purged.
+    rather than added to, so nothing is ever counted twice. Raw samples must therefore be kept as
+    long as late rows can come. Other hours stay as they are, even once their samples are purged.
     """
     with pending_runs(table, history, runs) as arrived:
         if not table.exists():

@@ -13,6 +13,7 @@ from syncgauge.functions.labels import decode_labels, encode_labels, metric_name
 from syncgauge.functions.numbers import finite_or_null, or_zero
 from syncgauge.functions.times import DAY, day_of, instant
 from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.period import AS_OF
 from syncgauge.sources.schemas import ddl
 from syncgauge.sources.tables import read_history, read_table
@@ -47,7 +48,7 @@ def with_retention_outcome(stored: DataFrame, runs: DataFrame, keep_from: dateti
         .when(run_id < F.col("newest_run"), "abandoned")
         .otherwise("in_flight")
     )
-    logged = stored.join(runs, RUN, "left").join(newest, "instance", "left")
+    logged = stored.join(runs, RUN, "left").join(broadcast_if_small(newest), "instance", "left")
     return logged.select(*stored.columns, outcome.alias("outcome"))
 
 
@@ -98,7 +99,7 @@ def relabel_history(
     return (
         rows_of_runs(history, ok_runs(runs))
         .distinct()
-        .join(names, "metric")
+        .join(broadcast_if_small(names), "metric")
         .select(
             *RUN,
             "collected_at",

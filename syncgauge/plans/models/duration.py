@@ -18,6 +18,7 @@ from syncgauge.functions.text import has_status
 from syncgauge.functions.times import instant, seconds_between
 from syncgauge.operators.attempts import distinct_attempts, with_reading
 from syncgauge.operators.jobs import sync_jobs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.period import TRAINING_END
 from syncgauge.sources.tables import read_tables, spread
 from syncgauge.storage.scratch import materialize
@@ -94,14 +95,16 @@ def _fitted(examples: DataFrame) -> DataFrame:
         for name, knots in KNOTS.items()
         for knot in knots
     ]
-    featured = examples.join(training.groupBy("config_id").agg(*means), "config_id", "left")
-    featured = materialize(featured).withColumn("features", array_to_vector(F.array(*hinges)))
+    usual = broadcast_if_small(training.groupBy("config_id").agg(*means))
+    featured = materialize(examples.join(usual, "config_id", "left")).withColumn(
+        "features", array_to_vector(F.array(*hinges))
+    )
 
     curve = LinearRegression(regParam=0.001, solver="normal").fit(featured.where("training"))
     on_curve = curve.transform(featured)
     offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + PRIOR_JOBS)
     offsets = on_curve.where("training").groupBy("config_id").agg(offset.alias("offset"))
-    return on_curve.join(offsets, "config_id", "left").withColumn(
+    return on_curve.join(broadcast_if_small(offsets), "config_id", "left").withColumn(
         "fitted", F.col("prediction") + or_zero("offset")
     )
 

@@ -11,6 +11,7 @@ from syncgauge.functions.labels import NO_LABELS, in_families, label, label_key
 from syncgauge.functions.times import seconds_between
 from syncgauge.operators.frames import literal_frame
 from syncgauge.operators.history import RUN, finite_rows, ok_runs, rows_of_runs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.presence import block_of, has_run, only_published, runs_in, runs_mask
 from syncgauge.operators.quantiles import exact_percentiles
 from syncgauge.operators.ranking import top_per_key
@@ -69,7 +70,7 @@ def threshold_alerts(samples: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per rule and finite sample that breaks it. Hold times play no part."""
     return (
         finite_rows(samples)
-        .join(rules, "metric")
+        .join(broadcast_if_small(rules), "metric")
         .where(breaks_rule())
         .select("rule_name", "instance", "metric", "label_key", "value", "threshold")
     )
@@ -84,7 +85,8 @@ def alert_episodes(
     first sample at least `hold_seconds` after its start, and the sample after it resolves it.
     Episodes that never fire are left out. A sample's time is the end of its run.
     """
-    verdicts = _verdicts(history, runs, rules, prefix).join(runs.select(*RUN, "finished_at"), RUN)
+    times = broadcast_if_small(runs.select(*RUN, "finished_at"))
+    verdicts = _verdicts(history, runs, broadcast_if_small(rules), prefix).join(times, RUN)
     members = materialize(
         stretch_rows(materialize(verdicts), _WATCH, ["run_id"], F.col("broken"), ["finished_at"])
     )

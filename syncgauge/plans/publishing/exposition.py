@@ -11,6 +11,7 @@ from syncgauge.functions.exposition import series_text, value_text
 from syncgauge.functions.labels import NO_LABELS, decode_labels, metric_name
 from syncgauge.functions.times import EPOCH, naive_utc
 from syncgauge.operators.frames import literal_frame
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ordered import with_position
 from syncgauge.period import AS_OF
 from syncgauge.plans.collection.snapshot import metrics_snapshot
@@ -44,7 +45,7 @@ def render_exposition(
         return F.struct(F.lit(line_no).cast("long").alias("line_no"), text.alias("line_text"))
 
     headers = F.array(header(1, "HELP", F.col("help_text")), header(2, "TYPE", F.lit("gauge")))
-    series = samples.join(families, "metric").select(
+    series = samples.join(broadcast_if_small(families), "metric").select(
         "family_no",
         series_text("metric", decode_labels()).alias("line_text"),
         F.coalesce("value", F.lit(float("nan"))).alias("value"),

@@ -14,6 +14,7 @@ from syncgauge.catalog import (
 )
 from syncgauge.functions.labels import label, metric_name
 from syncgauge.operators.history import RUN, ok_runs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.presence import BLOCK, runs_in, series_presence
 from syncgauge.sources.tables import read_history, read_table
 from syncgauge.storage.scratch import materialize
@@ -29,7 +30,7 @@ def snapshot_completeness(
     too, but are legitimate: they come from jobs whose connection is missing.
     """
     known = families.select(metric_name("suffix", prefix).alias("metric"), "suffix")
-    series = materialize(series_presence(history).join(known, "metric", "left"))
+    series = materialize(series_presence(history).join(broadcast_if_small(known), "metric", "left"))
     of_series = series.select(
         *BLOCK, F.col("shown").alias("series_count"), _shown_if(*JOB_GAUGES.values()).alias("jobs")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from syncgauge.operators.connections import active_connections, live_connections
 from syncgauge.operators.graph import connected_components, nearest_origins
 from syncgauge.operators.jobs import decided_syncs, job_time
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ranking import latest_per_key
 from syncgauge.sources.tables import read_table, read_tables
 from syncgauge.storage.scratch import materialize
@@ -22,7 +23,7 @@ def endpoint_groups(connections: DataFrame) -> DataFrame:
     """
     edges = _as_edges(live_connections(connections))
     components = materialize(connected_components(edges))
-    members = (
+    members = materialize(
         edges.withColumn("node", F.coalesce("tail", "head"))
         .join(components, "node", "left")
         .select("connection_id", F.coalesce("component", "node").alias("component"))
@@ -34,7 +35,7 @@ def endpoint_groups(connections: DataFrame) -> DataFrame:
         .join(actors, "component", "left")
     )
     lone_actors = F.isnotnull("component").cast("long")
-    return members.join(groups, "component", "left").select(
+    return members.join(broadcast_if_small(groups), "component", "left").select(
         "connection_id",
         F.coalesce("group_id", "connection_id").alias("group_id"),
         F.coalesce("connections", F.lit(1)).alias("group_connections"),

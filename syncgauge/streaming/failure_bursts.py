@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncgauge.functions.text import has_status
 from syncgauge.functions.times import HOUR, day_of, floor_time
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.sources.tables import stream_table
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
@@ -99,7 +100,7 @@ def stream_failure_bursts(
         )
         failures = (
             ledger.read(days_from(ledger, restarts))
-            .join(restarts, "connection_id")
+            .join(broadcast_if_small(restarts), "connection_id")
             .where(F.col("failed_at") >= F.col("since"))
         )
         untouched = stored.where(~reached).drop("since")

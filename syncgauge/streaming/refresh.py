@@ -52,7 +52,7 @@ def refresh_stream(
 
     def refresh(batch: DataFrame) -> None:
         nonlocal last_run_id, published
-        as_of = _parsed(batch.agg(F.max("requested_at").cast("string")).first()[0])
+        as_of = batch.agg(F.max("requested_at")).first()[0]
         if as_of is None or (published and (as_of <= published or as_of < published + max_age)):
             return
         record = publish_snapshot(source, store, instance, last_run_id + 1, as_of, prefix, strict)
@@ -81,13 +81,10 @@ def refresh_on_timer(
 
 
 def _progress(store: SnapshotStore, instance: str) -> tuple[int, datetime | None]:
-    published = F.max(F.when(F.col("ok"), F.col("as_of"))).cast("string")
+    """The id of the instance's last logged run, and the `as_of` that it has published."""
+    published = F.max(F.when(F.col("ok"), F.col("as_of")))
     last_run_id, as_of = store.runs(instance).agg(F.max("run_id"), published).first()
-    return last_run_id or 0, _parsed(as_of)
-
-
-def _parsed(time: str | None) -> datetime | None:
-    return datetime.fromisoformat(time) if time else None
+    return last_run_id or 0, as_of
 
 
 def run_refresh_stream(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncgauge.operators.history import current_rows
-from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.lookups import MAX_BROADCAST_SETTING, broadcast_if_small
 from syncgauge.operators.ranking import latest_per_key
 from syncgauge.plans.collection import last_sync
 from syncgauge.reports import reports
@@ -29,8 +29,10 @@ def scan_details(plan: str, detail: str) -> str:
 def large_tables(spark):
     """Plan as if no table were small enough to broadcast."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(MAX_BROADCAST_SETTING, 0)
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset(MAX_BROADCAST_SETTING)
 
 
 def test_counting_running_jobs_reads_one_column(spark, awkward_folder):
@@ -68,12 +70,14 @@ def test_the_latest_jobs_are_picked_without_reading_outputs(spark, awkward_folde
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(
     spark, large_tables, max_bytes, broadcast
 ):
+    spark.conf.set(MAX_BROADCAST_SETTING, max_bytes)
     lookup = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 2000))
-    joined = spark.range(1000).join(broadcast_if_small(lookup, max_bytes), "id")
+    joined = spark.range(1000).join(broadcast_if_small(lookup), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
 
 def test_current_rows_are_picked_without_shuffling_the_history(spark, awkward_folder, large_tables):
+    spark.conf.set(MAX_BROADCAST_SETTING, 1000)
     plan = plan_of(current_rows(*read_history(spark, awkward_folder)))
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
 
