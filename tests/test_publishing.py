@@ -93,6 +93,8 @@ def test_a_stopped_run_is_invisible_and_its_restart_takes_its_place(source, stor
     publish_snapshot(source, store, "main", 2, AS_OF)
     assert gauges(store)[0]["elt_sync_failed_last_24h"] == (2, 3)
     assert store.history().count() == 2 * EXAMPLE_SERIES
+    [read] = {Path(file).parent for file in served_snapshot(store).inputFiles()}
+    assert read.parent.name == "run_id=2"
 
 
 def test_a_logged_run_is_not_repeated(source, store):
