@@ -36,12 +36,9 @@ def current_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def keyed_rows(history: DataFrame) -> DataFrame:
-    """One copy of each row, with `labels` replaced by the comparable `label_key`.
-
-    A run writes each series once, so its repeats are exact copies and can go before any parsing.
-    """
-    keyed = history.distinct().withColumn("labels", label_key())
-    return keyed.withColumnRenamed("labels", "label_key")
+    """One copy of each row, however its labels are spelled, with `label_key` for `labels`."""
+    keyed = history.withColumn("labels", label_key()).withColumnRenamed("labels", "label_key")
+    return keyed.distinct()
 
 
 def finite_rows(history: DataFrame) -> DataFrame:

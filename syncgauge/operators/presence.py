@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncgauge.functions import ColumnOrName, as_column
-from syncgauge.operators.history import ok_runs
+from syncgauge.functions.labels import label_key
 from syncgauge.operators.lookups import broadcast_if_small
 
 BLOCK = ["instance", "block"]
@@ -24,12 +24,6 @@ def block_of(run_id: ColumnOrName = "run_id") -> Column:
     return F.shiftright(run_id, _BLOCK_BITS)
 
 
-def runs_mask(condition: Column | None = None) -> Column:
-    """An aggregate within a block: the mask of the rows' runs, or of those meeting a condition."""
-    flag = F.lit(True) if condition is None else condition
-    return F.bit_or(F.call_function("shiftleft", flag.cast("long"), _bit_of("run_id")))
-
-
 def has_run(mask: ColumnOrName, run_id: ColumnOrName = "run_id") -> Column:
     """Whether the mask, which must be of the run's block, includes the run."""
     return F.getbit(mask, _bit_of(run_id)) == 1
@@ -41,23 +35,34 @@ def runs_in(mask: ColumnOrName) -> Column:
     return F.filter(F.sequence(first, first + _LAST_BIT), lambda run_id: has_run(mask, run_id))
 
 
-def series_presence(history: DataFrame) -> DataFrame:
-    """(instance, block, metric, labels, shown), where `shown` is the mask of runs with that row."""
-    return history.groupBy("instance", block_of().alias("block"), "metric", "labels").agg(
-        runs_mask().alias("shown")
+def series_presence(history: DataFrame, *keys: str, **conditions: Column) -> DataFrame:
+    """One row per series, block and any further `keys`, with the mask of runs it was `shown` in.
+
+    Each condition adds a mask of the runs in which the series' row met it.
+    """
+    masks = {"shown": F.lit(True), **conditions}
+    return (
+        history.groupBy("instance", block_of().alias("block"), "metric", "labels", *keys)
+        .agg(*(_runs_mask(condition).alias(name) for name, condition in masks.items()))
+        .groupBy(*BLOCK, "metric", label_key().alias("label_key"), *keys)
+        .agg(*(F.bit_or(name).alias(name) for name in masks))
     )
 
 
 def only_published(presence: DataFrame, runs: DataFrame) -> DataFrame:
     """Narrow `shown` to the ok runs, and drop the rows that leaves empty."""
-    blocks = ok_runs(runs).groupBy("instance", block_of().alias("block"))
+    blocks = runs.groupBy("instance", block_of().alias("block"))
     return (
-        presence.join(broadcast_if_small(blocks.agg(runs_mask().alias("_published"))), BLOCK)
-        .withColumn("shown", F.col("shown").bitwiseAND(F.col("_published")))
+        presence.join(broadcast_if_small(blocks.agg(_runs_mask(F.col("ok")).alias("_ok"))), BLOCK)
+        .withColumn("shown", F.col("shown").bitwiseAND(F.col("_ok")))
         .where(F.col("shown") != 0)
-        .drop("_published")
+        .drop("_ok")
     )
 
 
+def _runs_mask(condition: Column) -> Column:
+    return F.bit_or(F.call_function("shiftleft", condition.cast("long"), _bit_of("run_id")))
+
+
 def _bit_of(run_id: ColumnOrName) -> Column:
     return as_column(run_id).bitwiseAND(_LAST_BIT).cast("int")

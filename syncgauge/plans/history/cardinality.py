@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions.labels import decode_labels, label_key
 from syncgauge.functions.times import day_of
+from syncgauge.operators.history import SERIES
 from syncgauge.operators.presence import only_published, series_presence
 from syncgauge.sources.tables import read_history, read_table
 from syncgauge.storage.scratch import scratch_folder
@@ -21,8 +22,7 @@ SUMMARY_SCHEMA = "metric string, collected_day date, row_count bigint, sketch bi
 
 def label_cardinality(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Per family and label: the published series that carry it, and how its values spread."""
-    spellings = only_published(series_presence(history), runs)
-    series = spellings.select("instance", "metric", label_key().alias("label_key")).distinct()
+    series = only_published(series_presence(history), runs).select(*SERIES).distinct()
     return (
         series.select("metric", F.explode(decode_labels("label_key")).alias("label_name", "text"))
         .groupBy("metric", "label_name", "text")

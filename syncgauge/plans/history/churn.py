@@ -6,7 +6,6 @@ A series is present in a run if the history has a row for it, whatever that row'
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.functions.labels import label_key
 from syncgauge.operators.history import RUN, SERIES, keyed_rows, ok_runs
 from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ordered import max_before, with_running
@@ -71,7 +70,6 @@ def _presence_patterns(history: DataFrame, crossings: DataFrame) -> DataFrame:
     own_and_next = F.array(masks("block", shown, never), masks("next_block", never, shown))
     return (
         series_presence(history)
-        .withColumn("label_key", label_key())
         .join(broadcast_if_small(successors), BLOCK, "left")
         .select(*SERIES, F.inline(own_and_next))
         .groupBy(*SERIES, "block")

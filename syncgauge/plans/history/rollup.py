@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from syncgauge.functions.times import DAY, HOUR, floor_time, instant
 from syncgauge.operators.history import SERIES, published_samples, rows_of_runs
 from syncgauge.plans.history.loads import pending_runs
-from syncgauge.sources.tables import read_history
+from syncgauge.sources.tables import read_history, spread
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 
@@ -67,5 +67,6 @@ def run_history_hourly_rollup(
 ) -> DataFrame:
     """Build or update the table of hourly figures per series."""
     table = hourly_rollup_table(spark, target or scratch_folder(spark, "hourly-rollup"))
-    update_hourly_rollup(table, *read_history(spark, folder))
+    history, runs = read_history(spark, folder)
+    update_hourly_rollup(table, spread(history), runs)
     return table.read()

@@ -16,7 +16,7 @@ from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
 from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.period import AS_OF
 from syncgauge.sources.schemas import ddl
-from syncgauge.sources.tables import read_history, read_table
+from syncgauge.sources.tables import read_history, read_table, spread
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 
@@ -98,7 +98,6 @@ def relabel_history(
 
     return (
         rows_of_runs(history, ok_runs(runs))
-        .distinct()
         .join(broadcast_if_small(names), "metric")
         .select(
             *RUN,
@@ -107,6 +106,7 @@ def relabel_history(
             encode_labels(in_steps(decode_labels(), extended)).alias("labels"),
             finite_or_null("value").alias("value"),
         )
+        .distinct()
     )
 
 
@@ -132,9 +132,10 @@ def run_relabel_history(
     environment: str = "prod",
 ) -> DataFrame:
     """Copy the history into a new table under another prefix, with an `environment` label."""
+    history, runs = read_history(spark, folder)
     families = read_table(spark, folder, "metric_families")
     external_labels = {"environment": environment}
-    migrated = relabel_history(*read_history(spark, folder), families, new_prefix, external_labels)
+    migrated = relabel_history(spread(history), runs, families, new_prefix, external_labels)
     table = history_table(spark, target or scratch_folder(spark, "relabelled-history"))
     table.overwrite(migrated)
     return table.read().withColumnRenamed("labels", "label_key")

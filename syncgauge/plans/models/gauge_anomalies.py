@@ -18,7 +18,7 @@ from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX
 from syncgauge.functions.labels import in_families
 from syncgauge.functions.times import DAY, day_of, floor_time
 from syncgauge.operators.history import SERIES, published_samples
-from syncgauge.sources.tables import read_history
+from syncgauge.sources.tables import read_history, spread
 from syncgauge.storage.scratch import materialize
 
 RESOLUTION = timedelta(minutes=1)
@@ -167,4 +167,5 @@ def run_gauge_anomaly_detection(
     spark: SparkSession, folder: str, sensitivity: float = 5.0, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Spikes, dips and lasting shifts of every series, against its own level and daily rhythm."""
-    return gauge_anomaly_detection(*read_history(spark, folder), sensitivity, prefix=prefix)
+    history, runs = read_history(spark, folder)
+    return gauge_anomaly_detection(spread(history), runs, sensitivity, prefix=prefix)

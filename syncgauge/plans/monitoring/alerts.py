@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from syncgauge import catalog
 from syncgauge.catalog import DEFAULT_PREFIX, full_name
-from syncgauge.functions.labels import NO_LABELS, in_families, label, label_key
+from syncgauge.functions.labels import NO_LABELS, in_families, label
 from syncgauge.functions.times import seconds_between
 from syncgauge.operators.frames import literal_frame
 from syncgauge.operators.history import RUN, finite_rows, ok_runs, rows_of_runs
 from syncgauge.operators.lookups import broadcast_if_small
-from syncgauge.operators.presence import block_of, has_run, only_published, runs_in, runs_mask
+from syncgauge.operators.presence import has_run, only_published, runs_in, series_presence
 from syncgauge.operators.quantiles import exact_percentiles
 from syncgauge.operators.ranking import top_per_key
 from syncgauge.operators.stretches import stretch_rows, summarize_stretches
@@ -193,14 +193,8 @@ def _telling_verdicts(samples: DataFrame, runs: DataFrame, rules: DataFrame) ->
     A quiet sample that follows another in the same block of runs can be part of no episode and
     resolve none.
     """
-    masks = (
-        samples.join(rules, "metric")
-        .groupBy("rule_name", "hold_seconds", "instance", "labels", block_of().alias("block"))
-        .agg(runs_mask().alias("shown"), runs_mask(breaks_rule()).alias("breaches"))
-        .withColumn("label_key", label_key())
-        .groupBy(*_WATCH, "block")
-        .agg(F.bit_or("shown").alias("shown"), F.bit_or("breaches").alias("breaches"))
-    )
+    watched = samples.join(rules, "metric")
+    masks = series_presence(watched, "rule_name", "hold_seconds", breaches=breaks_rule())
 
     def tells(run_id: Column, index: Column) -> Column:
         follows_breach = has_run("breaches", F.get("run_ids", index - 1))

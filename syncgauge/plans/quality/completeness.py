@@ -64,7 +64,7 @@ def _connection_faults(series: DataFrame) -> DataFrame:
     each = [F.bit_or(_shown_if(name)) for name in SYNC_GAUGES.values()]
     every = reduce(lambda left, right: left.bitwiseAND(right), each)
     return (
-        series.groupBy(*BLOCK, label("connection_id").alias("connection_id"))
+        series.groupBy(*BLOCK, label("connection_id", "label_key").alias("connection_id"))
         .agg(
             info.bitwiseXOR(status).alias("unpaired_connections"),
             some.bitwiseXOR(every).alias("partial_connections"),

@@ -157,10 +157,10 @@ def _samples(dice: random.Random, run: tuple) -> list[tuple]:
             series.append(("elt_connection_info", {**own, **names}))
     kept = dice.choice([1.0, 1.0, 1.0, 0.9, 0.5, 0.0])
     collected_at = run[2] - MICROSECOND * dice.choice([0, 0, 1])
+    samples = [(*one, dice.choice(VALUES)) for one in series if dice.random() < kept]
     return [
-        (run[0], run[1], collected_at, metric, _spelled(dice, labels), dice.choice(VALUES))
-        for metric, labels in series
-        if dice.random() < kept
+        (run[0], run[1], collected_at, metric, _spelled(dice, labels), value)
+        for metric, labels, value in samples + samples[::5]
     ]
 
 
