@@ -7,14 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from syncgauge.catalog import DEFAULT_PREFIX
 from syncgauge.functions.labels import metric_name
-from syncgauge.functions.times import utc_now
+from syncgauge.functions.text import ACTIVE_STATUSES, has_status
+from syncgauge.functions.times import DAY, instant, utc_now
+from syncgauge.operators.jobs import job_time
 from syncgauge.period import FEED_END
 from syncgauge.plans.collection.job_counts import job_outcome_counts, running_jobs
 from syncgauge.plans.collection.snapshot import job_count_samples
 from syncgauge.plans.warehouse import job_copy
 from syncgauge.sources.tables import read_table, stream_table
 from syncgauge.storage.scratch import scratch_folder
-from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable
+from syncgauge.storage.tables import DEFAULT_BUCKETS, Partition, StoredTable
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
 
@@ -34,25 +36,30 @@ def stream_job_gauges(
 ) -> StreamingQuery:
     """Merge each batch of changes into a copy of `jobs`, then publish all five gauges at once.
 
-    Counting the copy rather than the changes counts each job once, in its newest state. The
-    look-backs end at `as_of`, by default at the time of each batch.
+    Counting jobs rather than changes counts each once, in its newest state. The few jobs that can
+    still count are kept in a table of their own, so a batch reads only the buckets of the copy
+    that it changed. The look-backs end at `as_of`, by default the time of each batch, which must
+    not move backwards between restarts.
     """
-    metric = metric_name("metric", prefix)
-    copy = job_copy.job_copy_table(jobs.sparkSession, f"{path}/jobs", buckets)
-    gauges = job_gauges_table(jobs.sparkSession, path)
+    spark, metric = jobs.sparkSession, metric_name("metric", prefix)
+    copy = job_copy.job_copy_table(spark, f"{path}/jobs", buckets)
+    countable = job_copy.job_copy_table(spark, f"{path}/countable", buckets)
+    gauges = job_gauges_table(spark, path)
 
-    def publish() -> None:
-        current = job_copy.current_jobs(copy)
-        counts = running_jobs(current), job_outcome_counts(current, as_of or utc_now())
+    def publish(changed: list[Partition]) -> None:
+        now = as_of or utc_now()
+        can_count = has_status(*ACTIVE_STATUSES) | (job_time() >= instant(now - DAY))
+        countable.replace(changed, copy.read(changed).where(can_count))
+        current = job_copy.current_jobs(countable)
+        counts = running_jobs(current), job_outcome_counts(current, now)
         gauges.overwrite(job_count_samples(*counts).withColumn("metric", metric))
 
     def apply(batch: DataFrame) -> None:
-        job_copy.merge_job_changes(copy, batch)
-        publish()
+        publish(job_copy.merge_job_changes(copy, batch))
 
     job_copy.seed_job_copy(copy, jobs)
     if not gauges.exists():
-        publish()
+        publish(copy.partitions())
     return start_stream(changes, apply, f"{path}/checkpoint", interval_seconds)
 
 

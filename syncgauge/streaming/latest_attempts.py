@@ -13,8 +13,9 @@ from syncgauge.operators.attempts import (
 )
 from syncgauge.operators.connections import without_deleted_connections
 from syncgauge.operators.jobs import sync_jobs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.sources.tables import read_tables, stream_table
-from syncgauge.storage.scratch import scratch_folder
+from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable, by_bucket
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
@@ -41,7 +42,8 @@ def stream_last_sync_stats(
     table = _latest_table(attempts.sparkSession, path, buckets)
 
     def apply(batch: DataFrame) -> None:
-        pairs = attempt_times(with_attempts(sync_jobs(jobs), batch, keep_untried=False))
+        syncs = sync_jobs(_jobs_of(jobs, batch))
+        pairs = attempt_times(with_attempts(syncs, batch, keep_untried=False))
         challengers = without_deleted_connections(latest_attempt(pairs), connections)
         table.merge(with_sync_figures(challengers), latest_attempt)
 
@@ -62,6 +64,14 @@ def read_last_sync_stats(
     )
 
 
+def _jobs_of(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The jobs of a batch of attempts, found without shuffling all jobs for every batch."""
+    ids = materialize(attempts.select(F.col("job_id").alias("id")).distinct())
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    # Ids rise with time, so the range lets the scan skip the files of older jobs.
+    return jobs.where(F.col("id").between(low, high)).join(broadcast_if_small(ids), "id", "semi")
+
+
 def _latest_table(spark: SparkSession, path: str, buckets: int) -> StoredTable:
     return StoredTable(spark, f"{path}/latest", _LATEST_SCHEMA, by_bucket("config_id", buckets))
 
