@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 
 from syncgauge.catalog import DEFAULT_PREFIX
 from syncgauge.functions.times import utc_now
-from syncgauge.plans.publishing import exposition
-from syncgauge.plans.publishing.publish import Source, publish_snapshot, served_snapshot
+from syncgauge.plans.publishing.exposition import served_exposition, write_exposition
+from syncgauge.plans.publishing.publish import Source, publish_snapshot
 from syncgauge.reports import Report, reports
 from syncgauge.session import build_session
 from syncgauge.sources import database
@@ -70,11 +70,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _render(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write the gauges that an instance serves as metrics text."""
-    served = served_snapshot(SnapshotStore(spark, options.store), options.instance, options.prefix)
-    samples = served.withColumnRenamed("label_key", "labels")
-    families = exposition.builtin_families(spark)
-    lines = exposition.render_exposition(samples, families, options.prefix)
-    exposition.write_exposition(lines, options.output)
+    lines = served_exposition(SnapshotStore(spark, options.store), options.instance)
+    write_exposition(lines, options.output)
     return True
 
 
@@ -137,11 +134,10 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--store", required=True, help="the folder of published snapshots")
     for command in (publish, refresh, render):
         command.add_argument("--instance", default="main", help="the collector's name")
-        command.add_argument("--prefix", default=DEFAULT_PREFIX, help="the start of metric names")
     for command in (render, export):
         command.add_argument("--output", required=True, help="a new folder")
     for command in (publish, refresh):
-        _add_source_options(command)
+        _add_collection_options(command)
     publish.add_argument("--run-id", type=int, required=True, help="greater than any before")
     publish.add_argument("--as-of", type=datetime.fromisoformat, help="in UTC; by default now")
     refresh.add_argument("--interval", type=int, default=DEFAULT_INTERVAL_SECONDS, help="seconds")
@@ -155,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_source_options(parser: argparse.ArgumentParser) -> None:
+def _add_collection_options(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="read a folder of Parquet tables")
     source.add_argument("--exports", help="read a folder of CSV and JSON-lines exports")
@@ -163,6 +159,7 @@ def _add_source_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--partitions", type=int, default=database.DEFAULT_PARTITIONS, help="per database table"
     )
+    parser.add_argument("--prefix", default=DEFAULT_PREFIX, help="the start of metric names")
     parser.add_argument("--strict", action="store_true", help="fail on an unreadable output")
 
 

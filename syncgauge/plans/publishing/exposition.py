@@ -15,8 +15,10 @@ from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ordered import with_position
 from syncgauge.period import AS_OF
 from syncgauge.plans.collection.snapshot import metrics_snapshot
+from syncgauge.plans.publishing.publish import served_snapshot
 from syncgauge.sources.tables import read_source_tables, read_table
 from syncgauge.storage.scratch import materialize, scratch_folder
+from syncgauge.storage.snapshots import SnapshotStore
 
 _HEADER_LINES = 2
 
@@ -58,6 +60,15 @@ def render_exposition(
     )
 
 
+def served_exposition(store: SnapshotStore, instance: str) -> DataFrame:
+    """The lines of all that an instance serves, under the prefix its data was published with."""
+    [prefix] = store.runs(instance).agg(F.max_by("prefix", F.struct("ok", "run_id"))).first()
+    if prefix is None:
+        raise ValueError(f"instance {instance} has logged no run in {store.path}")
+    samples = served_snapshot(store, instance, prefix).withColumnRenamed("label_key", "labels")
+    return render_exposition(samples, builtin_families(store.spark), prefix)
+
+
 def write_exposition(lines: DataFrame, path: str) -> None:
     """Write the lines into a new folder, whose part files in name order form the whole text."""
     ordered = lines.orderBy("family_no", "line_no")

@@ -49,6 +49,7 @@ def refresh_stream(
     check_interval(interval_seconds)
     prefix = normalize_prefix(prefix)
     last_run_id, published = _progress(store, instance)
+    query = None
 
     def refresh(batch: DataFrame) -> None:
         nonlocal last_run_id, published
@@ -59,8 +60,13 @@ def refresh_stream(
         last_run_id = record.run_id
         if record.ok:
             published = record.as_of
+        elif query is not None and not query.isActive:
+            # Stopping the stream cancels the collection. Its requests must come up again.
+            raise InterruptedError(f"run {record.run_id} was cut short by a stop")
 
-    return start_stream(requests, refresh, f"{store.path}/checkpoints/{instance}", interval_seconds)
+    checkpoint = f"{store.path}/checkpoints/{instance}"
+    query = start_stream(requests, refresh, checkpoint, interval_seconds)
+    return query
 
 
 def refresh_on_timer(

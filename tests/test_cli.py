@@ -30,10 +30,14 @@ def test_publish_render_export_and_monitor(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/top"), [(1, "main", "c2", 3600)])
 
 
-def test_publish_from_text_exports(spark, tmp_path):
+def test_publish_from_text_exports_under_another_prefix(spark, tmp_path):
     for name, rows in EXAMPLE.items():
         write_csv_export(table(spark, name, rows), str(tmp_path), name)
-    assert main(f"publish --store {tmp_path}/store --exports {tmp_path} --run-id 1".split()) == 0
+    store = f"--store {tmp_path}/store"
+    assert main(f"publish {store} --exports {tmp_path} --run-id 1 --prefix My-App".split()) == 0
+
+    main(f"render {store} --output {tmp_path}/text".split())
+    assert ("my_app_running_jobs 4.0",) in spark.read.text(f"{tmp_path}/text").collect()
 
 
 def test_bad_settings_end_with_a_message(spark, monkeypatch, capsys):

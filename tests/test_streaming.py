@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import threading
 import time
 
 import pytest
@@ -128,6 +129,25 @@ def test_refresh_logs_a_failure_goes_on_and_reads_the_tables_afresh(spark, tmp_p
     assert_same_rows(running.select("run_id", "value"), [(1, 4), (3, 5)])
 
 
+def test_a_refresh_that_a_stop_cuts_short_is_made_up_for(spark, tmp_path):
+    folder = write_tables(tmp_path, **EXAMPLE, scrapes=[(1, "p", at("01-30"), None, None)])
+    requests = stream_table(spark, folder, "scrapes").selectExpr("scraped_at AS requested_at")
+    store, collecting = SnapshotStore(spark, str(tmp_path / "store")), threading.Event()
+
+    def slow_source():
+        collecting.set()
+        spark.range(10**15).selectExpr("max(xxhash64(id))").collect()
+
+    query = refresh_stream(requests, slow_source, store, "main", None)
+    assert collecting.wait(60)
+    while not spark.sparkContext.statusTracker().getActiveJobsIds():
+        time.sleep(0.05)
+    query.stop()
+
+    refresh_stream(requests, folder, store, "main", None).awaitTermination()
+    assert_same_rows(store.runs().where("ok").select("as_of"), [(at("01-30"),)])
+
+
 def test_refresh_on_a_timer_keeps_running_through_a_failure(spark, tmp_path):
     readable = write_tables(tmp_path / "tables", **EXAMPLE)
     folders = itertools.chain([str(tmp_path / "nowhere")], itertools.repeat(readable))
