@@ -28,9 +28,10 @@ def read_output(output: ColumnOrName) -> Column:
     - `bad_leaves`: the names of the leaves that are present but neither numeric nor JSON null.
     - `incomplete`: the output is valid JSON, and a leaf is missing or JSON null.
     """
+    leaves = VOLUME_LEAVES.values()
 
     def leaf_texts(document: Column) -> Column:
-        fields = ", ".join(f"{leaf}: string" for leaf in VOLUME_LEAVES.values())
+        fields = ", ".join(f"{leaf}: string" for leaf in leaves)
         texts = F.try_variant_get(document, TOTALS_PATH, f"struct<{fields}>")
         return F.struct(document.isNotNull().alias("valid"), texts.alias("texts"))
 
@@ -48,7 +49,6 @@ def read_output(output: ColumnOrName) -> Column:
             (found["valid"] & F.greatest(*absent)).alias("incomplete"),
         )
 
-    leaves = VOLUME_LEAVES.values()
     return in_steps(parse_document(output), leaf_texts, with_numbers, reading)
 
 

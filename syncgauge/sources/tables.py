@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from syncgauge.sources.schemas import SOURCE_TABLES, SchemaError, conform, ddl
-from syncgauge.storage import files
 
 # A stream works through a larger backlog in several batches, so that a stop costs only one.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -30,10 +30,10 @@ def load_tables(frames: Mapping[str, DataFrame]) -> SourceTables:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table in its declared schema, failing with the name of a missing table or column."""
-    path = _table_path(folder, table)
-    if not files.exists(spark, path):
-        raise SchemaError(f"missing table: {table} (looked for {path})")
-    return conform(spark.read.parquet(path), table)
+    frame = _open(spark, folder, table)
+    if frame is None:
+        raise SchemaError(f"missing table: {table} (looked for {_table_path(folder, table)})")
+    return conform(frame, table)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
@@ -53,12 +53,8 @@ def read_history(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def read_unchecked(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Those of the four source tables that exist, in whatever shape they have."""
-    paths = {table: _table_path(folder, table) for table in SOURCE_TABLES}
-    return {
-        table: spark.read.parquet(path)
-        for table, path in paths.items()
-        if files.exists(spark, path)
-    }
+    frames = {table: _open(spark, folder, table) for table in SOURCE_TABLES}
+    return {table: frame for table, frame in frames.items() if frame is not None}
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -77,8 +73,19 @@ def stream_table(
     """A table as a stream of its files, in its declared schema."""
     # The file source wants a folder or a pattern; as a pattern, a single file works as well.
     pattern = _table_path(folder, f"{{{table}}}")
-    reader = spark.readStream.schema(ddl(table)).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(pattern)
+    # By default it also skips files that were written a week before the newest one it has seen.
+    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
+
+
+def _open(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
+    """The table as it is stored; None if its path does not exist or holds no files."""
+    try:
+        return spark.read.parquet(_table_path(folder, table))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _table_path(folder: str, table: str) -> str:

@@ -25,6 +25,7 @@ LEAVES = ["0", "1", "7", "50", "50", "52", "900", "1.5e3", '"50"', '"+2E2"', "-3
 LEAVES += ["null", '"n/a"', '"12,500"', "true", '""', '{"value":1}', '"1d"', '" 5"', '"NaN"']
 ODD_OUTPUTS = [None, "", "{}", "[]", "null", "3", '{"sync":"skipped"}', '{"sync":', "{} x", "{}{}"]
 ODD_OUTPUTS += ["{'a':1}", '[[1,"a"],[{"a.b":null,"":[true]}]]', f"[{stats(4)}]", "1,2", "1]"]
+ODD_OUTPUTS += [stats(5).replace("records", "Records"), stats(5).replace("sync", "Sync")]
 ODD_OUTPUTS += [
     json.dumps({"failures": failures})
     for failures in (

@@ -72,6 +72,7 @@ def test_validation_reports_broken_structure_and_runs_the_other_checks(spark, fr
 
 
 def test_validation_of_an_empty_folder_reports_all_tables_missing(spark, tmp_path):
+    (tmp_path / "jobs.parquet").mkdir()
     findings = run_validate_tables(spark, str(tmp_path))
     assert_same_rows(findings, [(name, "missing_table", 1) for name in SOURCE_TABLES])
 

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batching, order, repeats and restarts."""
 
 import itertools
+import os
 import random
 import threading
 import time
@@ -84,6 +85,16 @@ def test_a_late_failure_unites_two_bursts(spark, tmp_path):
     )
 
 
+def test_a_file_counts_however_old_it_is_when_it_is_moved_in(spark, tmp_path):
+    for instance, modified in (("punctual", time.time()), ("late", 0)):
+        earlier = set(tmp_path.glob("*.parquet/*"))
+        write_tables(tmp_path, collection_runs=[(instance, 1, at("01-01"), 1.0, True, None)])
+        [new_file] = set(tmp_path.glob("*.parquet/*")) - earlier
+        os.utime(new_file, (modified, modified))
+        states = reports()["stream_collector_state"](spark, str(tmp_path), f"{tmp_path}/state")
+    assert_same_rows(states.select("instance"), [("punctual",), ("late",)])
+
+
 def test_samples_are_served_only_once_their_run_is_logged_as_ok(spark, tmp_path):
     def served_after(samples=(), outcomes=()):
         folder = write_tables(
