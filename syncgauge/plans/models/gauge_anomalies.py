@@ -31,7 +31,7 @@ MIN_RHYTHM_SPAN = 1.5 * DAY
 _NOISE_QUANTILE, _NOISE_DEVIATIONS = 0.8, 1.2816
 
 # Even a flat series is allowed this much relative noise.
-MIN_NOISE = 0.1
+MIN_NOISE = 0.05
 
 
 def gauge_anomaly_detection(
@@ -45,9 +45,9 @@ def gauge_anomaly_detection(
 
     A 'spike' or 'dip' is a stretch that lies more than `sensitivity` standard deviations above or
     below what was expected, described by its worst point. A 'shift_up' or 'shift_down' is a change
-    of level as large, which lasts to the end of the series (so `ended_at` is null) and has
-    `min_points` on either side. `score` is the distance in standard deviations. A series with
-    fewer than `min_points` has no normal yet, and so no anomalies.
+    of level that lasts to the end of the series (so `ended_at` is null). It rests on at least
+    `min_points` on either side, and so needs only half the distance. `score` is the distance in
+    standard deviations. A series with fewer than `min_points` has no normal yet, nor anomalies.
     """
     measured = history.where(~in_families(prefix, CONNECTION_INFO, CONNECTION_STATUS))
     points = (
@@ -62,7 +62,8 @@ def gauge_anomaly_detection(
         .where(F.col("points") >= min_points)
     )
     scored = _with_scores(_with_level(_with_rhythm(points), min_points), sensitivity)
-    notable = materialize(scored.where((F.col("side") != 0) | (F.abs("shift") > sensitivity)))
+    shifts = F.abs("shift") > sensitivity / 2
+    notable = materialize(scored.where((F.col("side") != 0) | shifts))
     # The sync gauges read 0 while an attempt is under way, so only a long stay there is news.
     under_way = (
         in_families(prefix, *SYNC_GAUGES.values())
@@ -70,7 +71,7 @@ def gauge_anomaly_detection(
         & (F.col("sample_count") < min_points)
     )
     stretches = _unusual_stretches(notable).where(~under_way)
-    return stretches.unionByName(_lasting_shifts(notable, sensitivity), allowMissingColumns=True)
+    return stretches.unionByName(_lasting_shifts(notable.where(shifts)), allowMissingColumns=True)
 
 
 def _with_rhythm(points: DataFrame) -> DataFrame:
@@ -142,8 +143,8 @@ def _unusual_stretches(points: DataFrame) -> DataFrame:
     )
 
 
-def _lasting_shifts(points: DataFrame, sensitivity: float) -> DataFrame:
-    return points.where(F.abs("shift") > sensitivity).select(
+def _lasting_shifts(turning_points: DataFrame) -> DataFrame:
+    return turning_points.select(
         *SERIES,
         F.when(F.col("shift") > 0, "shift_up").otherwise("shift_down").alias("kind"),
         F.col("run_id").alias("first_run_id"),

@@ -206,3 +206,16 @@ def test_gauge_anomalies_are_the_planted_ones(spark):
             ('{"shape":"grown"}', "shift_up", 80, 88),
         ],
     )
+
+
+def test_a_volume_of_zero_is_an_anomaly_only_if_it_lasts(spark):
+    runs = [("i", n, at("01-20") + n * HOUR / 6, 1.0, True, None) for n in range(100)]
+    zeros = {10, 11, *range(50, 60)}
+    history = [
+        (*run[:3], "elt_sync_bytes_emitted", '{"connection_id":"c"}', 0 if run[1] in zeros else 5e6)
+        for run in runs
+    ]
+    found = gauge_anomaly_detection(
+        table(spark, "metric_history", history), table(spark, "collection_runs", runs)
+    )
+    assert_same_rows(found.select("kind", "first_run_id", "sample_count"), [("dip", 50, 10)])
