@@ -1,12 +1,12 @@
 """Gauge history downsampled to hours, for dashboards over long ranges."""
 
-from datetime import datetime, time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.functions.times import DAY, HOUR, floor_time, instant
+from syncgauge.functions.times import HOUR, floor_time, instant
 from syncgauge.operators.history import SERIES, published_samples, rows_of_runs
+from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.ranking import latest_per_key
 from syncgauge.plans.history.loads import pending_runs
 from syncgauge.sources.tables import read_history, spread
 from syncgauge.storage.scratch import materialize, scratch_folder
@@ -43,23 +43,32 @@ def update_hourly_rollup(table: StoredTable, history: DataFrame, runs: DataFrame
     """Bring the table up to date with the history and the run log.
 
     The hours in which an instance has new runs or late rows are recomputed from the history
-    rather than added to, so nothing is ever counted twice. Raw samples must therefore be kept as
-    long as late rows can come. Other hours stay as they are, even once their samples are purged.
+    rather than added to, so nothing is ever counted twice. A stored row never gives way to one
+    with fewer samples. So purging the history doesn't shrink the table, but a row that comes
+    after the rest of its hour was purged may go uncounted.
     """
+
+    def fullest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [*SERIES, "hour_start"], ["sample_count"])
+
     with pending_runs(table, history, runs) as arrived:
-        if not table.exists():
+        if table.exists():
+            table.merge(history_hourly_rollup(_hours_of(history, arrived), runs), fullest)
+        else:
             table.overwrite(history_hourly_rollup(history, runs))
-            return
-        hour = ["instance", "hour_start"]
-        hourly = history.withColumn("hour_start", floor_time("collected_at", HOUR))
-        touched = materialize(rows_of_runs(hourly, arrived).select(*hour).distinct())
-        if days := table.partitions_of(touched):
-            first, last = (datetime.combine(day, time()) for day in (min(days), max(days)))
-            # Implied by the join, but a range on the raw column lets the scan skip other days.
-            nearby = F.col("collected_at").between(instant(first), instant(last + DAY))
-            affected = hourly.where(nearby).join(touched, hour, "left_semi").drop("hour_start")
-            unaffected = table.read(days).join(touched, hour, "left_anti")
-            table.replace(days, unaffected.unionByName(history_hourly_rollup(affected, runs)))
+
+
+def _hours_of(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """All history of the instances and hours in which these runs have rows."""
+    hour = ["instance", "hour_start"]
+    hourly = history.withColumn("hour_start", floor_time("collected_at", HOUR))
+    touched = materialize(rows_of_runs(hourly, runs).select(*hour).distinct())
+    first, last = touched.agg(F.min("hour_start"), F.max("hour_start")).first()
+    if first is None:
+        return history.where(F.lit(False))
+    # Implied by the join, but a range on the raw column lets the scan skip other files.
+    nearby = hourly.where(F.col("collected_at").between(instant(first), instant(last + HOUR)))
+    return nearby.join(broadcast_if_small(touched), hour, "left_semi").drop("hour_start")
 
 
 def run_history_hourly_rollup(

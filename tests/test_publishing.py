@@ -6,6 +6,8 @@ import pytest
 
 from syncgauge.functions.times import DAY
 from syncgauge.period import AS_OF
+from syncgauge.plans.collection.snapshot import run_metrics_snapshot
+from syncgauge.plans.monitoring.scrapes import run_ingest_scrapes
 from syncgauge.plans.publishing.exposition import run_render_exposition
 from syncgauge.plans.publishing.publish import publish_snapshot, served_snapshot
 from syncgauge.storage.snapshots import SnapshotStore
@@ -140,3 +142,13 @@ def test_the_written_text_is_the_lines_in_order(spark, awkward_folder, tmp_path)
         else:
             series, _, value = text.rpartition(" ")
             assert (series, float(value)) == (line.line_text, line.value)
+
+
+def test_ingesting_the_written_text_gives_back_the_snapshot(spark, awkward_folder, tmp_path):
+    run_render_exposition(spark, awkward_folder, str(tmp_path / "text"))
+    body = b"".join(part.read_bytes() for part in sorted(tmp_path.glob("text/part-*"))).decode()
+    scraped = run_ingest_scrapes(spark, write_tables(tmp_path, scrapes=[(1, "", AS_OF, 200, body)]))
+    assert_same_rows(
+        scraped.where("metric NOT LIKE 'elt_exporter%'").select("metric", "label_key", "value"),
+        run_metrics_snapshot(spark, awkward_folder),
+    )

@@ -84,6 +84,15 @@ def test_a_later_load_does_not_need_purged_samples(
     assert_matches_sql(updated, awkward_folder, defining_sql(name))
 
 
+def test_a_straggler_does_not_replace_an_hour_whose_samples_are_gone(spark, tmp_path):
+    runs = [("i", number, at("01-30 10:00"), 1.0, True, None) for number in range(3)]
+    samples = [(*run[:3], "m", "{}", 7.0) for run in runs]
+    for name, history in (("first", samples[:2]), ("second", samples[2:])):
+        folder = write_tables(tmp_path / name, metric_history=history, collection_runs=runs)
+        hours = reports()["history_hourly_rollup"](spark, folder, str(tmp_path / "target"))
+    assert_same_rows(hours.select("sample_count"), [(2,)])
+
+
 def test_retention_keeps_serving_through_a_stop_and_settles(
     spark, awkward_folder, tmp_path, monkeypatch
 ):
