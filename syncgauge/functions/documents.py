@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions import ColumnOrName, in_steps
 
+# The parser rejects documents that are nested deeper than this.
+_MAX_DEPTH = 1000
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NODE = "struct<path:string,value:variant,members:map<string,variant>,elements:array<variant>>"
 
@@ -54,16 +57,18 @@ def document_paths(text: ColumnOrName) -> Column:
         return F.struct(level.alias("level"), seen.alias("seen"))
 
     def descend(walk: Column, _: Column) -> Column:
-        found = F.array_distinct(F.transform(walk["level"], _path_and_type))
         children = F.flatten(F.transform(walk["level"], _children))
-        deeper = walked(children, F.concat(walk["seen"], found))
-        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+        seen = F.array_union(walk["seen"], F.transform(walk["level"], _typed_path))
+        return F.when(F.size(walk["level"]) > 0, walked(children, seen)).otherwise(walk)
+
+    def split(typed_path: Column) -> Column:
+        parts = F.split(typed_path, " ", 2)
+        return F.struct(parts[1].alias("path"), parts[0].alias("json_type"))
 
-    nothing = F.array().cast("array<struct<path:string,json_type:string>>")
-    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")) + 1)
-    start = walked(root.cast(f"array<{_NODE}>"), nothing)
-    paths = F.aggregate(levels, start, descend, lambda walk: F.array_distinct(walk["seen"]))
-    return F.coalesce(paths, nothing)
+    depth = F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(_MAX_DEPTH))
+    start = walked(root.cast(f"array<{_NODE}>"), F.array().cast("array<string>"))
+    walk = F.aggregate(F.array_repeat(F.lit(0), depth + 1), start, descend)
+    return F.transform(walk["seen"], split)
 
 
 def _node(path: Column, value: Column) -> Column:
@@ -86,7 +91,8 @@ def _children(node: Column) -> Column:
     return F.coalesce(members, elements, F.array())
 
 
-def _path_and_type(node: Column) -> Column:
+def _typed_path(node: Column) -> Column:
+    """Type and path as one text: set operations hash texts, but compare structs pairwise."""
     scalar_type = F.schema_of_variant(node["value"])
     json_type = (
         F.when(node["members"].isNotNull(), "object")
@@ -96,4 +102,4 @@ def _path_and_type(node: Column) -> Column:
         .when(scalar_type == "BOOLEAN", "boolean")
         .otherwise("number")
     )
-    return F.struct(node["path"].alias("path"), json_type.alias("json_type"))
+    return F.concat_ws(" ", json_type, node["path"])

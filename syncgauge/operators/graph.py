@@ -1,6 +1,6 @@
 """Connected components and shortest paths over a frame of edges (`tail`, `head`).
 
-Each step is a few joins and aggregations that end in a checkpoint. Neighbours are only ever
+Each step is a few joins and aggregations that end in a saved table. Neighbours are only ever
 reduced with `min`, never listed, so a node with a third of all edges needs no special care.
 """
 
@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncgauge.storage.scratch import materialize
+from syncgauge.storage.scratch import save_step
 
 # Most searches end within a few steps. Those that go on start to double their reach, and after
 # 32 doublings no path can be longer.
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     mergers = []
     edges = _proper(edges)
     while not edges.isEmpty():
-        leaders = materialize(_elect_leaders(edges, seed=len(mergers)))
+        leaders = save_step(_elect_leaders(edges, seed=len(mergers)))
         mergers.append(leaders)
         edges = _proper(_follow(_follow(edges, "tail", leaders), "head", leaders))
 
@@ -41,14 +41,12 @@ def nearest_origins(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     `hops` is the least number of edges from any start, and `origin` the least one that near.
     """
-    links = materialize(
+    links = save_step(
         edges.where(F.col("tail") != F.col("head"))
         .select("tail", "head", F.lit(1).cast("long").alias("length"))
         .distinct()
     )
-    # Following one incoming edge per node keeps the shortcuts as few as the nodes. They are real
-    # paths, so they can only bring the answer sooner, never change it.
-    shortcuts = links.groupBy("head", "length").agg(F.min("tail").alias("tail"))
+    shortcuts = _trunk(links)
 
     at_start = F.struct(F.lit(0).cast("long").alias("hops"), "origin")
     reached = _keep_best(starts.select("node", at_start.alias("path"), F.lit(True).alias("new")))
@@ -58,7 +56,7 @@ def nearest_origins(edges: DataFrame, starts: DataFrame) -> DataFrame:
             return reached.select("node", "path.hops", "path.origin")
         offers = _extend(frontier, links)
         if step in _SHORTCUT_STEPS:
-            shortcuts = materialize(_doubled(shortcuts))
+            shortcuts = save_step(_doubled(shortcuts))
             offers = offers.unionByName(_extend(reached, shortcuts))
         reached = _keep_best(reached.withColumn("new", F.lit(False)).unionByName(offers))
 
@@ -66,7 +64,7 @@ def nearest_origins(edges: DataFrame, starts: DataFrame) -> DataFrame:
 def _proper(edges: DataFrame) -> DataFrame:
     """Each undirected edge between two different nodes, once."""
     ends = [F.least("tail", "head").alias("tail"), F.greatest("tail", "head").alias("head")]
-    return materialize(edges.where(F.col("tail") != F.col("head")).select(*ends).distinct())
+    return save_step(edges.where(F.col("tail") != F.col("head")).select(*ends).distinct())
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -98,7 +96,18 @@ def _extend(reached: DataFrame, links: DataFrame) -> DataFrame:
 def _keep_best(paths: DataFrame) -> DataFrame:
     """Each node's best path, which stays `new` only if no old path is as good."""
     best = paths.groupBy("node").agg(F.min(F.struct("path", "new")).alias("best"))
-    return materialize(best.select("node", "best.path", "best.new"))
+    return save_step(best.select("node", "best.path", "best.new"))
+
+
+def _trunk(links: DataFrame) -> DataFrame:
+    """One incoming link per node, from a node that has one too: the seed of the shortcuts.
+
+    Doubling only these keeps the shortcuts as few as the nodes. They are real paths, so they can
+    bring the answer sooner but never change it.
+    """
+    fed = links.select(F.col("head").alias("tail")).distinct()
+    continuing = links.join(fed, "tail", "left_semi")
+    return continuing.groupBy("head", "length").agg(F.min("tail").alias("tail"))
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     planning = rows._jdf.queryExecution()
     threshold = planning.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
-    if int(str(planning.optimizedPlan().stats().sizeInBytes())) <= threshold:
+    if planning.optimizedPlan().stats().sizeInBytes() <= threshold:
         return rows
     limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
     texts = [F.coalesce(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"]

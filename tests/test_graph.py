@@ -5,19 +5,20 @@ import random
 import pytest
 
 from syncgauge.operators import graph
+from syncgauge.plans.topology.dependencies import endpoint_groups
 from tests.compare import assert_same_rows
-from tests.tables import frame
+from tests.tables import frame, table
 
 EDGES = "tail int, head int"
 
 
 @pytest.fixture
-def checkpoints(monkeypatch):
-    """Grows by one for every checkpoint that a graph operator takes."""
-    taken = []
-    materialize = graph.materialize
-    monkeypatch.setattr(graph, "materialize", lambda rows: taken.append(1) or materialize(rows))
-    return taken
+def saved_steps(monkeypatch):
+    """Grows by one for every table that a graph operator saves."""
+    saved = []
+    save_step = graph.save_step
+    monkeypatch.setattr(graph, "save_step", lambda rows: saved.append(1) or save_step(rows))
+    return saved
 
 
 def breadth_first(edges, starts):
@@ -32,7 +33,7 @@ def breadth_first(edges, starts):
     return list(best.values())
 
 
-def test_components_of_a_chain_a_ring_and_a_hub(spark, checkpoints):
+def test_components_of_a_chain_a_ring_and_a_hub(spark, saved_steps):
     chain = [(n, n + 1) for n in range(2000)]
     ring = [(3000 + n, 3000 + (n + 1) % 50) for n in range(50)]
     hub = [(n, 4000) for n in range(4000, 5000)] * 2
@@ -45,17 +46,23 @@ def test_components_of_a_chain_a_ring_and_a_hub(spark, checkpoints):
         list(range(3000, 3050)),
         list(range(4000, 5000)),
     ]
-    assert len(checkpoints) < 40
+    assert len(saved_steps) < 40
 
 
-def test_a_long_chain_is_searched_in_few_steps(spark, checkpoints):
+def test_a_long_chain_of_connections_is_one_group(spark):
+    chain = [(f"c{n:05}", None, f"a{n}", f"a{n + 1}", None, None) for n in range(20_000)]
+    groups = endpoint_groups(table(spark, "connections", chain))
+    assert_same_rows(groups.drop("connection_id").distinct(), [("c00000", 20_000, 20_001)])
+
+
+def test_a_long_chain_is_searched_in_few_steps(spark, saved_steps):
     edges = [(n, (n + 1) % 1500) for n in range(1500)] + [(20, 900), (1400, 30)]
     starts = [(0, "b"), (0, "c"), (1200, "a")]
     found = graph.nearest_origins(
         frame(spark, EDGES, edges), frame(spark, "node int, origin string", starts)
     )
     assert_same_rows(found, breadth_first(edges, starts))
-    assert len(checkpoints) < 60
+    assert len(saved_steps) < 60
 
 
 @pytest.mark.parametrize("seed", [1, 2])
