@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from syncgauge.sources.schemas import SCHEMAS
-
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -28,11 +26,9 @@ def sample_folder(scale: str) -> str:
 def duck(folder: str, sql: str):
     """The statement as a DuckDB relation, with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{source}')")
+    for path in Path(folder).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
     return connection.sql(sql)
 
 
