@@ -114,7 +114,7 @@ def capture_index(
 
 
 def capture_history(index: DataFrame, url: str) -> DataFrame:
-    """The captures of a URL in any spelling, oldest first. Only its stretch of the index is read."""
+    """The captures of a URL in any spelling, oldest first, read from its stretch of the index."""
     return index.where(F.col("url_key") == url_key(url)).orderBy("position")
 
 
@@ -132,7 +132,7 @@ def _sorted_runs(
 
 
 def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shuffle keeps the order of a run's rows in practice. Where it does not, a new run starts."""
+    """A shuffle keeps a run's rows in order in practice. Where it does not, a new run starts."""
     slices, growing = [], {}
     for batch in batches:
         *columns, names = (column.to_pylist() for column in batch.columns)

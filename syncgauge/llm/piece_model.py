@@ -70,7 +70,7 @@ class PieceModel(NamedTuple):
         return stands
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The bytes that each list of ids stands for, without the space that encoding puts first."""
+        """The bytes of each list of ids, without the space that encoding puts first."""
         flat = ids.flatten()
         if flat.null_count or not np.all((flat.to_numpy() >= 0) & (flat.to_numpy() < self.size)):
             raise ValueError(f"ids must lie from 0 to {self.size - 1}")

@@ -33,7 +33,7 @@ class Prior:
         return self.discount * rng.gamma(self.strength / self.discount + tables)
 
     def predict(self, customers, tables, all_customers, all_tables, parent) -> np.ndarray:
-        """The chance that the next customer orders a dish, given its and its restaurant's counts."""
+        """The chance that the next order is a dish, given its and its restaurant's counts."""
         inherited = (self.strength + self.discount * all_tables) * parent
         return (customers - self.discount * tables + inherited) / (self.strength + all_customers)
 

@@ -186,7 +186,7 @@ def _of_kinds(secrets: Column, *kinds: str) -> Column:
 
 
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets as `kind:start:end`, with counts and a digest of the generic ones."""
+    """Every document's secrets as `kind:start:end`, and counts and a digest of generic ones."""
     generic, secrets = [rule.kind for rule in GENERIC_RULES], F.col("secrets")
     counts = [F.size(_of_kinds(secrets, kind)).cast("long").alias(f"n_{kind}") for kind in generic]
     return (

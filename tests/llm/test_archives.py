@@ -87,7 +87,7 @@ def test_the_report_revisits_large_copies_only(spark, tmp_path):
 
 def test_the_index_orders_the_histories_of_many_runs(spark, tmp_path):
     start, target = datetime(2024, 1, 1), str(tmp_path / "crawl")
-    urls = [f"http://example.com/{n % 17}" if n % 3 else "http://hot.example.org" for n in range(300)]
+    urls = [f"http://example.com/{n % 17}" if n % 3 else "http://example.org" for n in range(300)]
     rows = [(n, url, f"<p>{n}", start + timedelta(hours=n * 7 % 300)) for n, url in enumerate(urls)]
     pages = frame(spark, f"{PAGES}, seen timestamp_ntz", rows)
     write_archives(pages, target, F.col("seen"), archive_bytes=5000)
@@ -101,7 +101,7 @@ def test_the_index_orders_the_histories_of_many_runs(spark, tmp_path):
     assert [(row.position, row.page_id) for row in captures] == [
         (position, row[0]) for position, row in enumerate(in_order)
     ]
-    history = capture_history(index, "HTTPS://hot.example.org/").collect()
+    history = capture_history(index, "HTTPS://example.org/").collect()
     assert [row.date for row in history] == sorted(f"{row[3].isoformat()}Z" for row in rows[::3])
 
     with open(f"{target}/{history[5].archive}", "rb") as archive:

@@ -77,7 +77,8 @@ def test_draws_for_popular_dishes_follow_the_exact_distribution(discount, weight
 
 
 def test_the_report_counts_like_brute_force_and_beats_unigrams_on_held_out_texts(spark, tmp_path):
-    texts = [*map(walk, range(300)), *ODD_TEXTS, prose(60_000, 1), *map(prose, range(40), range(40))]
+    texts = [*map(walk, range(300)), *ODD_TEXTS, prose(60_000, 1)]
+    texts += map(prose, range(40), range(40))
     held = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in range(len(texts))]
     texts[held.index(True)] += " Unheard-of w1 W2"
     counts = Counter(token for text, out in zip(texts, held) if not out for token in tokens(text))
@@ -108,7 +109,8 @@ def dense_predictions(model) -> tuple[list[int], np.ndarray]:
         return {row.key: unpack(row.blob) for row in blobs.select("key", "blob").collect()}
 
     def joined(blobs) -> list[np.ndarray]:
-        return list(map(np.concatenate, zip(*(part for _, part in sorted(unpacked(blobs).items())))))
+        parts = [part for _, part in sorted(unpacked(blobs).items())]
+        return list(map(np.concatenate, zip(*parts)))
 
     keys, _ = joined(model.counts.vocabulary)
     stripe, pairs = keys % model.counts.stripes, unpacked(model.counts.pairs)
@@ -142,7 +144,8 @@ def test_scores_are_those_of_one_proper_distribution_across_blocks(spark, stripe
     rows = by_id(score_documents(striped_model, documents(spark, texts)))
     for doc_id, text in enumerate(texts):
         words = list(map(keys.index, tokens_of(Texts.of(pa.array([text])))[0]))
-        assert rows[doc_id].score == pytest.approx(np.log10(chances[np.roll(words, 1), words]).sum())
+        expected = np.log10(chances[np.roll(words, 1), words]).sum()
+        assert rows[doc_id].score == pytest.approx(expected)
 
 
 def test_replicas_of_busy_blocks_change_no_score(spark, striped_model):
