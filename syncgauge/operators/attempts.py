@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions.outputs import VOLUMES, read_output, sync_totals
 from syncgauge.functions.times import duration_seconds
-from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.lookups import join_by_id
 from syncgauge.operators.ranking import latest_per_key
 
 ATTEMPT_ORDER = ("finished_at", "id", "started_at", "output")
@@ -83,9 +83,8 @@ def with_last_attempt(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
 
 
 def attempts_of(attempts: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The attempts of these (materialized) jobs; filtered where they are read if those are few."""
-    ids = broadcast_if_small(jobs.select(F.col("id").alias("job_id")))
-    return attempts.join(ids, "job_id", "left_semi")
+    """The attempts of these (materialized) jobs, read only from around their ids."""
+    return join_by_id(attempts, jobs.select(F.col("id").alias("job_id")), ["job_id"], "left_semi")
 
 
 def output_digest() -> Column:

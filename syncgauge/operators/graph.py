@@ -9,11 +9,11 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncgauge.storage.scratch import save_step
+from syncgauge.storage.scratch import save_step, scratch_folder
 
 # Most searches end within a few steps. Those that go on start to double their reach, and after
 # 32 doublings no path can be longer.
-_SHORTCUT_STEPS = range(8, 40)
+_SHORTCUT_STEPS = range(9, 41)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,19 +46,23 @@ def nearest_origins(edges: DataFrame, starts: DataFrame) -> DataFrame:
         .select("tail", "head", F.lit(1).cast("long").alias("length"))
         .distinct()
     )
-    shortcuts = _trunk(links)
-
+    shortcuts = None
     at_start = F.struct(F.lit(0).cast("long").alias("hops"), "origin")
-    reached = _keep_best(starts.select("node", at_start.alias("path"), F.lit(True).alias("new")))
-    for step in itertools.count():
-        frontier = reached.where(F.col("new"))
+    folder = scratch_folder(edges.sparkSession, "paths")
+    frontier = save_step(_best(starts.select("node", at_start.alias("path"))), f"{folder}/0")
+    for step in itertools.count(1):
+        reader = edges.sparkSession.read.schema(frontier.schema)
+        found = reader.parquet(folder, recursiveFileLookup=True)
         if frontier.isEmpty():
-            return reached.select("node", "path.hops", "path.origin")
+            return save_step(_best(found)).select("node", "path.hops", "path.origin")
         offers = _extend(frontier, links)
         if step in _SHORTCUT_STEPS:
-            shortcuts = save_step(_doubled(shortcuts))
-            offers = offers.unionByName(_extend(reached, shortcuts))
-        reached = _keep_best(reached.withColumn("new", F.lit(False)).unionByName(offers))
+            shortcuts = save_step(_doubled(_trunk(links) if shortcuts is None else shortcuts))
+            offers = offers.unionByName(_extend(found, shortcuts))
+        # A step writes only the paths that are better than all found so far.
+        known = found.toDF("known_node", "known_path")
+        as_good = (F.col("known_node") == F.col("node")) & (F.col("known_path") <= F.col("path"))
+        frontier = save_step(_best(offers).join(known, as_good, "left_anti"), f"{folder}/{step}")
 
 
 def _proper(edges: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """A node votes for the least-hashed in its neighbourhood. Its leader is that one's vote."""
     ends = ["tail", "head"]
     ballots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ends]
-    votes = (
+    # Saved, both sides of the join are plain shuffles, so Spark can split the voters of a hub.
+    votes = save_step(
         edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ballots).alias("ballot"))
         .groupBy("node")
         .agg(F.min("ballot")["node"].alias("leader"))
@@ -88,26 +93,25 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 
 def _extend(reached: DataFrame, links: DataFrame) -> DataFrame:
     path = F.struct((F.col("path.hops") + F.col("length")).alias("hops"), "path.origin")
-    return reached.join(links, F.col("node") == F.col("tail")).select(
-        F.col("head").alias("node"), path.alias("path"), F.lit(True).alias("new")
-    )
+    extended = reached.join(links, F.col("node") == F.col("tail"))
+    return extended.select(F.col("head").alias("node"), path.alias("path"))
 
 
-def _keep_best(paths: DataFrame) -> DataFrame:
-    """Each node's best path, which stays `new` only if no old path is as good."""
-    best = paths.groupBy("node").agg(F.min(F.struct("path", "new")).alias("best"))
-    return save_step(best.select("node", "best.path", "best.new"))
+def _best(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.min("path").alias("path"))
 
 
 def _trunk(links: DataFrame) -> DataFrame:
     """One incoming link per node, from a node that has one too: the seed of the shortcuts.
 
     Doubling only these keeps the shortcuts as few as the nodes. They are real paths, so they can
-    bring the answer sooner but never change it.
+    bring the answer sooner but never change it. A node prefers the feeder that feeds the fewest
+    others, so a hub beside a long chain cannot take the place of the chain's own links.
     """
     fed = links.select(F.col("head").alias("tail")).distinct()
-    continuing = links.join(fed, "tail", "left_semi")
-    return continuing.groupBy("head", "length").agg(F.min("tail").alias("tail"))
+    fan_out = save_step(links.groupBy("tail").count().join(fed, "tail", "left_semi"))
+    feeder = F.min(F.struct("count", "tail"))["tail"].alias("tail")
+    return save_step(links.join(fan_out, "tail").groupBy("head", "length").agg(feeder))
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions.labels import label_key
 from syncgauge.functions.numbers import is_finite
-from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.lookups import broadcast_if_small, join_by_id
 
 RUN = ["instance", "run_id"]
 SERIES = ["instance", "metric", "label_key"]
@@ -31,8 +31,11 @@ def rows_of_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def current_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows of each instance's newest ok run, as they are. Older runs never fill in."""
-    return rows_of_runs(history, newest_ok_runs(runs))
+    """The rows of each instance's newest ok run, as they are. Older runs never fill in.
+
+    Only the files and row groups that can hold those run ids are read.
+    """
+    return join_by_id(history, newest_ok_runs(runs), RUN, "left_semi")
 
 
 def keyed_rows(history: DataFrame) -> DataFrame:

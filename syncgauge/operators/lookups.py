@@ -6,29 +6,68 @@ the newest run of each instance, and by the time it sees how few those are it ha
 shuffled the large side. Measuring first avoids that.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from syncgauge.storage.scratch import save_step
+
 MAX_BROADCAST_SETTING = "spark.syncgauge.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 
 # What a row and each of its fields take in a hash table, besides the bytes of any text.
 _ROW_BYTES, _FIELD_BYTES = 40, 16
 
+# Ids are summarised in bins of this relative width, of which there can be some 11,000. The scan is
+# then given the few ranges that cover all bins and leave out the widest gaps.
+_BIN_WIDTH, _MAX_RANGES = 1 / 128, 16
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows (of flat columns), marked for broadcast if they measure within the session's limit.
 
-    Larger frames come back unmarked, for a shuffle join whose skewed partitions Spark splits.
-    Measuring computes the rows, so materialize those that are costly. It is skipped where Spark
-    will broadcast them anyway.
+    Larger frames come back ready for a shuffle join whose hot keys Spark can split. Measuring
+    computes the rows, so materialize those that are costly. It is skipped where Spark will
+    broadcast them anyway.
     """
     planning = rows._jdf.queryExecution()
     threshold = planning.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
     if planning.optimizedPlan().stats().sizeInBytes() <= threshold:
         return rows
-    limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    return _for_join(rows, rows.agg(_bytes(rows)).first()[0] or 0)
+
+
+def join_by_id(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or semi join whose last key is an integer that the rows are laid out by.
+
+    One pass over the lookup measures it and finds ranges that cover its ids. They are implied by
+    the join, but as a filter they reach the scan, which skips the files and row groups in between.
+    """
+    key = F.col(keys[-1])
+    scale = F.signum(key) * F.floor(F.log1p(F.abs(key.cast("double"))) / _BIN_WIDTH)
+    figures = F.min(key), F.max(key), _bytes(lookup)
+    bins = sorted(lookup.where(key.isNotNull()).groupBy(scale).agg(*figures).collect())
+    _, lows, highs, sizes = zip(*bins) if bins else [(0,)] * 4
+
+    by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(lows)]
+    ranges = (f"`{keys[-1]}` BETWEEN {lows[a]} AND {highs[b - 1]}" for a, b in zip(cuts, cuts[1:]))
+    nearby = rows.where(" OR ".join(ranges))
+    return nearby.join(_for_join(lookup, sum(sizes)), list(keys), how)
+
+
+def _bytes(rows: DataFrame) -> Column:
     texts = [F.coalesce(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"]
     fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
-    size = rows.agg(F.sum(sum(map(F.octet_length, texts), fixed))).first()[0] or 0
-    return F.broadcast(rows) if size <= int(limit) else rows
+    return F.sum(sum(map(F.octet_length, texts), fixed))
+
+
+def _for_join(rows: DataFrame, size: int) -> DataFrame:
+    limit = rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+    if size <= int(limit):
+        return F.broadcast(rows)
+    # Spark splits a hot key only if both sides come straight from a shuffle. An aggregate on the
+    # join key would share its shuffle with the join and stand in between.
+    shuffled = "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    return save_step(rows) if shuffled else rows

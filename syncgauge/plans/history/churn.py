@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.operators.history import RUN, SERIES, keyed_rows, ok_runs
-from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.lookups import broadcast_if_small, join_by_id
 from syncgauge.operators.ordered import max_before, with_running
 from syncgauge.operators.presence import BLOCK, block_of, has_run, series_presence
 from syncgauge.operators.ranking import top_per_key
@@ -29,7 +29,7 @@ def newly_stale_series(history: DataFrame, runs: DataFrame) -> DataFrame:
         .where(F.col("previous_run_id") < F.col("current_run_id"))
         .withColumn("run_id", F.explode(F.array("previous_run_id", "current_run_id")))
     )
-    rows = history.select(*RUN, "metric", "labels").join(broadcast_if_small(pairs), RUN)
+    rows = join_by_id(history.select(*RUN, "metric", "labels"), pairs, RUN, "inner")
     both = materialize(keyed_rows(rows))
     is_current = F.col("run_id") == F.col("current_run_id")
     return stale_series(both.where(~is_current), both.where(is_current)).drop("run_id")

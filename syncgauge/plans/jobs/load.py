@@ -9,6 +9,7 @@ from syncgauge.functions.text import ACTIVE_STATUSES, has_status
 from syncgauge.functions.times import HOUR, day_of, floor_time, instant, seconds_between
 from syncgauge.operators.frames import time_grid
 from syncgauge.operators.jobs import active_jobs, job_time, sync_jobs
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ordered import sum_before, with_running
 from syncgauge.period import AS_OF, PERIOD_START
 from syncgauge.sources.tables import read_table
@@ -28,7 +29,7 @@ def stuck_jobs(jobs: DataFrame, as_of: datetime, max_idle: timedelta = 6 * HOUR)
     return (
         active_jobs(jobs)
         .where(job_time().isNull() | (job_time() < instant(as_of - max_idle)))
-        .join(newest_success, "config_id", "left")
+        .join(broadcast_if_small(newest_success), "config_id", "left")
         .select(
             F.col("id").alias("job_id"),
             F.col("config_id").alias("connection_id"),

@@ -8,6 +8,7 @@ from syncgauge.functions.text import has_status
 from syncgauge.functions.times import day_of
 from syncgauge.operators.attempts import (
     attempt_times,
+    attempts_of,
     distinct_attempts,
     with_attempts,
     with_last_attempt,
@@ -16,7 +17,9 @@ from syncgauge.operators.attempts import (
 from syncgauge.operators.connections import with_connection
 from syncgauge.operators.jobs import sync_jobs
 from syncgauge.operators.ordered import with_trailing
+from syncgauge.operators.ranking import latest_per_key
 from syncgauge.sources.tables import read_tables, spread
+from syncgauge.storage.scratch import materialize
 
 
 def route_volume_rollup(connections: DataFrame, jobs: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -52,12 +55,31 @@ def route_volume_rollup(connections: DataFrame, jobs: DataFrame, attempts: DataF
 def uncommitted_records(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
     """The successful syncs whose last attempt committed more or fewer records than it emitted.
 
-    A last attempt that doesn't state both numbers proves nothing and gives no row.
+    A last attempt that doesn't state both numbers proves nothing and gives no row. Outputs are
+    reduced to those numbers where they are read. Their text, which breaks ties in time, is fetched
+    only for the jobs whose tied attempts disagree.
     """
     emitted, committed = F.col("records_emitted"), F.col("records_committed")
-    succeeded = sync_jobs(jobs).where(has_status("succeeded"))
+    job = ["id", "config_id", "created_at", "updated_at"]
+    succeeded = sync_jobs(jobs).where(has_status("succeeded")).select(*job)
+    numbers = with_reading(attempts).select(
+        "job_id", "created_at", "updated_at", F.struct(emitted, committed).alias("numbers")
+    )
+    # As one struct the job is a new key, so a job with very many attempts is not held in one task.
+    moments = (
+        attempt_times(with_attempts(succeeded, numbers, keep_untried=False))
+        .groupBy(F.struct(*job).alias("job"), "finished_at", "started_at")
+        .agg(F.min("numbers").alias("least"), F.max("numbers").alias("greatest"))
+    )
+    last = latest_per_key(moments, ["job"], ["finished_at", "started_at"])
+    last = materialize(last.select("job.*", "least", "greatest"))
+    agree = F.col("least") == F.col("greatest")
+    tied = last.where(~agree).select(*job)
+    settled = with_reading(with_last_attempt(tied, attempts_of(attempts, tied)))
     return (
-        with_reading(with_last_attempt(succeeded, attempts))
+        last.where(agree)
+        .select(*job, "least.*")
+        .unionByName(settled.select(*job, emitted, committed))
         .where(emitted != committed)
         .select(
             F.col("id").alias("job_id"),

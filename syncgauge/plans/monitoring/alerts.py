@@ -151,8 +151,11 @@ def duration_regression(
     samples = rows_of_runs(durations, ok_runs(runs)).select(
         *RUN, label("connection_id").alias("connection_id"), "value"
     )
+    if connections is not None:
+        watched = broadcast_if_small(connections.select("connection_id").distinct())
+        samples = samples.join(watched, "connection_id", "left_semi")
     latest, baseline = F.col("latest_seconds"), F.col("baseline_seconds")
-    compared = (
+    return (
         top_per_key(samples.distinct(), keys, ["run_id"], baseline_samples + 1)
         .groupBy(*keys)
         .agg(
@@ -163,11 +166,6 @@ def duration_regression(
         .where(baseline != 0)
         .withColumns({"ratio": latest / baseline, "regressed": latest > baseline * factor})
     )
-    if connections is None:
-        return compared
-    # Spark moves this filter ahead of the ranking whenever it can broadcast the list.
-    watched = connections.select("connection_id").distinct()
-    return compared.join(watched, "connection_id", "left_semi").select(compared.columns)
 
 
 def _verdicts(history: DataFrame, runs: DataFrame, rules: DataFrame, prefix: str) -> DataFrame:

@@ -25,10 +25,19 @@ from syncgauge.storage.scratch import materialize
 
 LOAD_AND_FAILURES = f"{DEFAULT_PREFIX}_(running_jobs|sync_failed_last_[0-9]+h)"
 
+_MAX_LISTED_NAMES = 1000
+
 
 def select_series(samples: DataFrame, name_pattern: str) -> DataFrame:
-    """The samples whose whole metric name matches a regular expression."""
-    return samples.where(F.col("metric").rlike(rf"\A(?:{name_pattern})\z"))
+    """The samples or history rows whose whole metric name matches a regular expression.
+
+    A scan can skip by a list of names but not by a pattern, so the names are looked up first.
+    """
+    matching = samples.where(F.col("metric").rlike(rf"\A(?:{name_pattern})\z"))
+    names = [row.metric for row in matching.select("metric").distinct().take(_MAX_LISTED_NAMES + 1)]
+    if len(names) > _MAX_LISTED_NAMES:
+        return matching
+    return samples.where(F.col("metric").isin(names))
 
 
 def sum_by(samples: DataFrame, metric: str, label_names: Sequence[str]) -> DataFrame:
@@ -109,7 +118,8 @@ def run_select_series(
     spark: SparkSession, folder: str, name_pattern: str = LOAD_AND_FAILURES
 ) -> DataFrame:
     """The time series of the families that match a pattern; by default running and failed jobs."""
-    return select_series(published_samples(*read_history(spark, folder)), name_pattern)
+    history, runs = read_history(spark, folder)
+    return published_samples(select_series(history, name_pattern), runs)
 
 
 def run_connections_by_status(

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncgauge.functions.numbers import or_zero
 from syncgauge.functions.outputs import output_faults, read_output
 from syncgauge.functions.text import (
     CONNECTION_STATUSES,
@@ -84,12 +85,12 @@ def validate_tables(spark: SparkSession, frames: Mapping[str, DataFrame]) -> Dat
             continue
         rows = schemas.usable_columns(frames[table], table)
         possible = [check for check in checks[table] if check.needs <= set(rows.columns)]
-        if possible:
-            checked = with_reading(rows) if "output" in rows.columns else rows
+        checked = with_reading(rows) if "output" in rows.columns else rows
+        if table == "attempts" and rows.columns == list(schemas.SCHEMAS[table]):
+            findings.append(_as_findings(table, _counts_with_repeats(checked, possible)))
+        elif possible:
             counts = [F.count_if(check.broken).alias(check.name) for check in possible]
             findings.append(_as_findings(table, checked.agg(*counts)))
-        if table == "attempts" and rows.columns == list(schemas.SCHEMAS[table]):
-            findings.append(_as_findings(table, _repeated_attempts(rows)))
     return union_all(findings)
 
 
@@ -141,9 +142,14 @@ def _structure_findings(frames: Mapping[str, DataFrame]) -> Iterator[tuple[str,
             yield table, f"wrong_type:{column}", 1
 
 
-def _repeated_attempts(attempts: DataFrame) -> DataFrame:
-    copies = attempts.groupBy("job_id", "created_at", "updated_at", output_digest()).count()
-    return copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_row"))
+def _counts_with_repeats(attempts: DataFrame, checks: list[RowCheck]) -> DataFrame:
+    """One read of each output gives both its verdicts and the digest that finds its copies."""
+    verdicts = [check.broken.alias(check.name) for check in checks]
+    row = ["job_id", "created_at", "updated_at", output_digest()]
+    rows = attempts.groupBy(*row, *verdicts).count()
+    copies = {check.name: F.when(F.col(check.name), F.col("count")) for check in checks}
+    copies["repeated_row"] = F.col("count") - 1
+    return rows.agg(*(or_zero(F.sum(count)).alias(name) for name, count in copies.items()))
 
 
 def _as_findings(table: str, counts: DataFrame) -> DataFrame:

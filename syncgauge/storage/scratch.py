@@ -36,12 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
+def save_step(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `materialize`, but for the steps of a loop: the copy is a table of known size.
 
     A checkpoint inherits the estimated size of its plan. Joins multiply those estimates, so in a
     loop their number of digits doubles with each step, until planning grinds to a halt.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    path = path or scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from syncgauge.functions.times import HOUR
 from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.sources.tables import stream_table
-from syncgauge.storage.scratch import scratch_folder
+from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable, by_bucket
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
@@ -92,11 +92,13 @@ def _with_landmarks(runs: DataFrame) -> DataFrame:
         F.max(F.when(F.col("ok"), run_id)).alias("newest_success"),
         F.max_by(run_id, "finished_at").alias("latest_finisher"),
     )
-    return runs.join(broadcast_if_small(landmarks), "instance").select(
+    marked = runs.join(broadcast_if_small(landmarks), "instance").select(
         *runs.columns,
         (F.isnull("newest_success") | (run_id >= F.col("newest_success"))).alias("since_success"),
         (run_id == F.col("latest_finisher")).alias("finished_last"),
     )
+    # Spark would not split a hot instance if the next step could reuse the join's partitioning.
+    return materialize(marked)
 
 
 def run_stream_collector_state(

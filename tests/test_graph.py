@@ -17,7 +17,7 @@ def saved_steps(monkeypatch):
     """Grows by one for every table that a graph operator saves."""
     saved = []
     save_step = graph.save_step
-    monkeypatch.setattr(graph, "save_step", lambda rows: saved.append(1) or save_step(rows))
+    monkeypatch.setattr(graph, "save_step", lambda *step: saved.append(1) or save_step(*step))
     return saved
 
 
@@ -65,6 +65,15 @@ def test_a_long_chain_is_searched_in_few_steps(spark, saved_steps):
     assert len(saved_steps) < 60
 
 
+def test_a_hub_beside_a_chain_does_not_capture_its_shortcuts(spark, saved_steps):
+    edges = [(n, n + 1) for n in range(80)] + [(-2, -1)] + [(-1, n) for n in range(81)]
+    found = graph.nearest_origins(
+        frame(spark, EDGES, edges), frame(spark, "node int, origin string", [(0, "a")])
+    )
+    assert_same_rows(found, [(n, n, "a") for n in range(81)])
+    assert len(saved_steps) < 32
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_nearest_origins_equal_a_breadth_first_search(spark, seed):
     dice = random.Random(seed)

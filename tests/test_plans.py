@@ -7,12 +7,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from syncgauge.operators import graph
 from syncgauge.operators.history import current_rows
-from syncgauge.operators.lookups import MAX_BROADCAST_SETTING, broadcast_if_small
+from syncgauge.operators.lookups import MAX_BROADCAST_SETTING, broadcast_if_small, join_by_id
 from syncgauge.operators.ranking import latest_per_key
+from syncgauge.period import AS_OF
 from syncgauge.plans.collection import last_sync
+from syncgauge.plans.history.upkeep import with_retention_outcome
+from syncgauge.plans.jobs import volumes
+from syncgauge.plans.jobs.load import stuck_jobs
+from syncgauge.plans.models import duration
+from syncgauge.plans.topology.dependencies import endpoint_groups
 from syncgauge.reports import reports
 from syncgauge.sources.tables import read_history, read_table
+from syncgauge.streaming import collector_state
 
 
 def plan_of(rows) -> str:
@@ -47,6 +55,11 @@ def test_counting_running_jobs_reads_one_column(spark, awkward_folder):
         ("top_sync_durations", "EqualTo(metric,elt_sync_last_duration_seconds)"),
         ("connections_by_status", "EqualTo(metric,elt_connection_status)"),
         ("fleet_job_gauges", "In(metric,"),
+        ("select_series", "In(metric,"),
+        ("last_good_snapshot", "GreaterThanOrEqual(run_id,"),
+        ("threshold_alerts", "GreaterThanOrEqual(run_id,"),
+        ("volume_by_connection", "GreaterThanOrEqual(run_id,"),
+        ("last_sync_stats", "GreaterThanOrEqual(job_id,"),
     ],
 )
 def test_filters_reach_the_scan(spark, awkward_folder, name, pushed):
@@ -101,3 +114,89 @@ def test_growing_tables_are_never_forced_into_a_broadcast(
 ):
     plan = plan_of(reports()[name](spark, awkward_folder))
     assert not re.search("Broadcast|Cartesian|Python", plan)
+
+
+def test_id_ranges_cover_every_id_and_leave_out_the_wide_gaps(spark):
+    ids = [-(2**63), -5, 0, *range(10, 10**6, 20_011), 10**12, 2**63 - 1]
+    lookup = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    joined = join_by_id(lookup.union(spark.range(7)), lookup, ["id"], "left_semi")
+    assert sorted(row.id for row in joined.collect()) == sorted([*ids, 0])
+
+
+def test_unwatched_connections_leave_before_the_first_shuffle(spark, awkward_folder):
+    plan = plan_of(reports()["duration_regression"](spark, awkward_folder))
+    above_scan = plan[: plan.index("Scan parquet")]
+    assert above_scan[above_scan.rindex("Exchange") :].count("LeftSemi") == 2
+
+
+def test_outputs_are_reduced_to_numbers_before_any_shuffle(spark, awkward_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(volumes, "materialize", lambda rows: plans.append(plan_of(rows)) or rows)
+    volumes.run_uncommitted_records(spark, awkward_folder)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans[0])
+    assert shuffled and not any("output" in columns for columns in shuffled)
+
+
+def hot_rows(spark, *columns):
+    """Rows of which three quarters have the same `key`."""
+    key = "if(id % 4 = 0, string(id), 'hot') AS key"
+    time = "make_timestamp_ntz(2024, 1, 1, 0, 0, 0) AS time"
+    return spark.range(0, 8000, 1, 8).selectExpr("id", key, time).selectExpr(*columns)
+
+
+def hot_runs(spark):
+    return hot_rows(spark, "key AS instance", "id AS run_id", "time AS finished_at", "id < 9 AS ok")
+
+
+def hot_jobs(spark):
+    status = "if(id % 7 = 0, 'succeeded', 'running') AS status"
+    times = "time AS created_at", "time AS updated_at"
+    return stuck_jobs(hot_rows(spark, "id", "key AS config_id", status, *times), AS_OF)
+
+
+def hot_component(spark):
+    ends = "key AS source_id", "concat(key, '-end') AS destination_id"
+    return endpoint_groups(hot_rows(spark, "string(id) AS id", *ends, "false AS tombstone"))
+
+
+def hot_hub(spark):
+    # The hub has the least hash, so all of its neighbours vote for it.
+    hub = spark.range(8000).orderBy(F.xxhash64(F.lit(0), "id")).first().id
+    edges = hot_rows(spark, "id AS tail", f"if(key = 'hot', {hub}, id + 1) AS head")
+    return graph._elect_leaders(edges, seed=0)
+
+
+def hot_examples(spark):
+    figures = [f"ln(id + 1) AS {name}" for name in ("label", *duration.KNOTS)]
+    examples = hot_rows(spark, "key AS config_id", "id % 3 = 0 AS training", *figures)
+    return duration._fitted(examples).select("fitted")
+
+
+def hot_landmarks(spark):
+    return collector_state._with_landmarks(hot_runs(spark))
+
+
+def hot_retention(spark):
+    stored = hot_rows(spark, "key AS instance", "id AS run_id")
+    return with_retention_outcome(stored, hot_runs(spark), AS_OF)
+
+
+@pytest.mark.parametrize(
+    "query", [hot_jobs, hot_component, hot_hub, hot_examples, hot_landmarks, hot_retention]
+)
+def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, monkeypatch, query):
+    session = spark.newSession()
+    settings = {
+        MAX_BROADCAST_SETTING: 0,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    monkeypatch.setattr(collector_state, "materialize", lambda rows: rows)
+    result = query(session)
+    result.collect()
+    assert "skew=true" in plan_of(result)
