@@ -1,4 +1,4 @@
-"""Column expressions. All are made of built-in functions, so they run inside the JVM."""
+"""Column expressions. All but `paths_of_any_document` run inside the JVM."""
 
 from collections.abc import Callable
 

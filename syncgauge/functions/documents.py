@@ -1,19 +1,37 @@
-"""Strict reading of JSON texts of unknown shape."""
+"""Strict reading of JSON texts of unknown shape.
+
+Spark's variant parser is fast, but refuses some valid JSON: very deep nesting, huge names and
+numbers, and repeated members. Only the texts that it refuses take a slower way without such limits.
+"""
+
+import json
+import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syncgauge.functions import ColumnOrName, in_steps
+from syncgauge.functions import ColumnOrName, as_column, in_steps
+
+# No variant is nested deeper than this.
+_VARIANT_DEPTH = 1000
 
-# The parser rejects documents that are nested deeper than this.
-_MAX_DEPTH = 1000
+_STRICT_BUT_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SHORT_STRING = r'"(?:[^"\\]|\\.){0,1000}+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NODE = "struct<path:string,value:variant,members:map<string,variant>,elements:array<variant>>"
 
 
 def parse_document(text: ColumnOrName) -> Column:
-    """The text as a variant; null unless the whole text is exactly one JSON value.
+    """The text as a variant; null unless the whole text is exactly one value that the parser takes.
 
     `try_parse_json` stops after the first value and overlooks what follows. So the text is
     parsed as the first element of an array whose second element is the text's own hash: the hash
@@ -29,6 +47,35 @@ def parse_document(text: ColumnOrName) -> Column:
     return in_steps(F.try_parse_json(sealed), first_if_sealed)
 
 
+def is_document(text: ColumnOrName) -> Column:
+    """Whether the whole text is exactly one JSON value. Never null."""
+    return parse_document(text).isNotNull() | _is_one_value(_without_long_names(text))
+
+
+def document_part(text: ColumnOrName, names: Sequence[str], kind: str) -> Column:
+    """A struct of whether the text is `valid`, and the `part` under a path of member names.
+
+    The part has the SQL type `kind`, and is null if it is absent or of another shape. Of a repeated
+    member, the last counts.
+    """
+    schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(names), kind)
+    readable = _without_long_names(text)
+
+    def found(valid: bool, part: Column) -> Column:
+        return F.struct(F.lit(valid).alias("valid"), part.alias("part"))
+
+    def read(document: Column) -> Column:
+        quickly = F.try_variant_get(document, ".".join(["$", *names]), kind)
+        slowly = F.from_json(readable, schema, _STRICT_BUT_UNLIMITED)
+        return (
+            F.when(document.isNotNull(), found(True, quickly))
+            .when(_is_one_value(readable), found(True, reduce(getitem, names, slowly)))
+            .otherwise(found(False, F.lit(None).cast(kind)))
+        )
+
+    return in_steps(parse_document(text), read)
+
+
 def document_shape(text: ColumnOrName) -> Column:
     """The text with its string values emptied and its numbers zeroed; null unless it is valid.
 
@@ -39,11 +86,11 @@ def document_shape(text: ColumnOrName) -> Column:
     next_number = rf'\G(?<skipped>(?:[^"0-9-]++|{_STRING})*+)[0-9.eE+-]++'
     blanked = F.regexp_replace(text, next_string, '${skipped}""')
     shape = F.regexp_replace(blanked, next_number, "${skipped}0")
-    return F.when(parse_document(text).isNotNull(), shape)
+    return F.when(is_document(text), shape)
 
 
 def document_paths(text: ColumnOrName) -> Column:
-    """The distinct (path, json_type) pairs in a JSON text; empty unless the text is valid.
+    """The distinct (path, json_type) pairs in a JSON text; empty if `parse_document` is null.
 
     The root is '$'; a member appends '.name' and an array element '[]'. The document is opened
     one level of nesting at a time, and cannot be deeper than it has opening brackets.
@@ -65,12 +112,55 @@ def document_paths(text: ColumnOrName) -> Column:
         parts = F.split(typed_path, " ", 2)
         return F.struct(parts[1].alias("path"), parts[0].alias("json_type"))
 
-    depth = F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(_MAX_DEPTH))
+    depth = F.least(F.regexp_count(text, F.lit(r"[\[{]")), F.lit(_VARIANT_DEPTH))
     start = walked(root.cast(f"array<{_NODE}>"), F.array().cast("array<string>"))
     walk = F.aggregate(F.array_repeat(F.lit(0), depth + 1), start, descend)
     return F.transform(walk["seen"], split)
 
 
+def paths_of_any_document(valid_text: ColumnOrName) -> Column:
+    """`document_paths` of a text known to be valid JSON, walked in Python if it is no variant."""
+    tokens = rf"({_STRING})\s*+:|({_STRING}|[][{{}}]|[^][{{}},\s]++)"
+    kinds = dict(zip('{["tfn', ["object", "array", "string", "boolean", "boolean", "null"]))
+
+    @F.udf("array<struct<path: string, json_type: string>>", useArrow=True)
+    def walk(text: str | None) -> list[tuple[str, str]] | None:
+        if text is None:
+            return None
+        found, containers, step = set(), [""], "$"
+        for name, token in re.findall(tokens, text):
+            if name:
+                step = "." + json.loads(name).encode(errors="replace").decode()
+            elif token in "]}":
+                containers.pop()
+            else:
+                found.add((path := containers[-1] + step, kinds.get(token[0], "number")))
+                if token in "[{":
+                    containers.append(path)
+                step = "[]"
+        return list(found)
+
+    refused = F.when(parse_document(valid_text).isNull(), as_column(valid_text))
+    return F.coalesce(walk(refused), document_paths(valid_text))
+
+
+def _without_long_names(text: ColumnOrName) -> Column:
+    """No option lifts the limit on the length of member names, and no caller looks for such."""
+    long_name = rf'\G((?:[^"]++|{_SHORT_STRING}|{_STRING}(?!\s*+:))*+){_VALID_STRING}'
+    return F.regexp_replace(text, long_name, '$1""')
+
+
+def _is_one_value(text: Column) -> Column:
+    """Only a single whole value can stand both as a member and as an element, before a seal."""
+
+    def is_sealed(value: Column) -> Column:
+        seal = F.xxhash64(value)
+        sealed = F.concat(F.lit('{"value":'), value, F.lit(',"seal":'), seal, F.lit("}"))
+        return F.from_json(sealed, "seal long", _STRICT_BUT_UNLIMITED)["seal"].eqNullSafe(seal)
+
+    return F.forall(F.array(text, F.concat(F.lit("["), text, F.lit("]"))), is_sealed)
+
+
 def _node(path: Column, value: Column) -> Column:
     return F.struct(
         path.alias("path"),

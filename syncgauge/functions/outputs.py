@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from syncgauge.functions import ColumnOrName, as_column, in_steps
-from syncgauge.functions.documents import parse_document
+from syncgauge.functions.documents import document_part
 from syncgauge.functions.numbers import decimal_number, or_zero
 
-# Where the sync service puts an attempt's totals, and the leaf behind each volume column.
-TOTALS_PATH = "$.sync.standardSyncOutput.totalStats"
+# Where the sync service puts an attempt's figures, and the leaf behind each volume column.
+TOTALS_PATH = ("sync", "standardSyncOutput", "totalStats")
+STREAMS_PATH = ("sync", "standardSyncOutput", "streamStats")
 VOLUME_LEAVES = {
     "records_committed": "recordsCommitted",
     "records_emitted": "recordsEmitted",
@@ -29,18 +30,14 @@ def read_output(output: ColumnOrName) -> Column:
     - `incomplete`: the output is valid JSON, and a leaf is missing or JSON null.
     """
     leaves = VOLUME_LEAVES.values()
-
-    def leaf_texts(document: Column) -> Column:
-        fields = ", ".join(f"{leaf}: string" for leaf in leaves)
-        texts = F.try_variant_get(document, TOTALS_PATH, f"struct<{fields}>")
-        return F.struct(document.isNotNull().alias("valid"), texts.alias("texts"))
+    fields = ", ".join(f"{leaf}: variant" for leaf in leaves)
 
     def with_numbers(found: Column) -> Column:
-        numbers = [decimal_number(found["texts"][leaf]).alias(leaf) for leaf in leaves]
-        return F.struct(found["valid"].alias("valid"), found["texts"].alias("texts"), *numbers)
+        numbers = [_number(found["part"][leaf]).alias(leaf) for leaf in leaves]
+        return F.struct(found["valid"].alias("valid"), found["part"].alias("part"), *numbers)
 
     def reading(found: Column) -> Column:
-        absent = [found["texts"][leaf].isNull() for leaf in leaves]
+        absent = [found["part"][leaf].try_cast("string").isNull() for leaf in leaves]
         bad = [F.when(found[leaf].isNull() & ~gone, leaf) for leaf, gone in zip(leaves, absent)]
         return F.struct(
             *(found[leaf].alias(name) for name, leaf in VOLUME_LEAVES.items()),
@@ -49,7 +46,28 @@ def read_output(output: ColumnOrName) -> Column:
             (found["valid"] & F.greatest(*absent)).alias("incomplete"),
         )
 
-    return in_steps(parse_document(output), leaf_texts, with_numbers, reading)
+    return in_steps(document_part(output, TOTALS_PATH, f"struct<{fields}>"), with_numbers, reading)
+
+
+def stream_entries(output: ColumnOrName) -> Column:
+    """The (stream_name, records_emitted, records_committed) of each stream that an output lists.
+
+    Elements without a string for a name are left out, and a count is null unless it is numeric.
+    """
+
+    def member(element: Column, path: str) -> Column:
+        return F.try_variant_get(element, f"$.{path}", "variant")
+
+    def entry(element: Column) -> Column:
+        counts = [
+            _number(member(element, f"stats.{VOLUME_LEAVES[name]}")).alias(name)
+            for name in ("records_emitted", "records_committed")
+        ]
+        return F.struct(member(element, "stream").cast("string").alias("stream_name"), *counts)
+
+    elements = document_part(output, STREAMS_PATH, "array<variant>")["part"]
+    named = F.filter(elements, lambda it: F.schema_of_variant(member(it, "stream")) == "STRING")
+    return F.transform(named, entry)
 
 
 def output_faults(reading: Column) -> Column:
@@ -74,3 +92,9 @@ def sync_totals(output: ColumnOrName, strict: bool = True) -> Column:
         return F.when(F.size(faults) > 0, F.raise_error(message)).otherwise(volumes)
 
     return in_steps(read_output(output), totals)
+
+
+def _number(leaf: Column) -> Column:
+    """A JSON number or numeric string as a double. One beyond its range is infinite either way."""
+    overflowed = F.when(F.schema_of_variant(leaf) == "DOUBLE", leaf.try_cast("double"))
+    return F.coalesce(decimal_number(leaf.try_cast("string")), overflowed)

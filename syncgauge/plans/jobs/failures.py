@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncgauge.catalog import NAME_LABELS
-from syncgauge.functions.documents import parse_document
+from syncgauge.functions.documents import document_part
 from syncgauge.functions.numbers import or_zero
 from syncgauge.functions.text import display_name, has_status
 from syncgauge.functions.times import DAY, HOUR, floor_time, instant, seconds_between
@@ -117,7 +117,7 @@ def failure_reasons(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
         unquoted = F.regexp_replace(message, '"[^"]*"', '"?"')
         return F.regexp_replace(F.regexp_replace(unquoted, "[0-9]+", "#"), r"[ \t\r\n]+", " ")
 
-    failures = F.try_variant_get(parse_document("output"), "$.failures", "array<variant>")
+    failures = document_part("output", ["failures"], "array<variant>")["part"]
     reasons = F.array_compact(F.transform(failures, reason))
     reported = distinct_attempts(attempts.withColumn("reason", F.explode(reasons)))
     return (

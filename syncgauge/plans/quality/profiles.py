@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.functions.documents import document_paths, document_shape
+from syncgauge.functions.documents import document_shape, paths_of_any_document
 from syncgauge.functions.text import CONNECTION_STATUSES, JOB_STATUSES, SYNC, is_one_of
 from syncgauge.sources.tables import read_table, read_tables, spread
 
@@ -27,7 +27,7 @@ def output_path_profile(attempts: DataFrame) -> DataFrame:
         F.max("created_at").alias("last_seen"),
     )
     return (
-        shapes.select("*", F.inline(document_paths("shape")))
+        shapes.select("*", F.inline(paths_of_any_document("shape")))
         .groupBy("path", "json_type")
         .agg(
             F.sum("attempt_rows").alias("attempt_rows"),

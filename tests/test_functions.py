@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from syncgauge.catalog import normalize_prefix
 from syncgauge.functions import exposition, labels, numbers, text, times
-from syncgauge.functions.documents import document_paths, document_shape, parse_document
+from syncgauge.functions.documents import (
+    document_paths,
+    document_shape,
+    is_document,
+    parse_document,
+    paths_of_any_document,
+)
 from syncgauge.functions.outputs import sync_totals
 from tests.tables import at, evaluate, stats
 
@@ -81,8 +87,36 @@ def test_only_a_whole_json_value_is_a_document(spark):
     valid = ["null", " {} ", "[]", '"a"', "-1.5e3"]
     # Corrupted texts, made up for the test.
     invalid = [None, "", "{} x", "{}{}", "1,2", "1]", "{'a':1}", "[1,]", "NaN", "01", '{"a":']
-    parsed = evaluate(spark, "string", valid + invalid, parse_document("x").isNotNull())
-    assert parsed == [True] * len(valid) + [False] * len(invalid)
+    invalid += ['1,"a":2', '1],"a":[2', '"\\q"', '"\n"']
+    invalid += ['{"' + "n" * 60_000 + '\\q":1}', "[" * 1200]
+    for test in (parse_document("x").isNotNull(), is_document("x")):
+        parsed = evaluate(spark, "string", valid + invalid, test)
+        assert parsed == [True] * len(valid) + [False] * len(invalid)
+
+
+def test_valid_json_beyond_the_fast_parser_gives_its_volumes_and_paths(spark):
+    name = "n" * 60_000
+    extras = {
+        ("$.x" + "[]" * 1200, "number"): '"x":' + "[" * 1200 + "1" + "]" * 1200,
+        (f"$.{name}.é", "null"): f'"{name}" : {{"\\u00e9": null}}',
+        ("$.x[]", "string"): '"x":[{},' + "9" * 1200 + ',"]"]',
+        ("$.sync", "boolean"): '"sync":false',
+    }
+    usual = stats(1, '"2"', 3.5, "null")
+    outputs = ["{" + extra + "," + usual[1:] for extra in extras.values()]
+    totals = evaluate(spark, "string", outputs, sync_totals("x", strict=True))
+    assert list(map(tuple, totals)) == [(1, 2, 3.5, 0)] * len(outputs)
+
+    shapes = evaluate(spark, "string", [usual, *outputs], document_shape("x"))
+    plain, *found = map(set, evaluate(spark, "string", shapes, paths_of_any_document("x")))
+    assert all(plain | {extra} <= paths for extra, paths in zip(extras, found))
+    assert [len(paths - plain) for paths in found] == [1201, 2, 4, 1]
+
+
+def test_the_last_of_a_repeated_member_counts_and_huge_numbers_are_infinite(spark):
+    outputs = [stats('1,"recordsCommitted":2'), stats("1e400", '"1e400"')]
+    totals = evaluate(spark, "string", outputs, sync_totals("x", strict=True))
+    assert list(map(tuple, totals)) == [(2, 0, 0, 0), (math.inf, math.inf, 0, 0)]
 
 
 def test_document_paths_equal_a_recursive_walk(spark):
