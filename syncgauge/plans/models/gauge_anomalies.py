@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX, SYNC_GAUGES
+from syncgauge.catalog import DEFAULT_PREFIX, SYNC_GAUGES
 from syncgauge.functions.labels import in_families
 from syncgauge.functions.times import DAY, day_of, floor_time
 from syncgauge.operators.history import SERIES, published_samples
@@ -47,11 +47,14 @@ def gauge_anomaly_detection(
     below what was expected, described by its worst point. A 'shift_up' or 'shift_down' is a change
     of level that lasts to the end of the series (so `ended_at` is null). It rests on at least
     `min_points` on either side, and so needs only half the distance. `score` is the distance in
-    standard deviations. A series with fewer than `min_points` has no normal yet, nor anomalies.
+    standard deviations.
+
+    The sync gauges read 0 while an attempt is under way, but also after a sync that moved nothing.
+    So a dip to 0 of fewer than `min_points` is reported with `maybe_under_way` set. A series with
+    fewer than `min_points` in all has no normal yet, and gives one row of the kind 'too_short'.
     """
-    measured = history.where(~in_families(prefix, CONNECTION_INFO, CONNECTION_STATUS))
     points = (
-        published_samples(measured, runs)
+        published_samples(history, runs)
         .groupBy(*SERIES, floor_time("collected_at", RESOLUTION).alias("minute"))
         .agg(
             F.avg(_to_log_scale(F.col("value"))).alias("y"),
@@ -59,19 +62,22 @@ def gauge_anomaly_detection(
             F.min("run_id").alias("run_id"),
         )
         .withColumn("points", F.count("*").over(Window.partitionBy(*SERIES)))
-        .where(F.col("points") >= min_points)
     )
     scored = _with_scores(_with_level(_with_rhythm(points), min_points), sensitivity)
-    shifts = F.abs("shift") > sensitivity / 2
-    notable = materialize(scored.where((F.col("side") != 0) | shifts))
-    # The sync gauges read 0 while an attempt is under way, so only a long stay there is news.
+    shifts, short = F.abs("shift") > sensitivity / 2, F.col("points") < min_points
+    notable = materialize(scored.where((F.col("side") != 0) | shifts | short))
     under_way = (
         in_families(prefix, *SYNC_GAUGES.values())
+        & (F.col("kind") == "dip")
         & (F.col("observed_value") == 0)
         & (F.col("sample_count") < min_points)
     )
-    stretches = _unusual_stretches(notable).where(~under_way)
-    return stretches.unionByName(_lasting_shifts(notable.where(shifts)), allowMissingColumns=True)
+    return (
+        _unusual_stretches(notable.where(~short))
+        .unionByName(_lasting_shifts(notable.where(shifts)), allowMissingColumns=True)
+        .unionByName(_short_series(notable.where(short)), allowMissingColumns=True)
+        .withColumn("maybe_under_way", under_way)
+    )
 
 
 def _with_rhythm(points: DataFrame) -> DataFrame:
@@ -131,10 +137,7 @@ def _unusual_stretches(points: DataFrame) -> DataFrame:
         points.where(F.col("side") != 0)
         .groupBy(*SERIES, kind.alias("kind"), "stretch")
         .agg(
-            F.min("run_id").alias("first_run_id"),
-            F.min("minute").alias("started_at"),
-            (F.max("minute") + RESOLUTION).alias("ended_at"),
-            F.sum("samples").alias("sample_count"),
+            *_extent(),
             _from_log_scale(worst["expected"]).alias("expected_value"),
             _from_log_scale(worst["y"]).alias("observed_value"),
             worst["score"].alias("score"),
@@ -143,6 +146,19 @@ def _unusual_stretches(points: DataFrame) -> DataFrame:
     )
 
 
+def _short_series(points: DataFrame) -> DataFrame:
+    return points.groupBy(*SERIES).agg(F.lit("too_short").alias("kind"), *_extent())
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("run_id").alias("first_run_id"),
+        F.min("minute").alias("started_at"),
+        (F.max("minute") + RESOLUTION).alias("ended_at"),
+        F.sum("samples").alias("sample_count"),
+    ]
+
+
 def _lasting_shifts(turning_points: DataFrame) -> DataFrame:
     return turning_points.select(
         *SERIES,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncgauge.functions.numbers import or_zero
-from syncgauge.functions.times import DAY, HOUR, day_of, floor_time, instant
+from syncgauge.functions.times import DAY, HOUR, floor_time, instant, naive_utc, seconds_between
 from syncgauge.operators.frames import time_grid
 from syncgauge.period import TRAINING_END
 from syncgauge.sources.tables import read_table
@@ -17,41 +17,46 @@ def job_load_forecast(
     jobs: DataFrame,
     training_end: datetime,
     horizon: timedelta = 7 * DAY,
-    lookback: timedelta = 28 * DAY,
+    half_life: timedelta = 56 * DAY,
 ) -> DataFrame:
     """Expected and actual jobs created in each hour of the `horizon` from `training_end` on.
 
-    Schedules repeat daily, so the forecast starts from the mean of that hour of the day over the
-    `lookback`. It moves towards the mean of that hour of the *week* as far as weekdays differ by
-    more than noise (James-Stein shrinkage), since a few weeks alone are a thin basis.
+    All earlier jobs count, those of a `half_life` ago half as much as the newest. Schedules repeat
+    daily, so the forecast starts from the mean of that hour of the day. It moves towards the mean
+    of that hour of the *week* as far as weekdays differ by more than noise (James-Stein shrinkage),
+    since a few weeks alone are a thin basis.
     """
-    first, end = training_end - lookback, training_end + horizon
+    training_end, end = naive_utc(training_end), training_end + horizon
     created, hour_start, actual = F.col("created_at"), F.col("hour_start"), F.col("actual_jobs")
-    counts = (
-        jobs.where((created >= instant(first)) & (created < instant(end)))
+    counts = materialize(
+        jobs.where(created < instant(end))
         .groupBy(floor_time(created, HOUR).alias("hour_start"))
         .agg(F.count("*").alias("actual_jobs"))
     )
-    hours = materialize(
-        time_grid(jobs.sparkSession, "hour_start", first, end - HOUR, HOUR)
+    # The days before the first job say nothing about the load.
+    first = counts.agg(F.min(floor_time(hour_start, DAY))).first()[0] or training_end
+    hours = (
+        time_grid(jobs.sparkSession, "hour_start", min(first, training_end), end - HOUR, HOUR)
         .join(counts, "hour_start", "left")
         .fillna(0)
         .withColumns({"hour": F.hour(hour_start), "weekday": F.weekday(hour_start)})
     )
-    past = hours.where(hour_start < instant(training_end))
-    # The days before the first job say nothing about the load.
-    first_day = past.where(actual > 0).agg(F.min(day_of(hour_start))).scalar()
 
-    weeks, weekly, daily = F.col("weeks"), F.col("weekly_mean"), F.col("daily_mean")
+    weight = 0.5 ** (seconds_between(hour_start, instant(training_end)) / half_life.total_seconds())
+    mass, weeks = F.col("mass"), F.col("weeks")
+    weekly, daily = F.col("weekly_mean"), F.col("daily_mean")
+    mean, mean_square = (F.sum(weight * actual**power) / F.sum(weight) for power in (1, 2))
     same_hour = Window.partitionBy("hour")
-    over_all_days = F.sum(weeks * weekly).over(same_hour) / F.sum(weeks).over(same_hour)
-    profile = (
-        past.where(day_of(hour_start) >= first_day)
+    over_all_days = F.sum(mass * weekly).over(same_hour) / F.sum(mass).over(same_hour)
+    profile = materialize(
+        hours.where(hour_start < instant(training_end))
         .groupBy("hour", "weekday")
         .agg(
-            F.count("*").alias("weeks"),
-            F.avg(actual).alias("weekly_mean"),
-            F.var_pop(actual).alias("variance"),
+            F.sum(weight).alias("mass"),
+            # As many equally weighted weeks would give a mean that is just as certain.
+            (F.sum(weight) ** 2 / F.sum(weight**2)).alias("weeks"),
+            mean.alias("weekly_mean"),
+            F.greatest(mean_square - mean**2, F.lit(0.0)).alias("variance"),
         )
         .withColumn("daily_mean", over_all_days)
     )

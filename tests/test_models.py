@@ -141,6 +141,13 @@ def test_load_forecast_counts_later_jobs_but_does_not_learn_from_them(spark, awk
     assert_matches_sql(forecast.drop("expected_jobs"), awkward_folder, sql)
 
 
+def test_load_forecast_learns_from_jobs_of_any_age(spark):
+    starts = [at("01-01 09:00") - timedelta(days=age) for age in range(12, 32)]
+    jobs = [sync(number, "c", "succeeded", start, None) for number, start in enumerate(starts)]
+    for hour in job_load_forecast(table(spark, "jobs", jobs), TRAINING_END).collect():
+        assert (hour.expected_jobs > 0) == (hour.hour_start.hour == 9)
+
+
 def test_load_forecast_learns_quiet_weekends(spark):
     days = [at("01-01 09:00") + timedelta(days=number) for number in range(30)]
     starts = [day for day in days if day.weekday() < 5] * 4
@@ -208,14 +215,18 @@ def test_gauge_anomalies_are_the_planted_ones(spark):
     )
 
 
-def test_a_volume_of_zero_is_an_anomaly_only_if_it_lasts(spark):
+def test_brief_zeros_and_short_series_are_reported_as_such(spark):
     runs = [("i", n, at("01-20") + n * HOUR / 6, 1.0, True, None) for n in range(100)]
-    zeros = {10, 11, *range(50, 60)}
+    zeros = {10, *range(50, 60)}
     history = [
         (*run[:3], "elt_sync_bytes_emitted", '{"connection_id":"c"}', 0 if run[1] in zeros else 5e6)
         for run in runs
     ]
+    history += [(*run[:3], "elt_connection_status", '{"status":"new"}', 1) for run in runs[97:]]
     found = gauge_anomaly_detection(
         table(spark, "metric_history", history), table(spark, "collection_runs", runs)
     )
-    assert_same_rows(found.select("kind", "first_run_id", "sample_count"), [("dip", 50, 10)])
+    assert_same_rows(
+        found.select("kind", "first_run_id", "sample_count", "maybe_under_way"),
+        [("dip", 10, 1, True), ("dip", 50, 10, False), ("too_short", 97, 3, False)],
+    )
