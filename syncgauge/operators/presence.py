@@ -6,7 +6,9 @@ also drops repeats, and leaves up to 64 times fewer labels to move and to parse.
 fold less, but give the same results.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncgauge.functions import ColumnOrName, as_column
@@ -24,6 +26,11 @@ def block_of(run_id: ColumnOrName = "run_id") -> Column:
     return F.shiftright(run_id, _BLOCK_BITS)
 
 
+def run_bit() -> Column:
+    """The mask of just the row's own run."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of("run_id"))
+
+
 def has_run(mask: ColumnOrName, run_id: ColumnOrName = "run_id") -> Column:
     """Whether the mask, which must be of the run's block, includes the run."""
     return F.getbit(mask, _bit_of(run_id)) == 1
@@ -60,6 +67,32 @@ def only_published(presence: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def merge_presence(presence: DataFrame) -> DataFrame:
+    """Unite the `shown` masks of rows that agree in all other columns."""
+    keys = [name for name in presence.columns if name != "shown"]
+    return presence.groupBy(*keys).agg(F.bit_or("shown").alias("shown"))
+
+
+def unseen_presence(presence: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Narrow `shown` to the runs that `earlier` lacks, and drop the rows that leaves empty."""
+    keys = [name for name in presence.columns if name != "shown"]
+    both = presence.unionByName(earlier.withColumnRenamed("shown", "_seen"), True)
+    masks = both.groupBy(*keys).agg(*(F.bit_or(name).alias(name) for name in ("shown", "_seen")))
+    return _without(masks, F.col("_seen")).drop("_seen")
+
+
+def only_greatest(presence: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Where several rows of a key and block show the same run, leave it to the greatest."""
+    greater = Window.partitionBy(*keys, "block").orderBy(*map(F.desc, order))
+    taken = F.bit_or("shown").over(greater.rowsBetween(Window.unboundedPreceding, -1))
+    return _without(presence, taken)
+
+
+def _without(presence: DataFrame, mask: Column) -> DataFrame:
+    rest = F.col("shown").bitwiseAND(F.bitwise_not(F.coalesce(mask, F.lit(0))))
+    return presence.withColumn("shown", rest).where(F.col("shown") != 0)
+
+
 def _runs_mask(condition: Column) -> Column:
     return F.bit_or(F.call_function("shiftleft", condition.cast("long"), _bit_of("run_id")))
 

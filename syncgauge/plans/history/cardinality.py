@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from syncgauge.functions.labels import decode_labels, label_key
 from syncgauge.functions.times import day_of
 from syncgauge.operators.history import SERIES
-from syncgauge.operators.presence import only_published, series_presence
+from syncgauge.operators.presence import (
+    block_of,
+    merge_presence,
+    only_greatest,
+    only_published,
+    run_bit,
+    series_presence,
+    unseen_presence,
+)
+from syncgauge.plans.history.loads import ledger
 from syncgauge.sources.tables import read_history, read_table
-from syncgauge.storage.scratch import scratch_folder
+from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 
 # A Theta sketch of 2**14 hashes is exact up to that many series and within about 0.8 % beyond.
@@ -19,6 +28,12 @@ SKETCH_BITS = 14
 
 SUMMARY_SCHEMA = "metric string, collected_day date, row_count bigint, sketch binary"
 
+# The runs in which a series, with its labels spelled in one way, had so many copies of its row.
+_SEEN_SCHEMA = """
+    metric string, collected_day date, series bigint, spelling bigint, block bigint,
+    copies bigint, shown bigint
+"""
+
 
 def label_cardinality(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Per family and label: the published series that carry it, and how its values spread."""
@@ -44,24 +59,23 @@ def series_summary_table(spark: SparkSession, path: str) -> StoredTable:
 
 def daily_series_summaries(history: DataFrame) -> DataFrame:
     """Per family and day, the number of stored rows and a mergeable sketch of their series."""
-    series = F.xxhash64("instance", label_key())
-    return (
-        history.withColumn("collected_day", day_of("collected_at"))
-        .groupBy("metric", "collected_day", "instance", "labels")
-        .count()
-        .groupBy("metric", "collected_day")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.theta_sketch_agg(series, SKETCH_BITS).alias("sketch"),
-        )
-    )
+    return _summarized(_rows_seen(history))
 
 
 def store_series_summaries(table: StoredTable, history: DataFrame) -> None:
-    """Summarise whole days of history, replacing earlier summaries of those days only."""
-    days = history.select(day_of("collected_at").alias("collected_day"))
-    stale = table.partitions_of(days) if table.exists() else []
-    table.replace(stale, daily_series_summaries(history))
+    """Add history to the summaries: all of it again, only late rows, or what retention has left.
+
+    A row counts as often as the load with the most copies of it had it, so repeating a load
+    changes nothing. Only the days with news are rewritten.
+    """
+    seen = ledger(table, "seen", _SEEN_SCHEMA)
+    news = materialize(_rows_seen(history))
+    if seen.exists():
+        news = materialize(unseen_presence(news, seen.read(table.partitions_of(news))))
+    days = table.partitions_of(news)
+    of_days = merge_presence(seen.read(days).unionByName(news))
+    table.replace(days, _summarized(of_days))
+    seen.replace(days, of_days)
 
 
 def approx_series_cardinality(summaries: DataFrame) -> DataFrame:
@@ -85,6 +99,27 @@ def series_between(summaries: DataFrame, first_day: date, last_day: date) -> Dat
     )
 
 
+def _rows_seen(history: DataFrame) -> DataFrame:
+    """Labels are hashed before the first shuffle, which thus moves a few numbers per row."""
+    series = F.xxhash64("instance", label_key()).alias("series")
+    row = ["metric", day_of("collected_at").alias("collected_day"), series, "run_id"]
+    copies = history.groupBy(*row, F.xxhash64("labels").alias("spelling")).count()
+    masks = copies.withColumns({"block": block_of(), "shown": run_bit()}).drop("run_id")
+    return merge_presence(masks.withColumnRenamed("count", "copies"))
+
+
+def _summarized(seen: DataFrame) -> DataFrame:
+    day = ["metric", "collected_day"]
+    return (
+        only_greatest(seen, [*day, "series", "spelling"], ["copies"])
+        .groupBy(*day)
+        .agg(
+            F.sum(F.col("copies") * F.bit_count("shown")).alias("row_count"),
+            F.theta_sketch_agg("series", SKETCH_BITS).alias("sketch"),
+        )
+    )
+
+
 def _united_sketch() -> Column:
     return F.theta_union_agg("sketch", SKETCH_BITS)
 

@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from syncgauge.catalog import CONNECTION_INFO, CONNECTION_STATUS, DEFAULT_PREFIX, NAME_LABELS
 from syncgauge.functions.labels import decode_labels, in_families
 from syncgauge.functions.times import DAY
-from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
+from syncgauge.operators.history import RUN, ok_runs
 from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.ordered import sum_after, sum_before, with_previous, with_running
-from syncgauge.plans.history.loads import pending_runs
+from syncgauge.operators.presence import (
+    block_of,
+    merge_presence,
+    only_greatest,
+    runs_in,
+    series_presence,
+    unseen_presence,
+)
+from syncgauge.plans.history.loads import RunLedger, ledger
 from syncgauge.sources.tables import read_history
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable, by_bucket
@@ -20,6 +28,11 @@ VERSIONS_SCHEMA = """
     valid_from timestamp_ntz, valid_to timestamp_ntz, run_count bigint
 """
 
+_SIGHTINGS_SCHEMA = """
+    instance string, block bigint, connection_id string,
+    connection_name string, source_name string, destination_name string, shown bigint
+"""
+
 _CONNECTION = ["instance", "connection_id"]
 
 
@@ -37,18 +50,26 @@ def update_name_versions(
 
     A version is a stretch of an instance's consecutive ok runs that show a connection under the
     same three names. It is valid until the next ok run, and open (`valid_to` null) if there is
-    none. Each instance is rebuilt from its earliest new or late run on; what lies before that
-    comes from the table, so older runs need their log rows but not their samples.
+    none. Each instance is rebuilt from its earliest run with any news on. A ledger remembers in
+    which runs which names were seen, so a load needs none of the rows that earlier ones had.
     """
-    info = history.where(in_families(prefix, CONNECTION_INFO))
-    with pending_runs(table, info, runs) as arrived:
-        restarts = broadcast_if_small(
-            arrived.groupBy("instance").agg(F.min("run_id").alias("restart"))
-        )
-        buckets = table.partitions_of(arrived)
-        stored = table.read(buckets)
-        rebuilt = _rebuilt_versions(stored, info, ok_runs(runs).join(restarts, "instance"))
-        table.replace(buckets, stored.join(restarts, "instance", "left_anti").unionByName(rebuilt))
+    sightings, log = ledger(table, "sightings", _SIGHTINGS_SCHEMA), RunLedger(table, runs)
+    info = series_presence(history.where(in_families(prefix, CONNECTION_INFO)))
+    labels = [F.col("decoded")[name].alias(name) for name in ("connection_id", *NAME_LABELS)]
+    decoded = info.withColumn("decoded", decode_labels("label_key"))
+    offered = materialize(decoded.select("instance", "block", *labels, "shown"))
+    news = materialize(unseen_presence(offered, sightings.read(table.partitions_of(offered))))
+
+    changed = news.select("instance", runs_in("shown")[0].alias("run_id"))
+    changed = changed.unionByName(ok_runs(log.new).select(*RUN))
+    restarts = materialize(changed.groupBy("instance").agg(F.min("run_id").alias("restart")))
+    buckets, restarts = table.partitions_of(restarts), broadcast_if_small(restarts)
+    stored, seen = table.read(buckets), sightings.read(buckets).unionByName(news)
+    recent = seen.join(restarts, "instance").where(F.col("block") >= block_of("restart"))
+    rebuilt = _rebuilt_versions(stored, recent, ok_runs(log.known).join(restarts, "instance"))
+    table.replace(buckets, stored.join(restarts, "instance", "left_anti").unionByName(rebuilt))
+    sightings.merge(news, merge_presence)
+    log.record()
 
 
 def connection_status_changes(
@@ -99,8 +120,8 @@ def _greatest_labels(family: DataFrame, *names: str) -> DataFrame:
     )
 
 
-def _rebuilt_versions(stored: DataFrame, info: DataFrame, runs: DataFrame) -> DataFrame:
-    """All versions of the instances in `runs`, reading `info` from each one's `restart` on."""
+def _rebuilt_versions(stored: DataFrame, sightings: DataFrame, runs: DataFrame) -> DataFrame:
+    """All versions of the instances in `runs`, given the sightings from each one's `restart` on."""
     settled = F.col("run_id") < F.col("restart")
     timeline = materialize(
         with_running(
@@ -121,8 +142,9 @@ def _rebuilt_versions(stored: DataFrame, info: DataFrame, runs: DataFrame) -> Da
         .select(*piece, F.least("run_count", F.col("settled_later") + 1).alias("run_count"))
     )
     sighted = (
-        _greatest_labels(rows_of_runs(info, timeline.where(~F.col("settled"))), *NAME_LABELS)
-        .join(timeline, RUN)
+        only_greatest(sightings, _CONNECTION, NAME_LABELS)
+        .withColumn("run_id", F.explode(runs_in("shown")))
+        .join(timeline.where(~F.col("settled")), RUN)
         .select(*piece, F.lit(1).alias("run_count"))
     )
     # Pieces touch exactly when the number of runs missed before them is the same.

@@ -1,40 +1,36 @@
-"""Finding the runs that a table derived from the history has yet to take in."""
+"""What a table derived from the history remembers of its earlier loads.
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+A load may bring the whole history again, only new rows, or what retention has left. So each derived
+table keeps *ledgers* beside it, which say exactly which runs and rows it has taken in. They are
+written after the table, so a load that was stopped is simply done again.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from syncgauge.operators.history import RUN, ok_runs
+from syncgauge.operators.history import RUN
 from syncgauge.storage.scratch import materialize
-from syncgauge.storage.tables import StoredTable, by_day
-
-_LOADED_SCHEMA = "instance string, run_id bigint, finished_at timestamp_ntz, row_count bigint"
-
-
-@contextmanager
-def pending_runs(table: StoredTable, history: DataFrame, runs: DataFrame) -> Iterator[DataFrame]:
-    """Yield the ok runs that are new to the table or have gained rows since it was last loaded.
-
-    They are recorded as loaded when the block ends without error. After a stop they come up
-    again, so the block must be safe to repeat.
-    """
-    loaded = StoredTable(
-        table.spark, f"{table.path}/loaded_runs", _LOADED_SCHEMA, by_day("finished_at")
-    )
-    sizes = history.groupBy(*RUN).agg(F.count("*").alias("row_count"))
-    before = loaded.read().select(*RUN, F.col("row_count").alias("loaded_rows"))
-    pending = materialize(
-        ok_runs(runs)
-        .join(sizes, RUN, "left")
-        .join(before, RUN, "left")
-        .fillna({"row_count": 0, "loaded_rows": -1})
-        .where(F.col("row_count") > F.col("loaded_rows"))
-        .select(*RUN, "finished_at", "row_count")
-    )
-    yield pending
-    loaded.merge(
-        pending,
-        lambda rows: rows.groupBy(*RUN, "finished_at").agg(F.max("row_count").alias("row_count")),
-    )
+from syncgauge.storage.tables import Partitioning, StoredTable, by_day
+
+_RUNS_SCHEMA = "instance string, run_id bigint, finished_at timestamp_ntz, ok boolean"
+
+
+def ledger(
+    table: StoredTable, name: str, schema: str, partitioning: Partitioning | None = None
+) -> StoredTable:
+    """A table inside another's folder, by default partitioned in the same way."""
+    path = f"{table.path}/{name}"
+    return StoredTable(table.spark, path, schema, partitioning or table.partitioning)
+
+
+class RunLedger:
+    """The run log of all loads: `new` is what this one adds, and `known` the whole."""
+
+    def __init__(self, table: StoredTable, runs: DataFrame) -> None:
+        self._stored = ledger(table, "runs", _RUNS_SCHEMA, by_day("finished_at"))
+        earlier = self._stored.read()
+        self.new = materialize(runs.select(*earlier.columns).join(earlier, RUN, "left_anti"))
+        self.known = earlier.unionByName(self.new)
+
+    def record(self) -> None:
+        """Remember the new runs. This is the last step of a load."""
+        self._stored.merge(self.new, lambda rows: rows)

@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.functions.times import HOUR, floor_time, instant
-from syncgauge.operators.history import SERIES, published_samples, rows_of_runs
+from syncgauge.functions.times import HOUR, floor_time
+from syncgauge.operators.history import RUN, SERIES, finite_rows, published_samples
 from syncgauge.operators.lookups import broadcast_if_small
-from syncgauge.operators.ranking import latest_per_key
-from syncgauge.plans.history.loads import pending_runs
+from syncgauge.operators.presence import block_of, has_run, run_bit
+from syncgauge.plans.history.loads import RunLedger, ledger
+from syncgauge.sources.schemas import ddl
 from syncgauge.sources.tables import read_history, spread
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 
-ROLLUP_SCHEMA = """
-    instance string, metric string, label_key string, hour_start timestamp_ntz,
-    sample_count bigint, min_value double, max_value double, mean_value double,
+_HOUR_SCHEMA = "instance string, metric string, label_key string, hour_start timestamp_ntz"
+ROLLUP_SCHEMA = f"""
+    {_HOUR_SCHEMA}, sample_count bigint, min_value double, max_value double, mean_value double,
     closing_value double
 """
 
+# A part sums up one series and hour over the runs of one block that are marked in `taken`.
+_PARTS_SCHEMA = f"""
+    {_HOUR_SCHEMA}, block bigint, taken bigint, total double, min_value double, max_value double,
+    closing_run bigint, closing_value double
+"""
+_HOUR = [*SERIES, "hour_start"]
+_PART = [*_HOUR, "block"]
+
 
 def hourly_rollup_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that `update_hourly_rollup` keeps, partitioned by day."""
@@ -26,49 +35,59 @@ def hourly_rollup_table(spark: SparkSession, path: str) -> StoredTable:
 
 def history_hourly_rollup(history: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per series and hour with published samples. The greatest run id closes the hour."""
-    return (
-        published_samples(history, runs)
-        .groupBy(*SERIES, floor_time("collected_at", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("sample_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.max_by("value", "run_id").alias("closing_value"),
-        )
-    )
+    return _hours(_sample_parts(history, runs))
 
 
 def update_hourly_rollup(table: StoredTable, history: DataFrame, runs: DataFrame) -> None:
-    """Bring the table up to date with the history and the run log.
+    """Add the samples that the table has not counted yet, rewriting only their days.
 
-    The hours in which an instance has new runs or late rows are recomputed from the history
-    rather than added to, so nothing is ever counted twice. A stored row never gives way to one
-    with fewer samples. So purging the history doesn't shrink the table, but a row that comes
-    after the rest of its hour was purged may go uncounted.
+    However the two inputs are split into loads, repeated or purged in between, the table is that
+    of one load of everything. Samples that come before their run's log row wait for it.
     """
+    parts, log = ledger(table, "parts", _PARTS_SCHEMA), RunLedger(table, runs)
+    waiting = ledger(table, "waiting", ddl("metric_history"), by_day("collected_at"))
+    offered = finite_rows(history).unionByName(waiting.read())
+
+    fresh = _sample_parts(offered, log.known)
+    if parts.exists():
+        counted = parts.read(waiting.partitions_of(offered))
+        masks = counted.select(*_PART, F.col("taken").alias("counted"))
+        fresh = fresh.join(masks, _PART, "left").where(~has_run("counted").eqNullSafe(True))
+    fresh = materialize(_merged(fresh, _PART))
+
+    days = table.partitions_of(fresh)
+    of_days = parts.read(days).unionByName(fresh.drop("sample_count"))
+    table.replace(days, _hours(of_days))
+    parts.replace(days, _merged(of_days, _PART))
+    logged = broadcast_if_small(log.known.select(*RUN))
+    waiting.overwrite(offered.join(logged, RUN, "left_anti").distinct())
+    log.record()
+
+
+def _sample_parts(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each published sample as a part of its own."""
+    figures = dict.fromkeys(["total", "min_value", "max_value", "closing_value"], F.col("value"))
+    place = {"hour_start": floor_time("collected_at", HOUR), "block": block_of()}
+    run = {"taken": run_bit(), "closing_run": F.col("run_id")}
+    return published_samples(history, runs).withColumns(figures | place | run)
+
+
+def _merged(parts: DataFrame, keys: list[str]) -> DataFrame:
+    return parts.groupBy(*keys).agg(
+        F.sum(F.bit_count("taken")).alias("sample_count"),
+        F.bit_or("taken").alias("taken"),
+        F.sum("total").alias("total"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.max("closing_run").alias("closing_run"),
+        F.max_by("closing_value", "closing_run").alias("closing_value"),
+    )
+
 
-    def fullest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, [*SERIES, "hour_start"], ["sample_count"])
-
-    with pending_runs(table, history, runs) as arrived:
-        if table.exists():
-            table.merge(history_hourly_rollup(_hours_of(history, arrived), runs), fullest)
-        else:
-            table.overwrite(history_hourly_rollup(history, runs))
-
-
-def _hours_of(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """All history of the instances and hours in which these runs have rows."""
-    hour = ["instance", "hour_start"]
-    hourly = history.withColumn("hour_start", floor_time("collected_at", HOUR))
-    touched = materialize(rows_of_runs(hourly, runs).select(*hour).distinct())
-    first, last = touched.agg(F.min("hour_start"), F.max("hour_start")).first()
-    if first is None:
-        return history.where(F.lit(False))
-    # Implied by the join, but a range on the raw column lets the scan skip other files.
-    nearby = hourly.where(F.col("collected_at").between(instant(first), instant(last + HOUR)))
-    return nearby.join(broadcast_if_small(touched), hour, "left_semi").drop("hour_start")
+def _hours(parts: DataFrame) -> DataFrame:
+    mean = (F.col("total") / F.col("sample_count")).alias("mean_value")
+    figures = ["sample_count", "min_value", "max_value", mean, "closing_value"]
+    return _merged(parts, _HOUR).select(*_HOUR, *figures)
 
 
 def run_history_hourly_rollup(

@@ -128,7 +128,7 @@ def run_relabel_history(
     spark: SparkSession,
     folder: str,
     target: str | None = None,
-    new_prefix: str = " Data-Ops_ ",
+    new_prefix: str = "data_ops",
     environment: str = "prod",
 ) -> DataFrame:
     """Copy the history into a new table under another prefix, with an `environment` label."""
