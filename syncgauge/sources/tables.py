@@ -68,9 +68,18 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
+    wait_for_files: bool = False,
 ) -> DataFrame:
-    """A table as a stream of its files, in its declared schema."""
+    """A table as a stream of its files, failing with the name of a missing table or column.
+
+    With `wait_for_files`, a table that has no files yet is taken to be empty so far.
+    """
+    if not wait_for_files or _open(spark, folder, table) is not None:
+        read_table(spark, folder, table)
     # The file source wants a folder or a pattern; as a pattern, a single file works as well.
     pattern = _table_path(folder, f"{{{table}}}")
     # By default it also skips files that were written a week before the newest one it has seen.

@@ -26,6 +26,9 @@ from syncgauge.storage.scratch import materialize
 # Raise this for a large table: a bucket is the least that an update rewrites.
 DEFAULT_BUCKETS = 8
 
+# The neighbouring ids that share a partition, and so the most rows that one change rewrites.
+DEFAULT_ID_SPAN = 65_536
+
 # Appends leave one folder each; a partition with more than this many is rewritten as one.
 MAX_FOLDERS_PER_PARTITION = 32
 
@@ -50,6 +53,11 @@ def by_bucket(key_sql: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
     return Partitioning("bucket", f"pmod(xxhash64({key_sql}), {buckets:d})")
 
 
+def by_id_range(id_column: str, span: int = DEFAULT_ID_SPAN) -> Partitioning:
+    """Partitions of a fixed size for ids that count up, however many of them there are."""
+    return Partitioning("ids", f"{id_column} div {span:d}")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table in a folder, with a declared schema (DDL) and optional partitioning."""

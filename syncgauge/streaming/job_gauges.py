@@ -16,7 +16,7 @@ from syncgauge.plans.collection.snapshot import job_count_samples
 from syncgauge.plans.warehouse import job_copy
 from syncgauge.sources.tables import read_table, stream_table
 from syncgauge.storage.scratch import scratch_folder
-from syncgauge.storage.tables import DEFAULT_BUCKETS, Partition, StoredTable
+from syncgauge.storage.tables import DEFAULT_ID_SPAN, Partition, StoredTable
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
 
@@ -31,19 +31,19 @@ def stream_job_gauges(
     path: str,
     interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS,
     as_of: datetime | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    id_span: int = DEFAULT_ID_SPAN,
     prefix: str = DEFAULT_PREFIX,
 ) -> StreamingQuery:
     """Merge each batch of changes into a copy of `jobs`, then publish all five gauges at once.
 
     Counting jobs rather than changes counts each once, in its newest state. The few jobs that can
-    still count are kept in a table of their own, so a batch reads only the buckets of the copy
+    still count are kept in a table of their own, so a batch reads only the parts of the copy
     that it changed. The look-backs end at `as_of`, by default the time of each batch, which must
     not move backwards between restarts.
     """
     spark, metric = jobs.sparkSession, metric_name("metric", prefix)
-    copy = job_copy.job_copy_table(spark, f"{path}/jobs", buckets)
-    countable = job_copy.job_copy_table(spark, f"{path}/countable", buckets)
+    copy = job_copy.job_copy_table(spark, f"{path}/jobs", id_span)
+    countable = job_copy.job_copy_table(spark, f"{path}/countable", id_span)
     gauges = job_gauges_table(spark, path)
 
     def publish(changed: list[Partition]) -> None:
@@ -69,10 +69,10 @@ def run_stream_job_gauges(
     target: str | None = None,
     interval_seconds: int | None = None,
     as_of: datetime | None = FEED_END,
-    buckets: int = DEFAULT_BUCKETS,
+    id_span: int = DEFAULT_ID_SPAN,
 ) -> DataFrame:
     """Follow the change feed and return the job gauges that result."""
     target = target or scratch_folder(spark, "job-gauges")
     changes, jobs = stream_table(spark, folder, "job_changes"), read_table(spark, folder, "jobs")
-    stream_job_gauges(changes, jobs, target, interval_seconds, as_of, buckets).awaitTermination()
+    stream_job_gauges(changes, jobs, target, interval_seconds, as_of, id_span).awaitTermination()
     return job_gauges_table(spark, target).read()

@@ -9,9 +9,13 @@ from syncgauge.operators.history import RUN, keyed_rows, newest_ok_runs, ok_runs
 from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.sources.tables import stream_table
 from syncgauge.storage.scratch import materialize, scratch_folder
-from syncgauge.storage.tables import DEFAULT_BUCKETS, StoredTable, by_bucket
+from syncgauge.storage.tables import StoredTable, by_bucket
 from syncgauge.streaming.runner import DEFAULT_INTERVAL_SECONDS, start_stream
 
+# Enough for nearly every instance to have its own, so a batch rewrites only those that changed.
+# Empty buckets cost nothing.
+INSTANCE_BUCKETS = 2**16
+
 # A held row is either a sample or, with `ok` true and no metric, the log row of a good run.
 _HELD_SCHEMA = """
     instance string, run_id bigint, metric string, labels string, value double, ok boolean
@@ -20,7 +24,7 @@ _SERVED_SCHEMA = "instance string, run_id bigint, metric string, label_key strin
 
 
 def served_series_table(
-    spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, path: str, buckets: int = INSTANCE_BUCKETS
 ) -> StoredTable:
     """The current series that `stream_served_snapshot` keeps under a path."""
     return StoredTable(spark, f"{path}/served", _SERVED_SCHEMA, by_bucket("instance", buckets))
@@ -31,7 +35,7 @@ def stream_served_snapshot(
     runs: DataFrame,
     path: str,
     interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = INSTANCE_BUCKETS,
 ) -> StreamingQuery:
     """Keep a table with the rows of each instance's newest ok run, and of no other run.
 
@@ -66,7 +70,7 @@ def run_stream_served_snapshot(
     folder: str,
     target: str | None = None,
     interval_seconds: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int = INSTANCE_BUCKETS,
 ) -> DataFrame:
     """Follow the history and the run log, and return the series that each instance serves."""
     target = target or scratch_folder(spark, "served-series")

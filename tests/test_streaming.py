@@ -11,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 
 from syncgauge.functions.times import HOUR
 from syncgauge.reports import defining_sql, reports
+from syncgauge.sources.schemas import SchemaError
 from syncgauge.sources.tables import read_source_tables, stream_table
 from syncgauge.storage import files
 from syncgauge.storage.snapshots import SnapshotStore
 from syncgauge.streaming.refresh import refresh_on_timer, refresh_stream
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.example import EXAMPLE
-from tests.tables import at, write_tables
+from tests.tables import at, frame, write_tables
 
 # The tables that each report reads as streams.
 STREAMED = {
@@ -112,6 +113,29 @@ def test_samples_are_served_only_once_their_run_is_logged_as_ok(spark, tmp_path)
     assert served_after(samples=[(5, "f")], outcomes=[(4, True)]) == [(5, "f")]
 
 
+def test_a_batch_rewrites_only_the_instances_that_it_concerns(spark, tmp_path):
+    def files_after(instances, run_id):
+        runs = [(instance, run_id, at("01-01"), 1.0, True, None) for instance in instances]
+        history = [(*run[:3], "m", "{}", 1.0) for run in runs]
+        folder = write_tables(tmp_path, metric_history=history, collection_runs=runs)
+        served = reports()["stream_served_snapshot"](spark, folder, f"{folder}/state")
+        return set(served.inputFiles())
+
+    before = files_after("abcdefghijklmnopqrst", 1)
+    assert spark.read.parquet(*files_after("a", 2) - before).count() == 1
+
+
+def test_a_stream_names_a_missing_table_or_column(spark, tmp_path):
+    folder = write_tables(tmp_path, jobs=EXAMPLE["jobs"])
+    columns = "job_id bigint, created_at timestamp_ntz, updated_at timestamp_ntz"
+    frame(spark, columns, [(1, None, None)]).write.parquet(f"{folder}/attempts.parquet")
+    with pytest.raises(SchemaError, match="lacks the columns: output"):
+        reports()["stream_hourly_volume"](spark, folder)
+    with pytest.raises(SchemaError, match="missing table: job_changes"):
+        reports()["stream_failure_bursts"](spark, folder)
+    assert stream_table(spark, folder, "job_changes", wait_for_files=True).isStreaming
+
+
 def test_refresh_logs_a_failure_goes_on_and_reads_the_tables_afresh(spark, tmp_path):
     folder = write_tables(tmp_path / "tables", **EXAMPLE)
     store = SnapshotStore(spark, str(tmp_path / "store"))
