@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 
 from syncgauge.catalog import DEFAULT_PREFIX
 from syncgauge.functions.times import utc_now
-from syncgauge.plans.publishing.exposition import served_exposition, write_exposition
+from syncgauge.operators.history import RUN
+from syncgauge.period import moved_to
+from syncgauge.plans.publishing.exposition import render_store
+from syncgauge.plans.publishing.from_database import fetch_for_collection
 from syncgauge.plans.publishing.publish import Source, publish_snapshot
 from syncgauge.reports import Report, reports
 from syncgauge.session import build_session
@@ -70,8 +73,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _render(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write the gauges that an instance serves as metrics text."""
-    lines = served_exposition(SnapshotStore(spark, options.store), options.instance)
-    write_exposition(lines, options.output)
+    render_store(SnapshotStore(spark, options.store), options.instance, options.output)
     return True
 
 
@@ -79,7 +81,8 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write a store's history and run log as the tables that the monitoring reports read."""
     store = SnapshotStore(spark, options.store)
     store.runs().write.parquet(f"{options.output}/collection_runs.parquet")
-    store.history().write.parquet(f"{options.output}/metric_history.parquet")
+    # In this order, a reader of current gauges can skip all but the row groups of the newest runs.
+    store.history().orderBy(*RUN).write.parquet(f"{options.output}/metric_history.parquet")
     return True
 
 
@@ -109,7 +112,7 @@ def _configured_database() -> database.Database:
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.database:
         source = _configured_database()
-        return lambda: database.read_database_tables(spark, source, options.partitions)
+        return lambda: fetch_for_collection(spark, source, options.partitions)
     if options.exports:
         return lambda: load_table_exports(spark, options.exports)
     return options.tables
@@ -173,7 +176,16 @@ def _add_report_options(parser: argparse.ArgumentParser, report: Report) -> None
         else:
             reading = {"type": datetime.fromisoformat if kind is datetime else kind}
         flag = "--" + setting.name.replace("_", "-")
-        parser.add_argument(flag, default=setting.default, help="default: %(default)s", **reading)
+        parser.add_argument(flag, default=_default(setting), help="default: %(default)s", **reading)
+
+
+def _default(setting: inspect.Parameter) -> object:
+    """Times default to the present. A stream that can read the clock for each batch does so."""
+    if not isinstance(setting.default, datetime):
+        return setting.default
+    if setting.name != "as_of":
+        return moved_to(setting.default, utc_now())
+    return None if type(None) in get_args(setting.annotation) else utc_now()
 
 
 def _settings_of(report: Report) -> list[inspect.Parameter]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from syncgauge.functions import ColumnOrName, as_column
 from syncgauge.functions.numbers import or_zero, quotient
+from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.storage.scratch import materialize
 
 _TRAILING_BLOCK_ROWS = 4096
@@ -116,6 +117,22 @@ def with_position(
     return counted.withColumn(name, F.col(name) + 1)
 
 
+def with_sorted_position(rows: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
+    """`with_position` without a shuffle, for rows that were sorted and then materialized."""
+    sliced = rows.withColumns(
+        {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    earlier = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_rows")
+    shifts = materialize(
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
+        .select(*keys, "_slice", (earlier + 1 - F.col("_first")).alias("_shift"))
+    )
+    return sliced.join(broadcast_if_small(shifts), [*keys, "_slice"]).select(
+        *rows.columns, (F.col("_row") + F.col("_shift")).alias(name)
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *carried: str
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """The reporting period that the `run_*` entry points use unless they are given another.
 
-No job reads the wall clock to decide what it computes, so a rerun gives the same answer.
-All times are UTC.
+No job reads the wall clock to decide what it computes, so a rerun gives the same answer. The
+command line moves the period to the present. All times are UTC.
 """
 
-from datetime import datetime
+from datetime import datetime, time
 
 PERIOD_START = datetime(2024, 1, 1)
 
@@ -16,3 +16,8 @@ TRAINING_END = datetime(2024, 1, 24)
 
 # The end of the change feed that follows the export.
 FEED_END = datetime(2024, 2, 5)
+
+
+def moved_to(moment: datetime, now: datetime) -> datetime:
+    """The same moment of the period that ended at the last midnight before `now`."""
+    return datetime.combine(now, time()) - (AS_OF - moment)

@@ -1,5 +1,7 @@
 """Samples as Prometheus text, for scrapers and for tools that import that format."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +14,19 @@ from syncgauge.functions.labels import NO_LABELS, decode_labels, metric_name
 from syncgauge.functions.times import EPOCH, naive_utc
 from syncgauge.operators.frames import literal_frame
 from syncgauge.operators.lookups import broadcast_if_small
-from syncgauge.operators.ordered import with_position
+from syncgauge.operators.ordered import with_sorted_position
 from syncgauge.period import AS_OF
 from syncgauge.plans.collection.snapshot import metrics_snapshot
+from syncgauge.plans.publishing.health import last_good_snapshot
 from syncgauge.plans.publishing.publish import served_snapshot
-from syncgauge.sources.tables import read_source_tables, read_table
+from syncgauge.sources.tables import read_history, read_source_tables, read_table
 from syncgauge.storage.scratch import materialize, scratch_folder
 from syncgauge.storage.snapshots import SnapshotStore
+from syncgauge.storage.tables import StoredTable
 
-_HEADER_LINES = 2
+# The sections of a family, and the order of the lines of a text.
+_HELP, _TYPE, _SERIES = range(3)
+_LINE_ORDER = ["family_no", "section", "line_text"]
 
 
 def builtin_families(spark: SparkSession) -> DataFrame:
@@ -33,46 +39,97 @@ def builtin_families(spark: SparkSession) -> DataFrame:
 
 
 def render_exposition(
-    samples: DataFrame, families: DataFrame, prefix: str = DEFAULT_PREFIX
+    samples: DataFrame, families: DataFrame, path: str, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
-    """One row per line of the text: (family_no, line_no, line_text, value).
+    """Write the samples into a new folder, whose part files in name order form the whole text.
 
-    Every family gets its HELP and TYPE lines, even without series. A series' `line_text` ends
-    before its value, and a null value is rendered as NaN. Samples of other metrics are left out.
+    Returns one row per line: (family_no, line_no, line_text, value). Every family gets its HELP and
+    TYPE lines, even without series. A series' `line_text` ends before its value, and a null value
+    is written as NaN. Samples of other metrics are left out. The lines are shuffled once.
     """
-    families = families.withColumn("metric", metric_name("suffix", prefix))
+    lines = _sorted(_lines(samples, families, families, prefix, []), [])
+    lines.select(_whole_line()).write.text(path)
+    return _numbered(lines, [])
 
-    def header(line_no: int, keyword: str, remainder: Column) -> Column:
-        text = F.concat_ws(" ", F.lit(f"# {keyword}"), "metric", remainder)
-        return F.struct(F.lit(line_no).cast("long").alias("line_no"), text.alias("line_text"))
 
-    headers = F.array(header(1, "HELP", F.col("help_text")), header(2, "TYPE", F.lit("gauge")))
-    series = samples.join(broadcast_if_small(families), "metric").select(
+def render_store(store: SnapshotStore, instance: str, path: str) -> DataFrame:
+    """Render all that an instance serves, under the prefix its data was published with."""
+    [prefix] = store.recent_runs(instance).agg(F.max_by("prefix", F.struct("ok", "run_id"))).first()
+    if prefix is None:
+        raise ValueError(f"instance {instance} has logged no run in {store.path}")
+    samples = served_snapshot(store, instance, prefix).withColumnRenamed("label_key", "labels")
+    return render_exposition(samples, builtin_families(store.spark), path, prefix)
+
+
+def served_exposition(
+    history: DataFrame,
+    runs: DataFrame,
+    families: DataFrame,
+    path: str,
+    prefix: str = DEFAULT_PREFIX,
+) -> DataFrame:
+    """Render what each instance serves as a text of its own, and return all lines by `instance`.
+
+    After a failed run that is the old data beside `exporter_up` 0. The texts go into a new folder,
+    and `served_texts_table` then switches to all of them in one step.
+    """
+    samples = last_good_snapshot(history, runs, prefix).withColumnRenamed("label_key", "labels")
+    # The catalog has a fixed number of rows, however large the fleet is.
+    whole_catalog = families.agg(F.collect_list(F.struct("suffix", "family_no", "help_text")))
+    headed = runs.select("instance").distinct().withColumn("families", whole_catalog.scalar())
+    headed = headed.select("instance", F.inline("families"))
+    lines = _sorted(_lines(samples, families, headed, prefix, ["instance"]), ["instance"])
+
+    # A digest makes a folder name of any instance name.
+    texts, digest = f"{path}/texts/{uuid.uuid4().hex}", F.sha2("instance", 256)
+    in_order = lines.withColumn("digest", digest).sortWithinPartitions("digest", *_LINE_ORDER)
+    in_order.select(_whole_line(), "digest").write.partitionBy("digest").text(texts)
+    folder = F.concat(F.lit(f"{texts}/digest="), digest)
+    index = lines.select("instance").distinct().withColumn("folder", folder)
+    served_texts_table(runs.sparkSession, path).overwrite(index)
+    return _numbered(lines, ["instance"])
+
+
+def served_texts_table(spark: SparkSession, path: str) -> StoredTable:
+    """For each instance, the `folder` whose part files in name order form its current text."""
+    return StoredTable(spark, path, "instance string, folder string")
+
+
+def _lines(
+    samples: DataFrame, families: DataFrame, headed: DataFrame, prefix: str, keys: Sequence[str]
+) -> DataFrame:
+    """The lines of the texts that `keys` tell apart. `headed` has the families of each text."""
+    metric = metric_name("suffix", prefix).alias("metric")
+
+    def header(section: int, keyword: str, remainder: Column) -> Column:
+        text = F.concat_ws(" ", F.lit(f"# {keyword}"), metric, remainder)
+        return F.struct(F.lit(section).alias("section"), text.alias("line_text"))
+
+    pair = header(_HELP, "HELP", F.col("help_text")), header(_TYPE, "TYPE", F.lit("gauge"))
+    headers = headed.select(*keys, "family_no", F.inline(F.array(*pair)))
+    numbers = broadcast_if_small(families.select(metric, "family_no"))
+    series = samples.join(numbers, "metric").select(
+        *keys,
         "family_no",
+        F.lit(_SERIES).alias("section"),
         series_text("metric", decode_labels()).alias("line_text"),
-        F.coalesce("value", F.lit(float("nan"))).alias("value"),
-    )
-    numbered = with_position(series, ["family_no"], ["line_text"]).select(
-        "family_no", (F.col("position") + _HEADER_LINES).alias("line_no"), "line_text", "value"
-    )
-    return numbered.unionByName(
-        families.select("family_no", F.inline(headers)), allowMissingColumns=True
+        "value",
     )
+    return series.unionByName(headers, allowMissingColumns=True)
 
 
-def served_exposition(store: SnapshotStore, instance: str) -> DataFrame:
-    """The lines of all that an instance serves, under the prefix its data was published with."""
-    [prefix] = store.runs(instance).agg(F.max_by("prefix", F.struct("ok", "run_id"))).first()
-    if prefix is None:
-        raise ValueError(f"instance {instance} has logged no run in {store.path}")
-    samples = served_snapshot(store, instance, prefix).withColumnRenamed("label_key", "labels")
-    return render_exposition(samples, builtin_families(store.spark), prefix)
+def _sorted(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return materialize(lines.orderBy(*keys, *_LINE_ORDER))
+
 
+def _numbered(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    numbered = with_sorted_position(lines, [*keys, "family_no"], "line_no")
+    return numbered.select(*keys, "family_no", "line_no", "line_text", "value")
 
-def write_exposition(lines: DataFrame, path: str) -> None:
-    """Write the lines into a new folder, whose part files in name order form the whole text."""
-    ordered = lines.orderBy("family_no", "line_no")
-    ordered.select(F.concat_ws(" ", "line_text", value_text("value"))).write.text(path)
+
+def _whole_line() -> Column:
+    value = F.when(F.col("section") == _SERIES, F.coalesce(value_text("value"), F.lit("NaN")))
+    return F.concat_ws(" ", "line_text", value).alias("line")
 
 
 def run_render_exposition(
@@ -99,6 +156,14 @@ def run_render_exposition(
     )
     samples = metrics_snapshot(read_source_tables(spark, folder), as_of, prefix)
     families = read_table(spark, folder, "metric_families")
-    lines = materialize(render_exposition(samples.unionByName(health_samples), families, prefix))
-    write_exposition(lines, target or scratch_folder(spark, "exposition"))
-    return lines
+    target = target or scratch_folder(spark, "exposition")
+    return render_exposition(samples.unionByName(health_samples), families, target, prefix)
+
+
+def run_served_exposition(
+    spark: SparkSession, folder: str, target: str | None = None, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Write each instance's last good snapshot and present health as its own metrics text."""
+    families = read_table(spark, folder, "metric_families")
+    target = target or scratch_folder(spark, "served-texts")
+    return served_exposition(*read_history(spark, folder), families, target, prefix)

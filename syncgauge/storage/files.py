@@ -35,6 +35,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_folder(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a folder a new, unused path, unless someone else has just done so."""
+    file_system, old = _locate(spark, source)
+    _, new = _locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if not (file_system.exists(new) or file_system.rename(old, new) or file_system.exists(new)):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all; raise FileExistsError if it is there already.
 

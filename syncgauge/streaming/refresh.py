@@ -89,7 +89,7 @@ def refresh_on_timer(
 def _progress(store: SnapshotStore, instance: str) -> tuple[int, datetime | None]:
     """The id of the instance's last logged run, and the `as_of` that it has published."""
     published = F.max(F.when(F.col("ok"), F.col("as_of")))
-    last_run_id, as_of = store.runs(instance).agg(F.max("run_id"), published).first()
+    last_run_id, as_of = store.recent_runs(instance).agg(F.max("run_id"), published).first()
     return last_run_id or 0, as_of
 
 

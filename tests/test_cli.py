@@ -5,6 +5,7 @@ import json
 import pytest
 
 from syncgauge.cli import main
+from syncgauge.functions.times import utc_now
 from syncgauge.reports import reports
 from syncgauge.sources.exports import write_csv_export
 from tests.compare import assert_same_rows
@@ -40,6 +41,13 @@ def test_publish_from_text_exports_under_another_prefix(spark, tmp_path):
     assert ("my_app_running_jobs 4.0",) in spark.read.text(f"{tmp_path}/text").collect()
 
 
+def test_reports_default_to_the_present(spark, tmp_path):
+    jobs = [(1, None, None, None, "failed", utc_now(), None), (2, *EXAMPLE["jobs"][1][1:])]
+    folder = write_tables(tmp_path, jobs=jobs)
+    main(f"run job_outcome_counts {folder} --output {tmp_path}/o".split())
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/o"), [(1, 1, 0, 0)])
+
+
 def test_bad_settings_end_with_a_message(spark, monkeypatch, capsys):
     monkeypatch.delenv("PGHOST", raising=False)
     with pytest.raises(SystemExit, match="2"):

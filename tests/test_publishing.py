@@ -4,12 +4,20 @@ from pathlib import Path
 
 import pytest
 
+from syncgauge.catalog import DEFAULT_PREFIX, FAMILIES
+from syncgauge.functions.labels import in_families
 from syncgauge.functions.times import DAY
 from syncgauge.period import AS_OF
 from syncgauge.plans.collection.snapshot import run_metrics_snapshot
 from syncgauge.plans.monitoring.scrapes import run_ingest_scrapes
-from syncgauge.plans.publishing.exposition import run_render_exposition
+from syncgauge.plans.publishing.exposition import (
+    run_render_exposition,
+    run_served_exposition,
+    served_texts_table,
+)
+from syncgauge.plans.publishing.health import run_last_good_snapshot
 from syncgauge.plans.publishing.publish import publish_snapshot, served_snapshot
+from syncgauge.storage import files
 from syncgauge.storage.snapshots import SnapshotStore
 from tests.compare import assert_same_rows
 from tests.example import EXAMPLE, EXAMPLE_SERIES
@@ -97,7 +105,32 @@ def test_a_stopped_run_is_invisible_and_its_restart_takes_its_place(source, stor
     assert gauges(store)[0]["elt_sync_failed_last_24h"] == (2, 3)
     assert store.history().count() == 2 * EXAMPLE_SERIES
     [read] = {Path(file).parent for file in served_snapshot(store).inputFiles()}
-    assert read.parent.name == "run_id=2"
+    assert read.name == "run_id=2"
+    stored = store.spark.read.parquet(f"{store.path}/history").groupBy("run_id").count()
+    assert_same_rows(stored, [(1, EXAMPLE_SERIES), (2, EXAMPLE_SERIES)])
+    assert [Path(folder).name[:2] for folder in store.unused_folders()] == ["2-"]
+
+
+def test_a_run_that_is_stopped_just_after_its_log_row_is_published(source, store, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "move_folder", lambda *_: None)
+        publish_snapshot(source, store, "main", 1, AS_OF)
+    assert store.unused_folders() == []
+    assert store.history().count() == EXAMPLE_SERIES
+
+
+def test_the_log_is_read_back_only_to_the_newest_success(source, store):
+    for run_id in (1, 100, 200, 300, 400, 500):
+        publish_snapshot(source if run_id == 300 else unreachable, store, "main", run_id, AS_OF)
+    assert_same_rows(store.recent_runs().select("run_id"), [(200,), (300,), (400,), (500,)])
+    served, _ = gauges(store)
+    assert (served["elt_exporter_up"], served["elt_running_jobs"]) == ((500, 0), (300, 4))
+
+
+def test_a_failure_inside_spark_is_logged_by_its_root_cause(source, store):
+    # The file is corrupted on purpose.
+    next(Path(source).glob("jobs.parquet/*")).write_bytes(b"not a Parquet file")
+    assert publish_snapshot(source, store, "main", 1, AS_OF).error_class == "RuntimeException"
 
 
 def test_a_logged_run_is_not_repeated(source, store):
@@ -153,3 +186,24 @@ def test_ingesting_the_written_text_gives_back_the_snapshot(spark, awkward_folde
         scraped.where("metric NOT LIKE 'elt_exporter%'").select("metric", "label_key", "value"),
         run_metrics_snapshot(spark, awkward_folder),
     )
+
+
+def test_each_served_text_reads_back_as_its_last_good_snapshot(spark, awkward_rows, tmp_path):
+    odd = "../a b/é=%"
+    runs = [(odd, 1, AS_OF, 1.0, True, None), (odd, 2, AS_OF, 2.0, False, "TimeoutError")]
+    folder, target = write_tables(tmp_path / "tables", **awkward_rows), str(tmp_path / "texts")
+    run_served_exposition(spark, folder, target)
+    history = [(odd, 1, AS_OF, "elt_running_jobs", "{}", 7.0)]
+    write_tables(folder, collection_runs=runs, metric_history=history)
+    run_served_exposition(spark, folder, target)
+
+    texts = {
+        instance: b"".join(part.read_bytes() for part in sorted(Path(path).glob("part-*"))).decode()
+        for instance, path in served_texts_table(spark, target).read().collect()
+    }
+    assert "gauge\nelt_exporter_up 0.0\n" in texts[odd] and "\nelt_running_jobs 7.0\n" in texts[odd]
+    scrapes = [(n, instance, AS_OF, 200, body) for n, (instance, body) in enumerate(texts.items())]
+    scraped = run_ingest_scrapes(spark, write_tables(tmp_path, scrapes=scrapes))
+    known = in_families(DEFAULT_PREFIX, *(family.suffix for family in FAMILIES))
+    served = run_last_good_snapshot(spark, folder).where(known).drop("good_run_id")
+    assert_same_rows(scraped.select(served.columns), served)
