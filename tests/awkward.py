@@ -34,6 +34,7 @@ ODD_OUTPUTS += [
         "none",
     )
 ]
+STREAM_NAMES = ['"a"', '"a"', '"A"', '""', "7", "null"]
 VALUES = [0.0, 0.0, 1.0, 4.0, 9.0, 9.0, 35.0, 2000.0, 2500.5, None, float("nan"), float("inf")]
 
 SCRAPE_LINES = [
@@ -79,7 +80,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     config_ids = ids + ["c0"] * 24 + [None, None, "", "C1", "gone", LONG_ID + "3"]
     jobs = [(number, *_job(dice, config_ids, "01-31")) for number in range(1, 700)]
     runs = _runs(dice)
-    return {
+    tables = {
         "actors": actors,
         "connections": connections,
         "jobs": jobs,
@@ -103,6 +104,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("unreported", "elt_queue_depth", ">", 0.0, 0),
         ],
     }
+    tables["attempts"] += _with_repeats(dice, [_attempt_with_streams(dice) for _ in range(60)])
+    tables["scrapes"] += _with_repeats(dice, [_cached_scrape(dice, n) for n in range(100, 160)])
+    return tables
 
 
 def _time(dice: random.Random, anchor: str, nullable: bool = True):
@@ -123,6 +127,13 @@ def _attempt(dice: random.Random) -> tuple:
     return job_id, _time(dice, "01-31"), _time(dice, "01-31"), output
 
 
+def _attempt_with_streams(dice: random.Random) -> tuple:
+    entry = '{"stream":%s,"stats":{"recordsEmitted":%s,"recordsCommitted":%s}}'
+    entries = [entry % (name, *dice.choices(LEAVES, k=2)) for name in STREAM_NAMES]
+    listed = ",".join(dice.choices([*entries, "3", "null", '{"stream":"b"}'], k=dice.randrange(6)))
+    return *_attempt(dice)[:3], '{"sync":{"standardSyncOutput":{"streamStats":[%s]}}}' % listed
+
+
 def _change(dice: random.Random, change_id: int, config_ids: list) -> tuple:
     op = dice.choice(["insert", "update", "update", "update", "delete"])
     job_id = 7 if dice.random() < 0.33 else dice.randrange(640, 760)
@@ -177,6 +188,12 @@ def _scrape(dice: random.Random, scrape_id: int) -> tuple:
     return scrape_id, dice.choice("pq"), scraped_at, status, dice.choice([body] * 9 + [None])
 
 
+def _cached_scrape(dice: random.Random, scrape_id: int) -> tuple:
+    health = zip(catalog.HEALTH_GAUGES, (dice.choice("1110"), dice.choice("5556"), "0.5"))
+    lines = dice.choices(SCRAPE_LINES, k=4) + [f"elt_{name} {value}" for name, value in health]
+    return *_scrape(dice, scrape_id)[:3], 200, "\n".join(lines) + "\n"
+
+
 def _with_repeats(dice: random.Random, rows: list[tuple]) -> list[tuple]:
     repeated = rows + dice.choices(rows, k=len(rows) // 8) + rows[:1] * 30
     dice.shuffle(repeated)

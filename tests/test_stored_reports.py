@@ -6,12 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from syncgauge.period import AS_OF
+from syncgauge.plans.collection.snapshot import metrics_snapshot
+from syncgauge.plans.history.from_scrapes import rebuilt_tables
 from syncgauge.plans.history.upkeep import history_table
 from syncgauge.plans.monitoring.scrapes import scrape_quarantine_table
 from syncgauge.plans.publishing.health import last_good_snapshot
-from syncgauge.plans.warehouse import attempt_facts, backfill, job_copy
+from syncgauge.plans.warehouse import attempt_facts, backfill, job_archive, job_copy
 from syncgauge.reports import defining_sql, reports
-from syncgauge.sources.tables import read_history
+from syncgauge.sources.tables import read_history, read_source_tables
 from syncgauge.storage import files
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.example import EXAMPLE
@@ -19,8 +22,10 @@ from tests.tables import at, stats, table, write_tables
 
 # The tables that grow between the loads of each report.
 GROWING = {
+    "archive_job_history": ["jobs", "attempts"],
     "attempt_facts": ["attempts"],
     "connection_name_versions": ["metric_history", "collection_runs"],
+    "history_from_scrapes": ["scrapes"],
     "history_hourly_rollup": ["metric_history", "collection_runs"],
     "ingest_scrapes": ["scrapes"],
     "last_sync_backfill": ["attempts"],
@@ -84,13 +89,76 @@ def test_a_later_load_does_not_need_purged_samples(
     assert_matches_sql(updated, awkward_folder, defining_sql(name))
 
 
-def test_a_straggler_does_not_replace_an_hour_whose_samples_are_gone(spark, tmp_path):
+def after_loads(spark, tmp_path, name, *loads):
+    """The report after it was given each (history, runs) by itself."""
+    for number, (history, runs) in enumerate(loads):
+        folder = write_tables(tmp_path / str(number), metric_history=history, collection_runs=runs)
+        result = reports()[name](spark, folder, str(tmp_path / "target"))
+    return result
+
+
+@pytest.mark.parametrize("name", FROM_HISTORY)
+def test_loads_of_new_rows_equal_one_build(spark, awkward_rows, awkward_folder, tmp_path, name):
+    history, runs = awkward_rows["metric_history"], awkward_rows["collection_runs"]
+    result = after_loads(spark, tmp_path, name, *((history[n::2], runs[n::2]) for n in range(2)))
+    assert_matches_sql(result, awkward_folder, defining_sql(name))
+
+
+def test_a_straggler_joins_an_hour_whose_samples_are_gone(spark, tmp_path):
     runs = [("i", number, at("01-30 10:00"), 1.0, True, None) for number in range(3)]
-    samples = [(*run[:3], "m", "{}", 7.0) for run in runs]
-    for name, history in (("first", samples[:2]), ("second", samples[2:])):
-        folder = write_tables(tmp_path / name, metric_history=history, collection_runs=runs)
-        hours = reports()["history_hourly_rollup"](spark, folder, str(tmp_path / "target"))
-    assert_same_rows(hours.select("sample_count"), [(2,)])
+    samples = [(*run[:3], "m", "{}", value) for run, value in zip(runs, (1.0, 2.0, 90.0))]
+    # Run 0 loses a repeat to retention and gains a late row, so its number of rows stays the same.
+    late = [samples[0], (*runs[0][:3], "late", "{}", 5.0), samples[2]]
+    loads = (samples[:2] * 2, runs), (late, runs), (late, runs)
+    hours = after_loads(spark, tmp_path, "history_hourly_rollup", *loads)
+    figures = hours.drop("instance", "label_key", "hour_start")
+    assert_same_rows(figures, [("m", 3, 1, 90, 31, 90), ("late", 1, 5, 5, 5, 5)])
+
+
+def test_a_late_run_unites_a_version_whose_samples_are_gone(spark, tmp_path):
+    labels = '{"connection_id":"c","connection_name":"n","source_name":"s","destination_name":"d"}'
+    runs = [("i", number, at(f"01-0{number}"), 1.0, True, None) for number in (1, 3, 4, 2)]
+    rows = [(*run[:3], "elt_connection_info", labels, 1.0) for run in runs]
+    loads = (rows[:3], runs[:3]), (rows[2:], runs)
+    versions = after_loads(spark, tmp_path, "connection_name_versions", *loads)
+    assert_same_rows(versions, [("i", "c", 1, "n", "s", "d", at("01-01"), None, 4)])
+
+
+def test_a_late_series_adds_to_its_day_however_often_it_is_loaded(spark, tmp_path):
+    rows = [("i", 1, at("01-30"), "m", f'{{"n":"{number}"}}', 1.0) for number in range(11)]
+    loads = (rows[:10] + rows[:2], []), (rows[10:], []), (rows[10:] + rows[:1], [])
+    days = after_loads(spark, tmp_path, "approx_series_cardinality", *loads)
+    assert_same_rows(days, [("m", date(2024, 1, 30), 13, 11, 11)])
+
+
+def test_archiving_in_two_steps_loses_no_row_and_changes_no_gauge(spark, awkward_folder, tmp_path):
+    source = read_source_tables(spark, awkward_folder)
+    stored = job_archive.job_archive_table(spark, str(tmp_path), id_span=200)
+    job_archive.archive_job_history(stored, source.jobs, source.attempts, at("01-20"))
+    job_archive.archive_job_history(stored, *job_archive.working_set(stored), AS_OF)
+
+    working, archived = job_archive.working_set(stored), job_archive.archived_set(stored)
+    reasons = job_archive.archive_reasons(source.jobs, source.attempts, AS_OF).collect()
+    needed = {row.job_id for row in reasons if not row.archived}
+    for whole, kept, put_away in zip((source.jobs, source.attempts), working, archived):
+        rows = whole.collect()
+        assert_same_rows(kept, [row for row in rows if row[0] in needed])
+        assert_same_rows(put_away, [row for row in rows if row[0] not in needed])
+    light = source._replace(jobs=working[0], attempts=working[1])
+    assert_same_rows(metrics_snapshot(light, AS_OF), metrics_snapshot(source, AS_OF))
+
+
+def test_rebuilt_history_has_each_series_from_its_first_scrape(spark, tmp_path):
+    health = "x_exporter_up 1\nx_exporter_last_success_timestamp_seconds 5\n"
+    health += "x_exporter_last_collection_duration_seconds 2\n"
+    scrapes = [(9, "i", at("01-01"), 200, f"{health}a NaN\n")]
+    scrapes += [(1, "i", at("01-02"), 200, f"{health}a 1\nb 3\n")]
+    target = str(tmp_path / "target")
+    reports()["history_from_scrapes"](spark, write_tables(tmp_path, scrapes=scrapes), target)
+    history, runs = (stored.read() for stored in rebuilt_tables(spark, target))
+    run = "i", 1, at("01-01")
+    assert_same_rows(runs, [(*run, 2, True, None)])
+    assert_same_rows(history, [(*run, "a", "{}", None), (*run, "b", "{}", 3)])
 
 
 def test_retention_keeps_serving_through_a_stop_and_settles(
@@ -191,3 +259,11 @@ def test_an_older_change_neither_overwrites_nor_revives(spark, tmp_path):
     changed = job_copy.current_jobs(copy).where("last_change_id IS NOT NULL")
     assert_same_rows(changed.select("id", "status", "last_change_id"), [(2, "failed", 6)])
     assert len({Path(file).parent for file in set(copy.read().inputFiles()) - seeded}) == 1
+
+
+def test_one_change_rewrites_only_its_span_of_ids(spark, tmp_path):
+    copy = job_copy.job_copy_table(spark, str(tmp_path), id_span=100)
+    job_copy.seed_job_copy(copy, table(spark, "jobs", [(n, *[None] * 6) for n in range(3000)]))
+    change = (1, "update", at("02-01"), 1234, None, None, None, "failed", None, None)
+    rewritten = job_copy.merge_job_changes(copy, table(spark, "job_changes", [change]))
+    assert copy.read(rewritten).count() == 100
