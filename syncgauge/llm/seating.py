@@ -70,7 +70,9 @@ class Prior:
             low, high = np.where(short, middle, low), np.where(short, high, middle)
         mean = weights / self.discount * -np.expm1(-self.discount * tilt)
         variance_lost = customers / (1 + rest * np.expm1(tilt))
-        trials = np.clip(np.rint(mean**2 / variance_lost), 1, 2.0**53).astype(np.int64)
+        # A smaller chance would be as good as Poisson too, but is lost to rounding in the draw.
+        chance = np.maximum(variance_lost / mean, 1e-6)
+        trials = np.maximum(np.rint(mean / chance), 1).astype(np.int64)
         return np.minimum(rng.binomial(trials, np.minimum(mean / trials, 1)), customers)
 
 
