@@ -63,6 +63,7 @@ def write_archives(
 
     A null html is empty, a null URL is about:blank, and a null time is `UNKNOWN_TIME`. A null id
     is less than any other. A repeated row gives the same record again. Other columns are ignored.
+    A long page is stored whole, and an empty table gives an empty manifest.
     """
     time = F.lit(None) if captured_at is None else captured_at
     text = F.coalesce(time.cast("timestamp_ntz").cast("string"), F.lit(str(UNKNOWN_TIME)))

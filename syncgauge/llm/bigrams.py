@@ -9,19 +9,21 @@ Words are known by a 64-bit hash. Among a billion distinct words, the chance tha
 confused is 3 %.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncgauge.llm.arrays import positions_by_key, run_heads
-from syncgauge.llm.blobs import BLOBS, Columns, blob_rows, gather, pack
-from syncgauge.llm.corpus import save_stage, total_bytes, utf8
+from syncgauge.llm.arrays import mix, positions_by_key, run_heads
+from syncgauge.llm.blobs import BLOBS, Columns, Route, blob_rows, gather, pack
+from syncgauge.llm.corpus import as_table, save_stage, total_bytes, utf8
 from syncgauge.llm.texts import Texts, text_batches, word_keys
 
 # The token that ends every text. It is also the context of a text's first token.
@@ -29,6 +31,62 @@ END = 0
 
 BATCH_BYTES = 16 * 2**20
 _ENTRIES_AT_ONCE = 2_000_000
+_RELAYED_AT_ONCE = 1_000_000
+
+# With more stripes than this, pairs go first to their row of the grid and from there to their block.
+MAX_DIRECT_STRIPES = 48
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The way of pairs to their blocks, of which all but the `busy` have `usual` replicas.
+
+    On the way, a blob holds the name of its batch, a number per pair, and the pairs' *spelling*:
+    the distinct contexts, the distinct words, and each pair's index into either.
+    """
+
+    stripes: int
+    usual: int = 1
+    busy: dict[int, int] = field(default_factory=dict)
+
+    def split(
+        self, contexts: np.ndarray, words: np.ndarray, name: np.ndarray, hop: int = 0
+    ) -> Iterator[tuple[int, np.ndarray, Columns]]:
+        """The key of each next stop, with the positions and the spelling of its pairs."""
+        side, origin = self.stripes, int(name[0])
+        route = Route(side, 2) if side > MAX_DIRECT_STRIPES else Route(side**2, 1)
+        blocks = (contexts % side).astype(np.int32) * side + (words % side).astype(np.int32)
+        for key, at in positions_by_key(route.stops(hop, blocks, origin)):
+            if hop == route.hops - 1:
+                key += origin % self.busy.get(key, self.usual) * side**2
+            own_contexts, context_of = np.unique(contexts[at], return_inverse=True)
+            own_words, word_of = np.unique(words[at], return_inverse=True)
+            yield key, at, [own_contexts, own_words, context_of, word_of]
+
+    def delivered(self, sent: DataFrame) -> DataFrame:
+        """The blobs of a first `split`, keyed by their blocks."""
+        return gather(sent, self._relay, BLOBS) if self.stripes > MAX_DIRECT_STRIPES else sent
+
+    def replicated(self, of_blocks: DataFrame) -> DataFrame:
+        """Each block's blob under the keys of all its replicas."""
+        count, blocks = F.lit(self.usual), self.stripes**2
+        if self.busy:
+            busy = F.from_json(F.lit(json.dumps(self.busy)), "map<string, long>")
+            count = F.coalesce(F.try_element_at(busy, F.col("key").cast("string")), count)
+        keys = F.sequence(F.col("key"), count.cast("long") * blocks - 1, F.lit(blocks))
+        return of_blocks.select(F.explode(keys).alias("key"), "blob")
+
+    def _relay(self, _: int, __: dict, blobs: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        for first in blobs:
+            held, size = [], 0
+            for name, numbers, contexts, words, context_of, word_of in chain([first], blobs):
+                held.append((name, numbers, contexts[context_of], words[word_of]))
+                if (size := size + len(numbers)) >= _RELAYED_AT_ONCE:
+                    break
+            names, numbers, contexts, words = map(np.concatenate, zip(*held))
+            name = name_of(np.append(names, contexts[0]))
+            parts = self.split(contexts, words, name, hop=1)
+            yield blob_rows({key: pack(name, numbers[at], *spelled) for key, at, spelled in parts})
 
 
 @dataclass(frozen=True)
@@ -49,7 +107,7 @@ class BigramCounts:
 
 def count_bigrams(documents: DataFrame, block_bytes: int) -> BigramCounts:
     """Count all tokens and pairs of all texts, in blocks of about `block_bytes` of text each."""
-    texts = documents.select(utf8().alias("text"))
+    texts = as_table(documents.select(utf8().alias("text")))
     stripes = math.isqrt(total_bytes(texts) // block_bytes) + 1
     counted = f"{BLOBS}, tokens long, size long"
 
@@ -58,7 +116,8 @@ def count_bigrams(documents: DataFrame, block_bytes: int) -> BigramCounts:
     tokens, distinct = vocabulary.agg(F.sum("tokens"), F.sum("size")).first()
 
     sides = {"contexts": to_rows(vocabulary, stripes), "words": to_columns(vocabulary, stripes)}
-    pairs = texts.mapInArrow(partial(_send_pairs, stripes), BLOBS)
+    grid = Grid(stripes)
+    pairs = grid.delivered(texts.mapInArrow(partial(_send_pairs, grid), BLOBS))
     pairs = save_stage(gather(pairs, _add_pairs, counted, sides))
     return BigramCounts(stripes, tokens or 0, distinct or 0, vocabulary, pairs)
 
@@ -77,22 +136,14 @@ def to_columns(of_stripes: DataFrame, stripes: int, blob: str = "blob") -> DataF
 
 
 def tokens_of(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all tokens, and how many each text has."""
+    """The keys of all tokens, and how many each text has. Rolled by one, they are the contexts."""
     keys, words = word_keys(texts)
     return np.insert(keys, np.cumsum(words), END), words + 1
 
 
-def pairs_by_block(tokens: np.ndarray, stripes: int) -> Iterator[tuple[int, np.ndarray, Columns]]:
-    """Each block, the positions of its tokens, and the columns that spell their pairs.
-
-    Those are the distinct contexts, the distinct words, and each token's index into either.
-    """
-    stripe = (tokens % stripes).astype(np.int32)
-    for block, at in positions_by_key(np.roll(stripe, 1) * stripes + stripe):
-        # The tokens close with an end, which thus is the context of the first.
-        contexts, context_of = np.unique(tokens[at - 1], return_inverse=True)
-        words, word_of = np.unique(tokens[at], return_inverse=True)
-        yield block, at, [contexts, words, context_of, word_of]
+def name_of(contents: np.ndarray) -> np.ndarray:
+    """One non-negative number that depends on all of a batch's contents."""
+    return (mix(contents).sum(keepdims=True) >> 1).view(np.int64)
 
 
 def _send_words(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,13 +158,14 @@ def _add_words(stripe: int, _: dict, blobs: Iterator[Columns]) -> Iterator[pa.Re
     yield blob_rows({stripe: pack(keys, counts)}, tokens=counts.sum(), size=len(keys))
 
 
-def _send_pairs(stripes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_pairs(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in text_batches(batches, BATCH_BYTES):
-        blobs = {}
-        for block, _, spelled in pairs_by_block(tokens_of(texts)[0], stripes):
+        tokens, lengths = tokens_of(texts)
+        name, blobs = name_of(tokens[np.cumsum(lengths) - lengths]), {}
+        for key, _, spelled in grid.split(np.roll(tokens, 1), tokens, name):
             contexts, words, context_of, word_of = spelled
             pairs, counts = np.unique(context_of << 32 | word_of, return_counts=True)
-            blobs[block] = pack(contexts, words, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+            blobs[key] = pack(name, counts, contexts, words, pairs >> 32, pairs & 0xFFFFFFFF)
         yield blob_rows(blobs)
 
 
@@ -123,7 +175,7 @@ def _add_pairs(
     all_contexts, all_words = sides["contexts"][0], sides["words"][0]
 
     def placed(blob: Columns) -> Columns:
-        contexts, words, context_of, word_of, counts = blob
+        _, counts, contexts, words, context_of, word_of = blob
         rows = np.searchsorted(all_contexts, contexts) * len(all_words)
         return [rows[context_of] + np.searchsorted(all_words, words)[word_of], counts]
 
@@ -133,7 +185,7 @@ def _add_pairs(
 
 
 def _add_up(parts: Iterable[Columns]) -> Columns:
-    """Merge sorted (keys, counts), in memory that follows the distinct keys and not the parts."""
+    """Add up (keys, counts) by key, in memory that follows the distinct keys and not the parts."""
 
     def merged(held: list[Columns]) -> Columns:
         keys, counts = map(np.concatenate, zip(*held))

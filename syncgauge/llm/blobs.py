@@ -3,11 +3,16 @@
 Some operators shuffle an item for every word or every few bytes of the corpus. As Spark rows those
 would take many times the size of the text. Here a task sends one compressed *blob* of columns to
 each key, in a frame of `BLOBS`.
+
+A larger corpus needs more keys, and a blob for each would shrink to a single item. So beyond a few
+hundred keys the items follow a `Route` of several shuffles, in which blobs stay large.
 """
 
+import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import groupby
+from dataclasses import dataclass
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,6 +25,9 @@ from syncgauge.operators.frames import union_all
 
 BLOBS = "key long, blob binary"
 
+# The most keys that one batch of items is divided among.
+DEFAULT_FAN_OUT = 320
+
 Columns = list[np.ndarray | bytes]
 Work = Callable[[int, dict[str, Columns], Iterator[Columns]], Iterable[pa.RecordBatch]]
 
@@ -28,6 +36,29 @@ _COLUMN, _PLANE = "<qqB", "<I"
 _RAW_BYTES = -1
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to `base ** hops` destinations, in which each shuffle settles one more digit."""
+
+    base: int
+    hops: int
+
+    @classmethod
+    def to(cls, destinations: int, fan_out: int) -> "Route":
+        """The shortest route to at least so many destinations."""
+        hops = next(hops for hops in count(1) if max(fan_out, 2) ** hops >= destinations)
+        return cls(math.ceil(destinations ** (1 / hops) - 1e-9), hops)
+
+    @property
+    def destinations(self) -> int:
+        return self.base**self.hops
+
+    def stops(self, hop: int, destinations: np.ndarray, origin: int) -> np.ndarray:
+        """The keys for a hop (from 0). The open digits are the sender's, which spreads the load."""
+        unsettled = self.base ** (self.hops - hop - 1)
+        return destinations // unsettled * unsettled + origin % unsettled
+
+
 def pack(*columns: np.ndarray | bytes) -> bytes:
     """Compress byte strings and integer arrays, the latter one byte position at a time."""
     compress = zstandard.ZstdCompressor(level=1).compress
@@ -83,8 +114,9 @@ def gather(
 ) -> DataFrame:
     """Call `work(key, sides, blobs)` for each key of `stream`, with everything unpacked.
 
-    The blobs of the stream arrive one by one, so a key may have any number of them. A side has at
-    most one blob per key, and is left out of the dictionary where it has none.
+    The blobs of the stream arrive one by one, so a key may have any number of them, and in the same
+    order for every try of a task. A side has at most one blob per key, and is left out of the
+    dictionary where it has none.
     """
     names = list(sides or {})
     frames = [*(sides or {}).values(), stream]
@@ -108,4 +140,6 @@ def gather(
                 else:
                     yield from work(key, held, blobs)
 
-    return rows.repartition("key").sortWithinPartitions("key", "role").mapInArrow(run, schema)
+    dealt = rows.withColumn("digest", F.xxhash64("blob")).repartition("key")
+    in_order = dealt.sortWithinPartitions("key", "role", "digest")
+    return in_order.drop("digest").mapInArrow(run, schema)

@@ -42,6 +42,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """The rows in a form that can be read often, and in the same order by every try of a task.
+
+    A scan is that already. Rows that come out of a shuffle are saved.
+    """
+    is_scan = "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    return rows if is_scan else save_stage(rows)
+
+
 def save_stage(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, free the shuffles behind them and go on from the copy.
 

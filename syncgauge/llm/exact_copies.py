@@ -45,7 +45,8 @@ def exact_copies(documents: DataFrame, prefix_bytes: int = DEFAULT_PREFIX_BYTES)
 
     Of equal texts the largest `doc_id` is kept, and a null id only if there is no other. A null
     text equals the empty one. A repeated row counts each time and gets the same verdict each
-    time. Other columns are carried along, unless one of the three new ones replaces them.
+    time. Other columns are carried along, unless one of the three new ones replaces them. Long
+    texts are compared whole, and an empty table gives no rows.
     """
     digest, group = spare_name(documents, "digest"), spare_name(documents, "copies")
     rows = save_stage(_with_digest(documents, digest, prefix_bytes).drop("text"))

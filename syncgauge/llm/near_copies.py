@@ -48,6 +48,7 @@ def near_copies(
 
     Rows with one id are one document, and if their texts differ, one text stands for all. Rows
     with a null id cannot be linked and give one row with a null class. Other columns are ignored.
+    Long texts are compared whole, and an empty table gives no rows.
     """
     texts = id_and_bytes(documents).withColumn("version", F.xxhash64("text"))
     schema = "doc_id long, version long, digest binary, shingles long, signature binary"

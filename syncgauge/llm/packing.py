@@ -30,7 +30,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int = DEFAULT_GROUPS)
 
     Every row gets a place of its own, also a repeated one or one with a null id. A length that is
     null or does not fit is an error. Other columns are carried along, unless one of the two new
-    ones replaces them.
+    ones replaces them. Pieces of equal length are placed by id, and an empty table gives no rows.
     """
     rank, place = spare_name(pieces, "rank"), spare_name(pieces, "place")
     pieces = save_stage(pieces)

@@ -6,7 +6,6 @@ probability is the mean of its predictive probabilities under all sampled seatin
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.llm.arrays import mix
-from syncgauge.llm.bigrams import BATCH_BYTES, pairs_by_block, to_columns, to_rows, tokens_of
+from syncgauge.llm.arrays import run_heads
+from syncgauge.llm.bigrams import BATCH_BYTES, Grid, name_of, to_columns, to_rows, tokens_of
 from syncgauge.llm.blobs import BLOBS, Columns, blob_rows, gather, pack
-from syncgauge.llm.corpus import id_and_bytes, read_documents, save_stage, total_bytes
+from syncgauge.llm.corpus import as_table, id_and_bytes, read_documents, save_stage, total_bytes
 from syncgauge.llm.pitman_yor import DEFAULT_BLOCK_BYTES, LanguageModel, Root, train_language_model
 from syncgauge.llm.seating import Prior
 from syncgauge.llm.texts import text_batches
@@ -31,27 +30,6 @@ _NULL_ID = -(2**63)
 _SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
-@dataclass(frozen=True)
-class _Replicas:
-    """How many tasks share the tokens of a block: `usual`, or more for the `busy` blocks."""
-
-    blocks: int
-    usual: int
-    busy: dict[int, int]
-
-    def key(self, block: int, batch: int) -> int:
-        return batch % self.busy.get(block, self.usual) * self.blocks + block
-
-    def of(self, blobs: DataFrame) -> DataFrame:
-        """Each block's blob under all its keys."""
-        count = F.lit(self.usual)
-        if self.busy:
-            busy = F.map_from_arrays(F.lit(list(self.busy)), F.lit(list(self.busy.values())))
-            count = F.coalesce(F.try_element_at(busy, F.col("key").cast("int")), count)
-        keys = F.sequence(F.col("key"), count.cast("long") * self.blocks - 1, F.lit(self.blocks))
-        return blobs.select(F.explode(keys).alias("key"), "blob")
-
-
 def score_documents(
     model: LanguageModel, documents: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES
 ) -> DataFrame:
@@ -60,11 +38,12 @@ def score_documents(
     Tokens are the words, with A-Z lower-cased, and one end; a null or empty text has just the end.
     `score` is the model's log10 probability of the text, and `base_score` that of add-one
     unigrams. Rows with one id, null included, are scored as one document, so a repeated row counts
-    each time. Other columns are ignored.
+    each time. A long text is scored whole, other columns are ignored, and no rows give no rows.
     """
     counts, stripes = model.counts, model.counts.stripes
-    texts = id_and_bytes(documents).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
-    replicas = _plan_replicas(model, total_bytes(texts) / block_bytes)
+    texts = as_table(id_and_bytes(documents))
+    texts = texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
+    grid = _plan_replicas(model, total_bytes(texts) / block_bytes)
 
     sides = {
         "contexts": to_rows(counts.vocabulary, stripes),
@@ -75,9 +54,9 @@ def score_documents(
         sides[f"contexts {sample}"] = to_rows(seating.contexts, stripes)
         sides[f"words {sample}"] = to_columns(seating.words, stripes)
         sides[f"pairs {sample}"] = seating.pairs
-    sides = {name: replicas.of(blobs) for name, blobs in sides.items()}
+    sides = {name: grid.replicated(blobs) for name, blobs in sides.items()}
 
-    tokens = texts.mapInArrow(partial(_send_tokens, stripes, replicas), BLOBS)
+    tokens = grid.delivered(texts.mapInArrow(partial(_send_tokens, grid), BLOBS))
     roots = [seating.root for seating in model.seatings]
     score = partial(_score_block, model.context_prior, roots, counts.tokens)
     parts = gather(tokens, score, BLOBS, sides)
@@ -96,7 +75,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
 
 
-def _plan_replicas(model: LanguageModel, tasks: float) -> _Replicas:
+def _plan_replicas(model: LanguageModel, tasks: float) -> Grid:
     """Replicate the blocks that would get over twice a task's share, going by the training texts.
 
     Those hold a very common word or pair, or the model is small next to the texts to score.
@@ -105,22 +84,18 @@ def _plan_replicas(model: LanguageModel, tasks: float) -> _Replicas:
     usual = max(math.ceil(tasks / blocks / 2), 1)
     needed = F.ceil(F.col("tokens") / tokens * tasks / 2)
     busy = model.counts.pairs.where(needed > usual).select("key", needed).collect()
-    return _Replicas(blocks, usual, dict(busy))
+    return Grid(model.counts.stripes, usual, dict(busy))
 
 
-def _send_tokens(
-    stripes: int, replicas: _Replicas, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A blob names its batch, whose sums meet again, and its documents with their token counts."""
+def _send_tokens(grid: Grid, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token takes its document's id along. The sums of a batch meet again under its name."""
     for batch, texts in text_batches(batches, BATCH_BYTES):
         ids = batch["doc_id"].to_numpy()
-        name = (mix(ids[:1]) >> 1).view(np.int64)
         tokens, lengths = tokens_of(texts)
-        ends, blobs = np.cumsum(lengths), {}
-        for block, at, spelled in pairs_by_block(tokens, stripes):
+        name, ends, blobs = name_of(ids), np.cumsum(lengths), {}
+        for key, at, spelled in grid.split(np.roll(tokens, 1), tokens, name):
             shares = np.diff(np.searchsorted(at, ends), prepend=0)
-            blob = pack(name, np.diff(ids[shares > 0], prepend=0), shares[shares > 0], *spelled)
-            blobs[replicas.key(block, int(name[0]))] = blob
+            blobs[key] = pack(name, np.repeat(ids, shares), *spelled)
         yield blob_rows(blobs)
 
 
@@ -144,7 +119,7 @@ def _score_block(
     all_pairs, pair_customers, pair_tables = table("pairs", 1)
     np.cumsum(all_pairs, out=all_pairs)
 
-    for name, id_steps, shares, contexts, words, context_of, word_of in blobs:
+    for name, ids, contexts, words, context_of, word_of in blobs:
         contexts, words = _places(all_contexts, contexts), _places(all_words, words)
         context, word = contexts[context_of], words[word_of]
         spelled = np.where((context < 0) | (word < 0), -1, context * len(all_words) + word)
@@ -157,7 +132,8 @@ def _score_block(
             chances += prior.predict(customers, tables[pair], guests, totals[context], parent)
         add_one = (word_counts[words] + 1.0) / (training_tokens + 1 / roots[0].uniform)
 
-        starts = np.cumsum(shares) - shares
+        starts = np.flatnonzero(run_heads(ids))
+        id_steps, shares = np.diff(ids[starts], prepend=0), np.diff(starts, append=len(ids))
         known = np.add.reduceat(word >= 0, starts, dtype=np.int64)
         scores = [
             np.rint(np.add.reduceat(logs, starts) / _SCORE_UNIT)

@@ -150,7 +150,8 @@ def with_verdict(
 
     The rows have `lang`, `source` and the `text_counts`. A null language or source is one of its
     own, repeated rows count each time, and a value that ties with its fence passes. A column named
-    like `verdict` is replaced.
+    like `verdict` is replaced. Null and empty texts fail outright, long ones are counted whole, and
+    an empty table gives no rows.
     """
     measured = save_stage(measured)
     thresholds = adaptive_thresholds(signal_sketches(measured, counts), spreads, min_texts)

@@ -1,12 +1,14 @@
 """Removing text that an earlier document has too, by a depth-limited radix sort of all suffixes.
 
 A full suffix array would order suffixes to their ends, but only their first `width` bytes decide
-whether they start a repeat. The sort's first pass is the shuffle: windows go to buckets by their
-anchor (see `windows`). Each bucket is then sorted digit by digit, and the groups that stay equal
-through the last digit are exactly the repeated windows. Hashes only route and order; bytes decide.
+whether they start a repeat. The sort's first passes are shuffles: windows go to buckets by the
+digits of their anchor's hash (see `windows`), in one pass for a gigabyte and three for 100 TB. Each
+bucket is then sorted digit by digit in memory, and the groups that stay equal through the last
+digit are exactly the repeated windows. Hashes only route and order; bytes decide.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.llm.arrays import merge_ranges, offsets_of, positions_by_key, stretches
-from syncgauge.llm.blobs import BLOBS, Columns, blob_rows, gather, pack
-from syncgauge.llm.corpus import id_and_bytes, read_documents, save_stage, total_bytes
+from syncgauge.llm.arrays import merge_ranges, mix, offsets_of, positions_by_key, stretches
+from syncgauge.llm.blobs import BLOBS, DEFAULT_FAN_OUT, Columns, Route, blob_rows, gather, pack
+from syncgauge.llm.corpus import as_table, id_and_bytes, read_documents, save_stage, total_bytes
 from syncgauge.llm.texts import Texts, text_batches
 from syncgauge.llm.windows import Segments, Spans, WindowSorter
 
@@ -41,18 +43,27 @@ def remove_repeats(
     width: int = DEFAULT_WIDTH,
     bucket_bytes: int = DEFAULT_BUCKET_BYTES,
     probe_share: float = DEFAULT_PROBE_SHARE,
+    fan_out: int = DEFAULT_FAN_OUT,
 ) -> DataFrame:
     """Cut out every `width`-byte string that a document with a smaller `doc_id` also contains.
 
     Returns a row per input row: `doc_id`, `n_bytes`, the maximal removed `spans` (start, end) and
     the `kept` bytes, which need not be valid UTF-8. Repeats within one document stay.
 
-    A null text is empty. A row with a null id is left alone and causes no removal. Rows with one
-    id are one document: each loses the spans found in any of them. Other columns are ignored.
+    A null text is empty, and a long one is searched whole. A row with a null id is left alone and
+    causes no removal. Rows with one id are one document: each loses the spans found in any of them.
+    Other columns are ignored, and an empty table gives no rows.
     """
-    texts = id_and_bytes(documents)
+    sorter, texts = WindowSorter(width), as_table(id_and_bytes(documents))
     named = texts.where(F.col("doc_id").isNotNull())
-    spans = save_stage(_repeated_spans(named, WindowSorter(width), bucket_bytes, probe_share))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    route = Route.to(max(total_bytes(named) // bucket_bytes + 1, cores), fan_out)
+    dealer = _Dealer(sorter, route, _crowded_anchors(named, sorter, bucket_bytes, probe_share))
+
+    dealt = named.mapInArrow(dealer.send, BLOBS)
+    for hop in range(1, route.hops):
+        dealt = gather(dealt, partial(dealer.relay, hop), BLOBS)
+    spans = save_stage(gather(dealt, partial(_sort_bucket, sorter), "doc_id long, span long"))
     # A document has no more distinct spans than bytes.
     of_document = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     unnamed = texts.where(F.col("doc_id").isNull())
@@ -60,15 +71,54 @@ def remove_repeats(
     return marked.mapInArrow(_cut_spans, _CLEANED)
 
 
-def _repeated_spans(
-    texts: DataFrame, sorter: WindowSorter, bucket_bytes: int, probe_share: float
-) -> DataFrame:
-    """(doc_id, span) with the start in the high and the end in the low half; spans may overlap."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    buckets = max(total_bytes(texts) // bucket_bytes + 1, cores)
-    crowded = _crowded_anchors(texts, sorter, bucket_bytes, probe_share)
-    dealt = texts.mapInArrow(partial(_deal, sorter, buckets, crowded), BLOBS)
-    return gather(dealt, partial(_sort_bucket, sorter), "doc_id long, span long")
+@dataclass(frozen=True)
+class _Dealer:
+    """Sends segments to the bucket of their anchor, but the windows of `crowded` ones by content.
+
+    Repeats that meet on the way are settled at once. Their spans go on under negative keys.
+    """
+
+    sorter: WindowSorter
+    route: Route
+    crowded: np.ndarray
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segments, settled in map(self.sorter.collapse, _all_segments(self.sorter, batches)):
+            origin = int(mix(segments.document + segments.start).sum())
+            yield from self._deal(0, origin, segments, settled)
+
+    def relay(
+        self, hop: int, key: int, _: dict, blobs: Iterator[Columns]
+    ) -> Iterator[pa.RecordBatch]:
+        if key < 0:
+            yield from (blob_rows({key: pack(*spans)}) for spans in blobs)
+            return
+        arrivals = _in_bulk(_unpacked(self.sorter, blob) for blob in blobs)
+        for segments, settled in map(self.sorter.collapse, arrivals):
+            yield from self._deal(hop, key, segments, settled)
+
+    def _deal(
+        self, hop: int, origin: int, segments: Segments, settled: Spans
+    ) -> Iterator[pa.RecordBatch]:
+        sorter, buckets = self.sorter, self.route.destinations
+
+        def sent(segments: Segments, keys: np.ndarray, settled: Spans) -> pa.RecordBatch:
+            blobs = {-1 - origin % buckets: pack(*settled)} if len(settled[0]) else {}
+            for stop, rows in positions_by_key(self.route.stops(hop, keys % buckets, origin)):
+                content, *figures = segments.take(rows)
+                blobs[stop] = pack(content.tobytes(), *figures)
+            return blob_rows(blobs)
+
+        anchors = sorter.anchor_keys(segments)
+        is_crowded = np.isin(anchors, self.crowded)
+        if is_crowded.any():
+            busy = segments.take(np.flatnonzero(is_crowded))
+            for first, end in stretches(offsets_of(busy.windows), _SEGMENTS_AT_ONCE):
+                windows = sorter.single_windows(busy.take(np.arange(first, end)))
+                windows, repeats = sorter.collapse(windows)
+                yield sent(windows, sorter.content_keys(windows), repeats)
+            segments, anchors = segments.take(np.flatnonzero(~is_crowded)), anchors[~is_crowded]
+        yield sent(segments, anchors, settled)
 
 
 def _crowded_anchors(
@@ -93,46 +143,28 @@ def _crowded_anchors(
 
 
 def _all_segments(sorter: WindowSorter, batches: Iterable[pa.RecordBatch]) -> Iterator[Segments]:
+    return _in_bulk(
+        segments
+        for batch, texts in text_batches(batches, _BATCH_BYTES)
+        for segments in sorter.segments(batch["doc_id"].to_numpy(), texts)
+    )
+
+
+def _in_bulk(parts: Iterable[Segments]) -> Iterator[Segments]:
     held, size = [], 0
-    for batch, texts in text_batches(batches, _BATCH_BYTES):
-        for segments in sorter.segments(batch["doc_id"].to_numpy(), texts):
-            held.append(segments)
-            size += segments.size
-            if size >= _SEGMENTS_AT_ONCE:
-                held, size = [Segments.joined(held)], 0
-                yield held.pop()
+    for segments in parts:
+        held.append(segments)
+        size += segments.size
+        if size >= _SEGMENTS_AT_ONCE:
+            held, size = [Segments.joined(held)], 0
+            yield held.pop()
     if held:
         yield Segments.joined(held)
 
 
-def _deal(
-    sorter: WindowSorter, buckets: int, crowded: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send segments to the bucket of their anchor, but windows of crowded anchors by content.
-
-    Repeats within the task are settled first. Their spans pass the shuffle under negative keys.
-    """
-
-    def sent(segments: Segments, keys: np.ndarray, settled: Spans) -> pa.RecordBatch:
-        blobs = {}
-        for bucket, rows in positions_by_key(keys % buckets):
-            content, *figures = segments.take(rows)
-            blobs[bucket] = pack(content.tobytes(), *figures)
-        if len(settled[0]):
-            blobs[-1 - int(settled[0][0] % buckets)] = pack(*settled)
-        return blob_rows(blobs)
-
-    for segments, settled in map(sorter.collapse, _all_segments(sorter, batches)):
-        anchors = sorter.anchor_keys(segments)
-        is_crowded = np.isin(anchors, crowded)
-        if is_crowded.any():
-            busy = segments.take(np.flatnonzero(is_crowded))
-            for first, end in stretches(offsets_of(busy.windows), _SEGMENTS_AT_ONCE):
-                windows = sorter.single_windows(busy.take(np.arange(first, end)))
-                windows, repeats = sorter.collapse(windows)
-                yield sent(windows, sorter.content_keys(windows), repeats)
-            segments, anchors = segments.take(np.flatnonzero(~is_crowded)), anchors[~is_crowded]
-        yield sent(segments, anchors, settled)
+def _unpacked(sorter: WindowSorter, blob: Columns) -> Segments:
+    content, *figures = blob
+    return Segments(np.frombuffer(content, "<u8").reshape(-1, sorter.row_words), *figures)
 
 
 def _sort_bucket(
@@ -142,8 +174,8 @@ def _sort_bucket(
         yield from map(_span_rows, blobs)
         return
     held, size, limit = [], 0, _SEGMENTS_AT_ONCE
-    for content, *figures in blobs:
-        held.append(Segments(np.frombuffer(content, "<u8").reshape(-1, sorter.row_words), *figures))
+    for blob in blobs:
+        held.append(_unpacked(sorter, blob))
         size += held[-1].size
         # A passage that every task has seen arrives once from each, and need not pile up.
         if size > limit:
@@ -162,6 +194,7 @@ def _collapse_held(sorter: WindowSorter, held: list[Segments]) -> Spans:
 
 
 def _span_rows(spans: Spans) -> pa.RecordBatch:
+    """A span has its start in the high half and its end in the low one. Spans may overlap."""
     documents, starts, ends = spans
     return pa.record_batch({"doc_id": documents, "span": starts << 32 | ends})
 

@@ -148,7 +148,8 @@ def find_secrets(text: str = "text", rules: Sequence[Rule] = DEFAULT_RULES) -> C
     """The secrets of a text, as an array of (kind, start, end, value_start) in code points.
 
     They are ordered by start and, on a tie, as the rules are. Secrets of one kind never overlap,
-    those of different kinds may. A null or empty text has none. Each row is scanned on its own.
+    those of different kinds may. A null or empty text has none. Each row is scanned whole and
+    on its own, so ids, repeated rows, other columns and the size of the table play no part.
     """
     scanner = Scanner(rules)
 

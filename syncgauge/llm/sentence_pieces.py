@@ -29,7 +29,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     Only two things do not come back: U+2581, which SentencePiece takes for a space, and invalid
     UTF-8, which becomes U+FFFD. A null text is empty and has no ids. Each row is encoded on its
-    own, whatever its id. Other columns are ignored.
+    own and whole, whatever its id or length. Other columns are ignored, and no rows give no rows.
     """
     readable = F.replace(F.make_valid_utf8("text"), F.lit(SPACE_MARK), F.lit(" "))
     texts = documents.select("doc_id", "text", readable.alias("readable")).select(

@@ -44,8 +44,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's `shard`, and its `slot` there: gapless from 0, in the order of the keys.
 
     Rows with equal keys, the null key among them, share a shard and get a slot each. Columns that
-    already have one of the two names are replaced. Every column is shuffled, so leave texts out,
-    or use `write_shards`.
+    already have one of the two names are replaced, and an empty table gives no rows. Texts, be they
+    null, empty or long, play no part but are shuffled, so leave them out or use `write_shards`.
     """
     return with_rank(rows.withColumn("shard", shard_of(key, shards)), "shard", [key], "slot")
 

@@ -43,7 +43,8 @@ def document_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id:
     `piece` (from 0), `start`, `length` and `ids` (little-endian unsigned 32-bit integers).
 
     A null or empty text is just `end_id`, and the names of special tokens are ordinary text. Every
-    row gives its own pieces, also with a null or repeated id. Other columns are ignored.
+    row gives its own pieces, also with a null or repeated id. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from syncgauge.llm import perplexity
+from syncgauge.llm import bigrams, perplexity
 from syncgauge.llm.bigrams import tokens_of
 from syncgauge.llm.blobs import unpack
 from syncgauge.llm.perplexity import run_perplexity, score_documents
@@ -155,6 +155,20 @@ def test_replicas_of_busy_blocks_change_no_score(spark, striped_model):
     assert_same_rows(spread, score_documents(striped_model, table))
 
 
+def test_relaying_pairs_through_their_rows_changes_nothing(spark, striped_model, monkeypatch):
+    table = documents(spark, [*map(walk, range(100, 130)), "w1 w2 " * 3000])
+
+    def counts_and_scores():
+        pairs = bigrams.count_bigrams(table, block_bytes=4000).pairs
+        scores = score_documents(striped_model, table, block_bytes=2000)
+        return sorted(pairs.collect()), sorted(scores.collect())
+
+    direct = counts_and_scores()
+    monkeypatch.setattr(bigrams, "MAX_DIRECT_STRIPES", 2)
+    monkeypatch.setattr(bigrams, "_RELAYED_AT_ONCE", 300)
+    assert counts_and_scores() == direct
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark, striped_model):
     rows = [(None, "w1 w2"), (1, "w1 w2"), (2, "w1 w2"), (2, "w1 w2"), (3, None)]
     scores = by_id(score_documents(striped_model, with_clashing_columns(documents(spark, rows))))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from syncgauge.llm import repeats
-from syncgauge.llm.blobs import unpack
+from syncgauge.llm.blobs import Route, unpack
 from syncgauge.llm.corpus import id_and_bytes
 from syncgauge.llm.repeats import remove_repeats, run_repeated_passages
 from syncgauge.llm.texts import Texts
@@ -90,8 +90,21 @@ def crowd() -> dict[int, str]:
     return {n: f"{rng.getrandbits(120):x}{line}{rng.getrandbits(120):x}" for n in range(600)}
 
 
-def test_crowded_anchors_change_no_result(spark):
-    assert_like_brute_force(spark, crowd(), bucket_bytes=2000, probe_share=1.0)
+@pytest.mark.parametrize("fan_out", [100, 4])
+def test_crowded_anchors_and_further_shuffles_change_no_result(spark, fan_out):
+    texts = crowd() | {1000 + n: prose(20 + n, n % 7) for n in range(40)}
+    assert_like_brute_force(spark, texts, bucket_bytes=2000, probe_share=1.0, fan_out=fan_out)
+
+
+def test_a_route_reaches_millions_of_buckets_through_few_stops_at_a_time():
+    route = Route.to(25_000_000, fan_out=320)
+    assert route.hops == 3 and 25_000_000 <= route.destinations < 26_000_000
+    travelling, origin = np.random.default_rng(1).integers(route.destinations, size=10**6), 12345
+    for hop in range(route.hops):
+        stops = route.stops(hop, travelling, origin)
+        assert len(np.unique(stops)) <= 320
+        travelling, origin = travelling[stops == stops[0]], stops[0]
+    assert set(travelling) == {origin}
 
 
 def test_crowded_anchors_are_spread_over_the_buckets(spark):
@@ -99,7 +112,8 @@ def test_crowded_anchors_are_spread_over_the_buckets(spark):
     batches = texts.toArrow().to_batches()
 
     def largest_share(crowded):
-        rows = pa.Table.from_batches(repeats._deal(sorter, 40, crowded, batches)).to_pylist()
+        dealer = repeats._Dealer(sorter, Route(base=40, hops=1), crowded)
+        rows = pa.Table.from_batches(dealer.send(batches)).to_pylist()
         windows = np.zeros(40)
         for row in rows:
             if row["key"] >= 0:
