@@ -33,7 +33,7 @@ BATCH_BYTES = 16 * 2**20
 _ENTRIES_AT_ONCE = 2_000_000
 _RELAYED_AT_ONCE = 1_000_000
 
-# With more stripes than this, pairs go first to their row of the grid and from there to their block.
+# With more stripes than this, pairs go first to their row of the grid and then to their block.
 MAX_DIRECT_STRIPES = 48
 
 

@@ -12,6 +12,7 @@ import math
 import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count, groupby
 from operator import itemgetter
 
@@ -21,8 +22,6 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncgauge.operators.frames import union_all
-
 BLOBS = "key long, blob binary"
 
 # The most keys that one batch of items is divided among.
@@ -120,10 +119,11 @@ def gather(
     """
     names = list(sides or {})
     frames = [*(sides or {}).values(), stream]
-    rows = union_all(
+    tagged = (
         frame.select(F.col("key").cast("long"), F.lit(role).alias("role"), "blob")
         for role, frame in enumerate(frames)
     )
+    rows = reduce(lambda left, right: left.union(right), tagged)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrivals = (
