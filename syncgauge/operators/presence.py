@@ -26,7 +26,7 @@ def block_of(run_id: ColumnOrName = "run_id") -> Column:
     return F.shiftright(run_id, _BLOCK_BITS)
 
 
-def run_bit() -> Column:
+def own_mask() -> Column:
     """The mask of just the row's own run."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of("run_id"))
 

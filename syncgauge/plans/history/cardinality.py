@@ -13,7 +13,7 @@ from syncgauge.operators.presence import (
     merge_presence,
     only_greatest,
     only_published,
-    run_bit,
+    own_mask,
     series_presence,
     unseen_presence,
 )
@@ -104,7 +104,7 @@ def _rows_seen(history: DataFrame) -> DataFrame:
     series = F.xxhash64("instance", label_key()).alias("series")
     row = ["metric", day_of("collected_at").alias("collected_day"), series, "run_id"]
     copies = history.groupBy(*row, F.xxhash64("labels").alias("spelling")).count()
-    masks = copies.withColumns({"block": block_of(), "shown": run_bit()}).drop("run_id")
+    masks = copies.withColumns({"block": block_of(), "shown": own_mask()}).drop("run_id")
     return merge_presence(masks.withColumnRenamed("count", "copies"))
 
 

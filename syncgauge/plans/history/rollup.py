@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from syncgauge.functions.times import HOUR, floor_time
 from syncgauge.operators.history import RUN, SERIES, finite_rows, published_samples
 from syncgauge.operators.lookups import broadcast_if_small
-from syncgauge.operators.presence import block_of, has_run, run_bit
+from syncgauge.operators.presence import block_of, has_run, own_mask
 from syncgauge.plans.history.loads import RunLedger, ledger
 from syncgauge.sources.schemas import ddl
 from syncgauge.sources.tables import read_history, spread
@@ -68,7 +68,7 @@ def _sample_parts(history: DataFrame, runs: DataFrame) -> DataFrame:
     """Each published sample as a part of its own."""
     figures = dict.fromkeys(["total", "min_value", "max_value", "closing_value"], F.col("value"))
     place = {"hour_start": floor_time("collected_at", HOUR), "block": block_of()}
-    run = {"taken": run_bit(), "closing_run": F.col("run_id")}
+    run = {"taken": own_mask(), "closing_run": F.col("run_id")}
     return published_samples(history, runs).withColumns(figures | place | run)
 
 
