@@ -41,28 +41,32 @@ def nearest_origins(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     `hops` is the least number of edges from any start, and `origin` the least one that near.
     """
-    links = save_step(
-        edges.where(F.col("tail") != F.col("head"))
-        .select("tail", "head", F.lit(1).cast("long").alias("length"))
-        .distinct()
-    )
-    shortcuts = None
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "search")
+
+    def all_saved(name: str, like: DataFrame) -> DataFrame:
+        return spark.read.schema(like.schema).parquet(f"{folder}/{name}", recursiveFileLookup=True)
+
+    proper = edges.where(F.col("tail") != F.col("head")).select("tail", "head").distinct()
+    links = save_step(proper.withColumn("length", F.lit(1).cast("long")), f"{folder}/links/0")
     at_start = F.struct(F.lit(0).cast("long").alias("hops"), "origin")
-    folder = scratch_folder(edges.sparkSession, "paths")
-    frontier = save_step(_best(starts.select("node", at_start.alias("path"))), f"{folder}/0")
+    frontier = save_step(_best(starts.select("node", at_start.alias("path"))), f"{folder}/paths/0")
+    shortcuts = None
     for step in itertools.count(1):
-        reader = edges.sparkSession.read.schema(frontier.schema)
-        found = reader.parquet(folder, recursiveFileLookup=True)
+        found = all_saved("paths", frontier)
         if frontier.isEmpty():
             return save_step(_best(found)).select("node", "path.hops", "path.origin")
-        offers = _extend(frontier, links)
+        # Shortcuts of every length stay among the links, so a late start catches up just as fast.
+        offers = _extend(frontier, all_saved("links", links))
         if step in _SHORTCUT_STEPS:
-            shortcuts = save_step(_doubled(_trunk(links) if shortcuts is None else shortcuts))
+            shortcuts = _doubled(_trunk(links) if shortcuts is None else shortcuts)
+            shortcuts = save_step(shortcuts, f"{folder}/links/{step}")
             offers = offers.unionByName(_extend(found, shortcuts))
         # A step writes only the paths that are better than all found so far.
         known = found.toDF("known_node", "known_path")
         as_good = (F.col("known_node") == F.col("node")) & (F.col("known_path") <= F.col("path"))
-        frontier = save_step(_best(offers).join(known, as_good, "left_anti"), f"{folder}/{step}")
+        better = _best(offers).join(known, as_good, "left_anti")
+        frontier = save_step(better, f"{folder}/paths/{step}")
 
 
 def _proper(edges: DataFrame) -> DataFrame:
