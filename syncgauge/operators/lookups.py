@@ -19,9 +19,11 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # What a row and each of its fields take in a hash table, besides the bytes of any text.
 _ROW_BYTES, _FIELD_BYTES = 40, 16
 
-# Ids are summarised in bins of this relative width, of which there can be some 11,000. The scan is
-# then given the few ranges that cover all bins and leave out the widest gaps.
-_BIN_WIDTH, _MAX_RANGES = 1 / 128, 16
+# A scan is given this many ranges of ids, which leave out the widest gaps between the wanted ones.
+_MAX_RANGES = 16
+
+# The ids of a longer lookup are summarised in bins of this relative width: some 11,000 at most.
+_MAX_FETCHED_ROWS, _BIN_WIDTH = 10_000, 1 / 128
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -41,20 +43,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_by_id(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or semi join whose last key is an integer that the rows are laid out by.
 
-    One pass over the lookup measures it and finds ranges that cover its ids. They are implied by
-    the join, but as a filter they reach the scan, which skips the files and row groups in between.
+    Ranges that cover the lookup's ids are implied by the join, but as a filter they reach the scan,
+    which skips the files and row groups in between. A short lookup is computed only once.
     """
     key = F.col(keys[-1])
-    scale = F.signum(key) * F.floor(F.log1p(F.abs(key.cast("double"))) / _BIN_WIDTH)
-    figures = F.min(key), F.max(key), _bytes(lookup)
-    bins = sorted(lookup.where(key.isNotNull()).groupBy(scale).agg(*figures).collect())
-    _, lows, highs, sizes = zip(*bins) if bins else [(0,)] * 4
+    lookup = lookup.where(key.isNotNull())
+    fetched = lookup.limit(_MAX_FETCHED_ROWS + 1).toArrow()
+    if len(fetched) <= _MAX_FETCHED_ROWS:
+        lows = highs = sorted(fetched[keys[-1]].unique().to_pylist()) or [0]
+        size = fetched.nbytes + len(fetched) * (_ROW_BYTES + _FIELD_BYTES * fetched.num_columns)
+        lookup = lookup.sparkSession.createDataFrame(fetched, lookup.schema)
+    else:
+        scale = F.signum(key) * F.floor(F.log1p(F.abs(key.cast("double"))) / _BIN_WIDTH)
+        bins = lookup.groupBy(scale).agg(F.min(key), F.max(key), _bytes(lookup)).collect()
+        _, lows, highs, sizes = zip(*sorted(bins))
+        size = sum(sizes)
 
     by_gap = sorted(range(1, len(lows)), key=lambda at: highs[at - 1] - lows[at])
     cuts = [0, *sorted(by_gap[: _MAX_RANGES - 1]), len(lows)]
     ranges = (f"`{keys[-1]}` BETWEEN {lows[a]} AND {highs[b - 1]}" for a, b in zip(cuts, cuts[1:]))
     nearby = rows.where(" OR ".join(ranges))
-    return nearby.join(_for_join(lookup, sum(sizes)), list(keys), how)
+    return nearby.join(_for_join(lookup, size), list(keys), how)
 
 
 def _bytes(rows: DataFrame) -> Column:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from syncgauge.operators import graph
+from syncgauge.operators import graph, lookups
 from syncgauge.operators.history import current_rows
 from syncgauge.operators.lookups import MAX_BROADCAST_SETTING, broadcast_if_small, join_by_id
 from syncgauge.operators.ranking import latest_per_key
@@ -116,7 +116,9 @@ def test_growing_tables_are_never_forced_into_a_broadcast(
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
-def test_id_ranges_cover_every_id_and_leave_out_the_wide_gaps(spark):
+@pytest.mark.parametrize("fetched_rows", [0, 1000])
+def test_id_ranges_cover_every_id(spark, monkeypatch, fetched_rows):
+    monkeypatch.setattr(lookups, "_MAX_FETCHED_ROWS", fetched_rows)
     ids = [-(2**63), -5, 0, *range(10, 10**6, 20_011), 10**12, 2**63 - 1]
     lookup = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
     joined = join_by_id(lookup.union(spark.range(7)), lookup, ["id"], "left_semi")
