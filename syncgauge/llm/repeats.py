@@ -21,6 +21,7 @@ from syncgauge.llm.blobs import BLOBS, DEFAULT_FAN_OUT, Columns, Route, blob_row
 from syncgauge.llm.corpus import as_table, id_and_bytes, read_documents, save_stage, total_bytes
 from syncgauge.llm.texts import Texts, text_batches
 from syncgauge.llm.windows import Segments, Spans, WindowSorter
+from syncgauge.operators.frames import union_all
 
 DEFAULT_WIDTH = 50
 
@@ -60,10 +61,14 @@ def remove_repeats(
     route = Route.to(max(total_bytes(named) // bucket_bytes + 1, cores), fan_out)
     dealer = _Dealer(sorter, route, _crowded_anchors(named, sorter, bucket_bytes, probe_share))
 
-    dealt = named.mapInArrow(dealer.send, BLOBS)
-    for hop in range(1, route.hops):
-        dealt = gather(dealt, partial(dealer.relay, hop), BLOBS)
-    spans = save_stage(gather(dealt, partial(_sort_bucket, sorter), "doc_id long, span long"))
+    def sorted_wave(wave: int) -> DataFrame:
+        dealt = named.mapInArrow(partial(dealer.send, wave=wave), BLOBS)
+        for hop in range(1, route.hops):
+            dealt = gather(dealt, partial(dealer.relay, hop), BLOBS)
+        return save_stage(gather(dealt, partial(_sort_bucket, sorter), "doc_id long, span long"))
+
+    # All hops are on disk at once. Taking the anchors in as many waves keeps that to one copy.
+    spans = union_all(map(sorted_wave, range(route.hops)))
     # A document has no more distinct spans than bytes.
     of_document = spans.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
     unnamed = texts.where(F.col("doc_id").isNull())
@@ -82,8 +87,15 @@ class _Dealer:
     route: Route
     crowded: np.ndarray
 
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segments, settled in map(self.sorter.collapse, _all_segments(self.sorter, batches)):
+    def send(self, batches: Iterator[pa.RecordBatch], wave: int = 0) -> Iterator[pa.RecordBatch]:
+        def in_wave(segments: Segments) -> Segments:
+            waves = mix(self.sorter.anchor_keys(segments)) % self.route.hops
+            return segments.take(np.flatnonzero(waves == wave))
+
+        found = _all_segments(self.sorter, batches)
+        if self.route.hops > 1:
+            found = _in_bulk(map(in_wave, found))
+        for segments, settled in map(self.sorter.collapse, found):
             origin = int(mix(segments.document + segments.start).sum())
             yield from self._deal(0, origin, segments, settled)
 
