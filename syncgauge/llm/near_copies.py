@@ -1,8 +1,8 @@
 """A Jaccard similarity self-join on word shingles, with Bayesian pruning of the candidates.
 
 1. Documents with the same shingles are folded into one representative.
-2. Representatives that agree in a band of their MinHash signatures meet in a *bucket*. A large
-   bucket is cut into blocks, and each pair of blocks is a *tile* for one task.
+2. Representatives that agree in a band of their MinHash signatures meet in a bucket. In a crowded
+   bucket, exact bounds settle most pairs (see `crowds`). The rest is cut into `tiles`.
 3. In each tile, signatures are compared step by step until a pair is unlikely to qualify.
 4. Only documents with a surviving partner are read again, and their pairs verified exactly.
 5. A tile reports link counts and a spanning forest, whose components are the classes.
@@ -22,29 +22,36 @@ from pyspark.sql import functions as F
 
 from syncgauge.llm.arrays import run_heads
 from syncgauge.llm.corpus import id_and_bytes, read_documents, save_stage
-from syncgauge.llm.minhash import VALUE_BYTES, Similarity, least_linked
+from syncgauge.llm.crowds import choose_pivots, find_cores
+from syncgauge.llm.minhash import Similarity, least_linked
 from syncgauge.llm.texts import Texts, text_batches
+from syncgauge.llm.tiles import (
+    DEFAULT_BLOCK_DOCUMENTS,
+    TILE,
+    TILE_TYPES,
+    bucket_members,
+    crowded_tiles,
+    is_crowded,
+    single_tiles,
+)
 from syncgauge.operators.graph import connected_components
 from syncgauge.operators.lookups import broadcast_if_small
 
-# On average, a block has at most so many documents and so many shingles.
-DEFAULT_BLOCK_DOCUMENTS, _BLOCK_SHINGLES = 400, 500_000
-
 _BATCH_BYTES = 2**20
-_TILE = ["bucket", "band", "low", "high"]
-_TILE_TYPES = "bucket long, band int, low long, high long"
 
 
 def near_copies(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     block_documents: int = DEFAULT_BLOCK_DOCUMENTS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per `doc_id`, its `class_id` and `n_links`: the number of other documents similar to it.
 
     A class is a connected group of similar documents, named after its least id. Words are split at
     ASCII white space, with A-Z lower-cased. A pair exactly at the threshold is linked. A text with
     too few words for a shingle links only to the same words, and a null or blank one to nothing.
+    Without `count_links` there is no `n_links`, and the same classes take fewer comparisons.
 
     Rows with one id are one document, and if their texts differ, one text stands for all. Rows
     with a null id cannot be linked and give one row with a null class. Other columns are ignored.
@@ -61,8 +68,7 @@ def near_copies(
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *firsts)
     )
 
-    suspects = save_stage(_suspects(distinct, similarity, block_documents))
-    links = save_stage(_verified_links(suspects, texts.where("doc_id IS NOT NULL"), similarity))
+    links = save_stage(_links(distinct, texts, similarity, block_documents, count_links))
     verdicts = distinct.join(_classes(links), "doc_id", "left").select(
         "digest",
         F.coalesce("class_id", "doc_id").alias("class_id"),
@@ -70,12 +76,13 @@ def near_copies(
     )
     alone = signed.where(~linkable).select("doc_id", "doc_id", F.lit(0))
     linked = signed.where(linkable).join(save_stage(verdicts), "digest")
-    return linked.select("doc_id", "class_id", "n_links").union(alone)
+    classified = linked.select("doc_id", "class_id", "n_links").union(alone)
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows with the least id of each class, and those with a null id, all unchanged."""
-    classes = near_copies(documents, similarity)
+    classes = near_copies(documents, similarity, count_links=False)
     later = save_stage(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"))
     dropped = broadcast_if_small(later)
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
@@ -86,50 +93,64 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", first).where(F.col("rank") == 1).drop("rank", "version")
 
 
-def _suspects(distinct: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
-    """Per tile, the documents that survive pruning, with a bit mask of their later `partners`."""
-    band_bytes = similarity.band_values * VALUE_BYTES
-    values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
-    banded = distinct.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "doc_id", "shingles"
-    )
-    load = F.greatest(F.count("*") / block_documents, F.sum("shingles") / _BLOCK_SHINGLES)
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("size"), F.ceil(load).alias("blocks"))
-    shared = save_stage(buckets.where(F.col("size") > 1).drop("size"))
-
-    # Both joins end in a saved table, which leaves Spark free to split their hot keys.
-    members = save_stage(banded.drop("shingles").join(shared, "bucket"))
-    tiled = (
-        members.join(distinct.select("doc_id", "copies", "signature"), "doc_id")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select(*_TILE, "doc_id", "copies", "block", "signature")
-    )
-    prune = partial(_prune_tiles, similarity, similarity.least_matches())
-    schema = f"{_TILE_TYPES}, doc_id long, copies long, partners binary"
-    return _by_tile(tiled).mapInArrow(prune, schema)
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the `text` of each `doc_id`. If the ids are few, no other text is shuffled."""
+    rows = save_stage(rows)
+    needed = broadcast_if_small(save_stage(rows.select("doc_id").distinct()))
+    found = texts.where(F.col("doc_id").isNotNull()).join(needed, "doc_id", "left_semi")
+    return rows.join(_one_per_id(found), "doc_id")
 
 
-def _verified_links(suspects: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked document: its `links` there, and the least document they lead to."""
-    needed = broadcast_if_small(save_stage(suspects.select("doc_id").distinct()))
-    tiled = suspects.join(_one_per_id(texts.join(needed, "doc_id", "left_semi")), "doc_id")
+def _links(
+    distinct: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    block_documents: int,
+    count_links: bool,
+) -> DataFrame:
+    """Per tile or core and linked document: its `links` there, and a `head` that they lead to."""
+    members = bucket_members(distinct, similarity, block_documents)
+    tiles, crowded = single_tiles(members.where(~is_crowded())), members.where(is_crowded())
+    if crowded.isEmpty():
+        coreless = distinct.withColumn("core", F.lit(None).cast("long"))
+        return _tile_links(tiles, coreless, texts, similarity)
+
+    crowd = _with_text(choose_pivots(crowded), texts)
+    cores = save_stage(find_cores(crowd, similarity, mutual=count_links))
+    tiles = tiles.union(crowded_tiles(crowded.join(cores, "doc_id")))
+    distinct = distinct.join(cores, "doc_id", "left")
+    return _tile_links(tiles, distinct, texts, similarity).union(_core_links(distinct))
+
+
+def _tile_links(
+    tiles: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Pruning leaves each document a bit mask of its later `partners`, which are then verified."""
+    signed = tiles.join(distinct.select("doc_id", "copies", "core", "signature"), "doc_id")
+    prune = partial(_prune_tiles, similarity, similarity.least_matches())
+    schema = f"{TILE_TYPES}, doc_id long, copies long, partners binary"
+    suspects = _with_text(_by_tile(signed).mapInArrow(prune, schema), texts)
     verify = partial(_verify_tiles, similarity)
-    return _by_tile(tiled).mapInArrow(verify, "doc_id long, least long, links long")
+    return _by_tile(suspects).mapInArrow(verify, "doc_id long, head long, links long")
+
+
+def _core_links(distinct: DataFrame) -> DataFrame:
+    inside = save_stage(distinct.where("core IS NOT NULL").select("doc_id", "core", "copies"))
+    sizes = save_stage(inside.groupBy("core").agg(F.sum("copies").alias("size")))
+    return inside.join(sizes, "core").select("doc_id", "core", F.col("size") - F.col("copies"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
     """(doc_id, class_id, links) of the representatives that have a link."""
-    edges = links.select(F.col("doc_id").alias("tail"), F.col("least").alias("head"))
+    edges = links.select(F.col("doc_id").alias("tail"), "head")
     components = save_stage(connected_components(edges).withColumnRenamed("node", "doc_id"))
     names = save_stage(components.groupBy("component").agg(F.min("doc_id").alias("class_id")))
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    return components.join(names, "component").join(totals, "doc_id").drop("component")
+    return components.join(names, "component").join(totals, "doc_id", "left").drop("component")
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id")
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE, "doc_id")
 
 
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +172,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
     rest = None
     for batch in filter(len, batches):
         rows = batch if rest is None else pa.concat_batches([rest, batch])
-        changes = [run_heads(rows[name].to_numpy()) for name in _TILE]
+        changes = [run_heads(rows[name].to_numpy()) for name in TILE]
         bounds = np.flatnonzero(np.any(changes, axis=0)).tolist()
         if len(bounds) > 1:
             yield rows.slice(0, bounds[-1]), bounds
@@ -165,13 +186,18 @@ def _prune_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for rows, bounds in _whole_tiles(batches):
         signatures = Texts.of(rows["signature"]).data.view("<u2").reshape(len(rows), -1)
-        band, low, high, block = (rows[name].to_numpy() for name in (*_TILE[1:], "block"))
+        band, low, high, block = (rows[name].to_numpy() for name in (*TILE[1:], "block"))
+        core = rows["core"].fill_null(0).to_numpy()
+        outside = rows["core"].is_null().to_numpy(zero_copy_only=False)
         kept, partners = [], []
         for first, end in zip(bounds, bounds[1:]):
             places, blocks = np.arange(end - first), block[first:end]
             meet = places[:, None] < places
             if low[first] != high[first]:
                 meet &= blocks[:, None] != blocks
+            cores, free = core[first:end], outside[first:end]
+            if not free.all():
+                meet &= (cores[:, None] != cores) | free[:, None] | free
             if not meet.any():
                 continue
             pairs = np.array(np.nonzero(meet))
@@ -182,7 +208,7 @@ def _prune_tiles(
                 suspects = np.flatnonzero(meet.any(0) | meet.any(1))
                 kept += (first + suspects).tolist()
                 partners += map(bytes, np.packbits(meet[suspects][:, suspects], axis=1))
-        survivors = rows.select([*_TILE, "doc_id", "copies"]).take(pa.array(kept, pa.int64()))
+        survivors = rows.select([*TILE, "doc_id", "copies"]).take(pa.array(kept, pa.int64()))
         yield survivors.append_column("partners", pa.array(partners, pa.binary()))
 
 
@@ -201,7 +227,7 @@ def _verify_tiles(
             pairs = similarity.verify(sets[first:end], pairs)
             np.add.at(links, first + pairs.ravel(), copies[first + pairs[::-1].ravel()])
             least[first:end] = ids[first + least_linked(end - first, pairs)]
-        yield pa.record_batch({"doc_id": ids, "least": least, "links": links}).filter(links > 0)
+        yield pa.record_batch({"doc_id": ids, "head": least, "links": links}).filter(links > 0)
 
 
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:

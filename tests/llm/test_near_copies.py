@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from syncgauge.llm.crowds import find_cores
 from syncgauge.llm.minhash import Similarity
 from syncgauge.llm.near_copies import drop_near_copies, near_copies
 from syncgauge.llm.texts import Texts
+from syncgauge.llm.tiles import crowded_tiles
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
+from tests.tables import frame
 
 
 def brute_force(texts: list[str | None]) -> list[tuple[int, int, int]]:
@@ -51,6 +54,51 @@ def test_classes_and_links_match_brute_force_across_tiles(spark):
     assert_same_rows(near_copies(documents(spark, texts), block_documents=16), expected)
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_lose_no_link_and_count_none_twice(spark, count_links):
+    original, passage = prose(400, 10), prose(300, 11)
+    # From well within a core to beyond the threshold.
+    copies = [edited(original, 1 + seed % 11, seed) for seed in range(90)]
+    rival = edited(original, 6, 100)
+    rivals = [edited(rival, 1, seed) for seed in range(101, 141)]
+    quoting = [f"{passage} {prose(10 + 2 * seed, 200 + seed)}" for seed in range(80)]
+    twins = [edited(text, 1, seed) for seed, text in enumerate(quoting[::8])]
+    texts = [*copies, *copies[:5], *rivals, *quoting, *twins, *quoting[-2:], original]
+    found = near_copies(documents(spark, texts), block_documents=12, count_links=count_links)
+    assert_same_rows(found, [row if count_links else row[:2] for row in brute_force(texts)])
+
+
+def test_close_copies_and_texts_that_share_a_passage_are_not_paired_up(spark, monkeypatch):
+    laid_out = []
+
+    def counted(members):
+        tiles = crowded_tiles(members)
+        laid_out.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr("syncgauge.llm.near_copies.crowded_tiles", counted)
+    original, passage, size = prose(300, 12), prose(200, 13), 1000
+    texts = [edited(original, 1, seed) for seed in range(size)]
+    texts += [f"{passage} {prose(80, 100 + seed)}" for seed in range(size)]
+    expected = [(at, 0, size - 1) if at < size else (at, at, 0) for at in range(2 * size)]
+    assert_same_rows(near_copies(documents(spark, texts), block_documents=50), expected)
+    # All pairs of blocks would take several hundred rows for each document.
+    assert laid_out[0] < size
+
+
+def test_a_core_ends_and_a_loner_begins_exactly_at_the_threshold(spark):
+    def cores(mutual: bool) -> dict:
+        return dict(find_cores(crowd, Similarity(), mutual).collect())
+
+    # The pivot has 100 shingles. The others lack 10, 11, 20 or 21 of them, or add 25 or 26.
+    texts = [prose(104 - missing, 14) for missing in (0, 10, 11, 20, 21)]
+    texts += [f"{texts[0]} {prose(extra, extra)}" for extra in (25, 26)]
+    rows = [(at, 0, at == 0, text) for at, text in enumerate(texts)]
+    crowd = frame(spark, "doc_id bigint, pivot bigint, is_pivot boolean, text string", rows)
+    assert cores(mutual=True) == {0: 0, 1: 0, 2: None, 3: None, 4: None, 5: None}
+    assert cores(mutual=False) == {0: 0, 1: 0, 2: 0, 3: 0, 4: None, 5: 0}
+
+
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     similarity = Similarity()
 
