@@ -67,9 +67,9 @@ def join_by_id(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 
 def _bytes(rows: DataFrame) -> Column:
-    texts = [F.coalesce(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"]
-    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
-    return F.sum(sum(map(F.octet_length, texts), fixed))
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long")
+    return F.sum(sum(map(F.zeroifnull, lengths), fixed))
 
 
 def _for_join(rows: DataFrame, size: int) -> DataFrame:

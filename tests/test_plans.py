@@ -79,12 +79,13 @@ def test_the_latest_jobs_are_picked_without_reading_outputs(spark, awkward_folde
     assert "job_id" in columns and "output" not in columns
 
 
+@pytest.mark.parametrize("kind", ["string", "binary"])
 @pytest.mark.parametrize(("max_bytes", "broadcast"), [(10**6, True), (10**5, False)])
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(
-    spark, large_tables, max_bytes, broadcast
+    spark, large_tables, max_bytes, broadcast, kind
 ):
     spark.conf.set(MAX_BROADCAST_SETTING, max_bytes)
-    lookup = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 2000))
+    lookup = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 2000).cast(kind))
     joined = spark.range(1000).join(broadcast_if_small(lookup), "id")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
 
