@@ -1,5 +1,9 @@
 """Reading a corpus, and the steps on DataFrames that all corpus operators share."""
 
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,10 @@ _STAGE_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(15 * 2**20),
 }
 
+# For each session, one copy of its own settings per stage that is being written.
+_own_settings: dict[SparkSession, list[Mapping[str, str]]] = {}
+_settings_lock = threading.Lock()
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table `documents`: doc_id, text, lang, source and n_chars."""
@@ -56,12 +64,28 @@ def save_stage(rows: DataFrame) -> DataFrame:
 
     The session's settings are changed for the time of the write and then restored.
     """
-    settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STAGE_SETTINGS}
-    try:
-        for name, value in _STAGE_SETTINGS.items():
-            settings.set(name, value)
+    with stage_settings(rows.sparkSession):
         return save_step(rows)
+
+
+@contextmanager
+def stage_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings for writing a stage. Of writes that overlap, the last to end undoes them."""
+
+    def apply(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    with _settings_lock:
+        writes = _own_settings.setdefault(spark, [])
+        own = writes[0] if writes else {name: spark.conf.get(name) for name in _STAGE_SETTINGS}
+        apply(_STAGE_SETTINGS)
+        writes.append(own)
+    try:
+        yield
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        with _settings_lock:
+            writes.pop()
+            if not writes:
+                del _own_settings[spark]
+                apply(own)
