@@ -1,8 +1,10 @@
 """Input tables kept as Parquet: one file or folder `<table>.parquet` each, side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +40,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Several tables of one folder, in the order asked for."""
-    return [read_table(spark, folder, table) for table in tables]
+    return _side_by_side(read_table, spark, folder, tables)
 
 
 def read_source_tables(spark: SparkSession, folder: str) -> SourceTables:
@@ -53,8 +55,8 @@ def read_history(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 def read_unchecked(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Those of the four source tables that exist, in whatever shape they have."""
-    frames = {table: _open(spark, folder, table) for table in SOURCE_TABLES}
-    return {table: frame for table, frame in frames.items() if frame is not None}
+    frames = _side_by_side(_open, spark, folder, SOURCE_TABLES)
+    return {table: frame for table, frame in zip(SOURCE_TABLES, frames) if frame is not None}
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -87,6 +89,16 @@ def stream_table(
     return spark.readStream.schema(ddl(table)).options(**options).parquet(pattern)
 
 
+def _side_by_side(read: Callable, spark: SparkSession, folder: str, tables: Sequence[str]) -> list:
+    """Opening a table waits for a file listing and a one-task job, so all tables wait together."""
+    with ThreadPoolExecutor() as pool:
+        reads = [
+            pool.submit(inheritable_thread_target(spark)(read), spark, folder, table)
+            for table in tables
+        ]
+    return [done.result() for done in reads]
+
+
 def _open(spark: SparkSession, folder: str, table: str) -> DataFrame | None:
     """The table as it is stored; None if its path does not exist or holds no files."""
     try:
