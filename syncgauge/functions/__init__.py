@@ -1,6 +1,7 @@
 """Column expressions. All but `paths_of_any_document` run inside the JVM."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,22 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression that `build` makes of a column name and plain options.
+
+    A large expression takes thousands of calls into the JVM to put together, and a refreshing
+    collector asks for the same one every time. It holds no data and belongs to no session.
+    """
+    remembered = lru_cache(build)
+
+    @wraps(build)
+    def expression(column: ColumnOrName, *options, **named_options) -> Column:
+        make = remembered if isinstance(column, str) else build
+        return make(column, *options, **named_options)
+
+    return expression
+
+
 def in_steps(value: Column, *steps: Callable[[Column], Column]) -> Column:
     """Pass a value through the steps, computing each result once however often the next uses it.
 

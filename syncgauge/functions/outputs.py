@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from syncgauge.functions import ColumnOrName, as_column, in_steps
+from syncgauge.functions import ColumnOrName, as_column, built_once, in_steps
 from syncgauge.functions.documents import document_part
 from syncgauge.functions.numbers import decimal_number, or_zero
 
@@ -21,6 +21,7 @@ VOLUMES = tuple(VOLUME_LEAVES)
 MALFORMED_JSON = "malformed_json"
 
 
+@built_once
 def read_output(output: ColumnOrName) -> Column:
     """Everything that the jobs need from an output, from a single parse, as a struct.
 
@@ -76,6 +77,7 @@ def output_faults(reading: Column) -> Column:
     return F.when(reading["malformed"], malformed).otherwise(reading["bad_leaves"])
 
 
+@built_once
 def sync_totals(output: ColumnOrName, strict: bool = True) -> Column:
     """A struct of the four volumes, with 0 for any that the output lacks.
 

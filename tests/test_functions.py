@@ -119,6 +119,14 @@ def test_the_last_of_a_repeated_member_counts_and_huge_numbers_are_infinite(spar
     assert list(map(tuple, totals)) == [(2, 0, 0, 0), (math.inf, math.inf, 0, 0)]
 
 
+def test_a_reused_expression_reads_each_frame_and_keeps_its_options_apart(spark):
+    assert sync_totals("x", strict=False) is sync_totals("x", strict=False)
+    assert sync_totals("x", strict=False) is not sync_totals("x", strict=True)
+    for committed in (1, 2):
+        [totals] = evaluate(spark, "string", [stats(committed)], sync_totals("x", strict=False))
+        assert totals.records_committed == committed
+
+
 def test_document_paths_equal_a_recursive_walk(spark):
     dice = random.Random(5)
     kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
