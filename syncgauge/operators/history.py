@@ -4,12 +4,16 @@ History also holds what failed and unfinished runs left behind, and rows that we
 twice. A row counts only once the run log says that its run is ok.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncgauge.functions.labels import label_key
 from syncgauge.functions.numbers import is_finite
 from syncgauge.operators.lookups import broadcast_if_small, join_by_id
+from syncgauge.operators.presence import block_of, has_run, own_mask
+from syncgauge.operators.shuffles import deal_by
 
 RUN = ["instance", "run_id"]
 SERIES = ["instance", "metric", "label_key"]
@@ -27,7 +31,12 @@ def newest_ok_runs(runs: DataFrame) -> DataFrame:
 
 def rows_of_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
     """The history rows that these runs wrote, as they are."""
-    return history.join(broadcast_if_small(runs.select(*RUN)), RUN, "left_semi")
+    return _join_runs(history, runs, "left_semi")
+
+
+def rows_of_other_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """The history rows that none of these runs wrote, as they are."""
+    return _join_runs(history, runs, "left_anti")
 
 
 def current_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
@@ -40,8 +49,7 @@ def current_rows(history: DataFrame, runs: DataFrame) -> DataFrame:
 
 def keyed_rows(history: DataFrame) -> DataFrame:
     """One copy of each row, however its labels are spelled, with `label_key` for `labels`."""
-    keyed = history.withColumn("labels", label_key()).withColumnRenamed("labels", "label_key")
-    return keyed.distinct()
+    return _with_label_key(history).distinct()
 
 
 def finite_rows(history: DataFrame) -> DataFrame:
@@ -49,11 +57,29 @@ def finite_rows(history: DataFrame) -> DataFrame:
     return history.where(is_finite("value"))
 
 
-def published_samples(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct finite samples of all ok runs."""
-    return keyed_rows(rows_of_runs(finite_rows(history), ok_runs(runs)))
+def published_samples(
+    history: DataFrame, runs: DataFrame, together: Sequence[str] = (*RUN, "label_key")
+) -> DataFrame:
+    """The distinct finite samples of all ok runs.
+
+    They are shuffled once, by the columns in `together`, so grouping by those costs no other.
+    """
+    samples = _with_label_key(rows_of_runs(finite_rows(history), ok_runs(runs)))
+    return deal_by(samples, together, history.count()).distinct()
 
 
 def current_samples(history: DataFrame, runs: DataFrame) -> DataFrame:
     """The distinct finite samples of each instance's newest ok run."""
     return keyed_rows(current_rows(finite_rows(history), runs))
+
+
+def _with_label_key(history: DataFrame) -> DataFrame:
+    return history.withColumn("labels", label_key()).withColumnRenamed("labels", "label_key")
+
+
+def _join_runs(history: DataFrame, runs: DataFrame, how: str) -> DataFrame:
+    """As masks, up to 64 times more runs fit in a broadcast, which spares the history a shuffle."""
+    blocks = runs.groupBy(F.col("instance").alias("_instance"), block_of().alias("_block"))
+    masks = broadcast_if_small(blocks.agg(F.bit_or(own_mask()).alias("_runs")))
+    in_block = (F.col("instance") == F.col("_instance")) & (block_of() == F.col("_block"))
+    return history.join(masks, in_block & has_run("_runs"), how)

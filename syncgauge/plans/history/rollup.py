@@ -1,16 +1,16 @@
 """Gauge history downsampled to hours, for dashboards over long ranges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncgauge.functions.times import HOUR, floor_time
-from syncgauge.operators.history import RUN, SERIES, finite_rows, published_samples
-from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.functions.times import HOUR, day_of, floor_time
+from syncgauge.operators.history import SERIES, finite_rows, published_samples, rows_of_other_runs
 from syncgauge.operators.presence import block_of, has_run, own_mask
+from syncgauge.operators.shuffles import deal_by
 from syncgauge.plans.history.loads import RunLedger, ledger
 from syncgauge.sources.schemas import ddl
 from syncgauge.sources.tables import read_history, spread
-from syncgauge.storage.scratch import materialize, scratch_folder
+from syncgauge.storage.scratch import save_step, scratch_folder
 from syncgauge.storage.tables import StoredTable, by_day
 
 _HOUR_SCHEMA = "instance string, metric string, label_key string, hour_start timestamp_ntz"
@@ -26,6 +26,11 @@ _PARTS_SCHEMA = f"""
 """
 _HOUR = [*SERIES, "hour_start"]
 _PART = [*_HOUR, "block"]
+_PART_FIGURES = ["taken", "total", "min_value", "max_value", "closing_run", "closing_value"]
+
+# Labels are most of a row's bytes. With a day of each label set in one task, they compress away.
+_LABELS = ["instance", "label_key"]
+_LABELS_DAY = [*_LABELS, "day"]
 
 
 def hourly_rollup_table(spark: SparkSession, path: str) -> StoredTable:
@@ -35,7 +40,7 @@ def hourly_rollup_table(spark: SparkSession, path: str) -> StoredTable:
 
 def history_hourly_rollup(history: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per series and hour with published samples. The greatest run id closes the hour."""
-    return _hours(_sample_parts(history, runs))
+    return _figures(_merged(_sample_parts(history, runs, _HOUR), _HOUR))
 
 
 def update_hourly_rollup(table: StoredTable, history: DataFrame, runs: DataFrame) -> None:
@@ -48,31 +53,41 @@ def update_hourly_rollup(table: StoredTable, history: DataFrame, runs: DataFrame
     waiting = ledger(table, "waiting", ddl("metric_history"), by_day("collected_at"))
     offered = finite_rows(history).unionByName(waiting.read())
 
-    fresh = _sample_parts(offered, log.known)
     if parts.exists():
         counted = parts.read(waiting.partitions_of(offered))
         masks = counted.select(*_PART, F.col("taken").alias("counted"))
+        fresh = _sample_parts(offered, log.known, _PART)
         fresh = fresh.join(masks, _PART, "left").where(~has_run("counted").eqNullSafe(True))
-    fresh = materialize(_merged(fresh, _PART))
-
-    days = table.partitions_of(fresh)
-    of_days = parts.read(days).unionByName(fresh.drop("sample_count"))
-    table.replace(days, _hours(of_days))
-    parts.replace(days, _merged(of_days, _PART))
-    logged = broadcast_if_small(log.known.select(*RUN))
-    waiting.overwrite(offered.join(logged, RUN, "left_anti").distinct())
+        fresh = save_step(_merged(fresh, _PART).drop("sample_count"))
+        of_days = parts.read(table.partitions_of(fresh)).unionByName(fresh)
+        of_days = deal_by(_with_day(of_days), _LABELS_DAY, of_days.count())
+    else:
+        of_days = _sample_parts(offered, log.known, _LABELS_DAY)
+
+    # Each hour carries its parts, so that one grouping serves both the table and its ledger.
+    own_parts = F.collect_list(F.struct("block", *_PART_FIGURES)).alias("parts")
+    hours = save_step(_merged(_merged(of_days, [*_PART, "day"]), [*_HOUR, "day"], own_parts))
+    days = table.partitions_of(hours)
+    table.replace(days, _figures(hours), split_by=_LABELS)
+    parts.replace(days, hours.select(*_HOUR, F.inline("parts")), split_by=_LABELS)
+    waiting.overwrite(rows_of_other_runs(offered, log.known).distinct())
     log.record()
 
 
-def _sample_parts(history: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each published sample as a part of its own."""
+def _sample_parts(history: DataFrame, runs: DataFrame, together: list[str]) -> DataFrame:
+    """Each published sample as a part of its own, shuffled by the columns in `together`."""
     figures = dict.fromkeys(["total", "min_value", "max_value", "closing_value"], F.col("value"))
     place = {"hour_start": floor_time("collected_at", HOUR), "block": block_of()}
     run = {"taken": own_mask(), "closing_run": F.col("run_id")}
-    return published_samples(history, runs).withColumns(figures | place | run)
+    placed = _with_day(history.withColumns(place))
+    return published_samples(placed, runs, together).withColumns(figures | run)
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", day_of("hour_start"))
 
 
-def _merged(parts: DataFrame, keys: list[str]) -> DataFrame:
+def _merged(parts: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return parts.groupBy(*keys).agg(
         F.sum(F.bit_count("taken")).alias("sample_count"),
         F.bit_or("taken").alias("taken"),
@@ -81,13 +96,14 @@ def _merged(parts: DataFrame, keys: list[str]) -> DataFrame:
         F.max("max_value").alias("max_value"),
         F.max("closing_run").alias("closing_run"),
         F.max_by("closing_value", "closing_run").alias("closing_value"),
+        *more,
     )
 
 
-def _hours(parts: DataFrame) -> DataFrame:
+def _figures(hours: DataFrame) -> DataFrame:
     mean = (F.col("total") / F.col("sample_count")).alias("mean_value")
     figures = ["sample_count", "min_value", "max_value", mean, "closing_value"]
-    return _merged(parts, _HOUR).select(*_HOUR, *figures)
+    return hours.select(*_HOUR, *figures)
 
 
 def run_history_hourly_rollup(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from syncgauge.operators.frames import empty_frame
+from syncgauge.operators.shuffles import deal_in_ranges
 from syncgauge.storage import files
 from syncgauge.storage.scratch import materialize
 
@@ -95,11 +96,17 @@ class StoredTable:
         version, _ = self._newest_commit()
         self._commit(version + 1, self._write(rows))
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Drop these partitions and add `rows`, in one step."""
+    def replace(
+        self, partitions: Collection[Partition], rows: DataFrame, split_by: Sequence[str] = ()
+    ) -> None:
+        """Drop these partitions and add `rows`, in one step.
+
+        Writing tasks are sized by compressed bytes, so rows that compress very well fill a task's
+        memory. Save those first and give `split_by`: tasks then take even ranges of these columns.
+        """
         version, folders = self._newest_commit()
         kept = folders - _within(folders, partitions)
-        self._commit(version + 1, kept | self._write(rows))
+        self._commit(version + 1, kept | self._write(rows, split_by))
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose (non-null) `keys` their partitions don't hold yet.
@@ -148,16 +155,20 @@ class StoredTable:
     def _partition(self) -> Column:
         return F.expr(self.partitioning.sql).alias(self.partitioning.name)
 
-    def _write(self, rows: DataFrame) -> set[str]:
+    def _write(self, rows: DataFrame, split_by: Sequence[str] = ()) -> set[str]:
         write = uuid.uuid4().hex
         rows = rows.select(*self._columns())
         if self.partitioning is None:
             writer = rows.write
         else:
-            # Rebalancing gives small partitions one file each and splits large ones over tasks.
             name = self.partitioning.name
-            writer = rows.select("*", self._partition()).hint("rebalance", name).write
-            writer = writer.partitionBy(name)
+            rows = rows.select("*", self._partition())
+            if split_by:
+                rows = deal_in_ranges(rows, [name, *split_by])
+            else:
+                # Rebalancing gives small partitions one file each and splits large ones over tasks.
+                rows = rows.hint("rebalance", name)
+            writer = rows.write.partitionBy(name)
         writer.parquet(f"{self.path}/data/{write}")
         return self._folders_of(write)
 
