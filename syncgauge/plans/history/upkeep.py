@@ -14,6 +14,7 @@ from syncgauge.functions.numbers import finite_or_null, or_zero
 from syncgauge.functions.times import DAY, day_of, instant
 from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
 from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.shuffles import deal_by
 from syncgauge.period import AS_OF
 from syncgauge.sources.schemas import ddl
 from syncgauge.sources.tables import read_history, read_table, spread
@@ -22,6 +23,9 @@ from syncgauge.storage.tables import StoredTable, by_day
 
 RETAINED_OUTCOMES = ("served", "kept", "in_flight")
 
+# Repeats agree in these columns, and only a few other rows do.
+_RUN_LABELS = [*RUN, "labels"]
+
 
 def history_table(spark: SparkSession, path: str) -> StoredTable:
     """A `metric_history` table, partitioned by day."""
@@ -63,8 +67,9 @@ def history_retention(table: StoredTable, runs: DataFrame, keep_from: datetime)
     outcomes = materialize(with_retention_outcome(run_days, runs, keep_from))
     retained = outcomes.where(F.col("outcome").isin(*RETAINED_OUTCOMES))
     # Most days hold no retained run, and are dropped without reading their labels and values.
-    survivors = rows_of_runs(table.read(table.partitions_of(retained)), retained)
-    table.overwrite(survivors.distinct())
+    of_days = table.read(table.partitions_of(retained))
+    survivors = rows_of_runs(of_days, retained)
+    table.overwrite(deal_by(survivors, _RUN_LABELS, of_days.count()).distinct())
 
     before = outcomes.groupBy(*RUN, "outcome").agg(F.sum("count").alias("rows_before"))
     return before.join(table.read().groupBy(*RUN).count(), RUN, "left").select(
@@ -96,7 +101,7 @@ def relabel_history(
     def extended(own: Column) -> Column:
         return F.map_concat(own, F.map_filter(added, lambda name, _: own[name].isNull()))
 
-    return (
+    relabelled = (
         rows_of_runs(history, ok_runs(runs))
         .join(broadcast_if_small(names), "metric")
         .select(
@@ -106,8 +111,8 @@ def relabel_history(
             encode_labels(in_steps(decode_labels(), extended)).alias("labels"),
             finite_or_null("value").alias("value"),
         )
-        .distinct()
     )
+    return deal_by(relabelled, _RUN_LABELS, history.count()).distinct()
 
 
 def run_history_retention(

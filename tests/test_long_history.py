@@ -4,12 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from syncgauge.operators.history import rows_of_runs
+from syncgauge.operators.history import published_samples, rows_of_runs
 from syncgauge.operators.lookups import MAX_BROADCAST_SETTING
+from syncgauge.operators.shuffles import ROWS_PER_TASK_SETTING
 from syncgauge.plans.history.rollup import hourly_rollup_table, update_hourly_rollup
+from syncgauge.plans.history.upkeep import relabel_history
 from tests.compare import assert_same_rows
-from tests.tables import at, table
+from tests.tables import at, frame, table
 from tests.test_plans import plan_of
 
 TIME = at("01-30 10:00")
@@ -64,3 +67,21 @@ def test_a_long_run_log_is_applied_without_shuffling_the_history(session):
     rows = rows_of_runs(history, run_log(session, logged))
     assert "BroadcastHashJoin LeftSemi" in plan_of(rows)
     assert_same_rows(rows, repeated_history(session, [-65, -1, 0, 64, 2**40]))
+
+
+def relabelled(history, runs):
+    families = frame(history.sparkSession, "suffix string", [("m",)])
+    return relabel_history(history, runs, families, "new", {"environment": "prod"})
+
+
+@pytest.mark.parametrize("job", [relabelled, published_samples])
+@pytest.mark.parametrize("samples", [1000, 4000])
+def test_a_longer_history_takes_more_tasks_and_not_larger_ones(session, job, samples):
+    session.conf.set(ROWS_PER_TASK_SETTING, 100)
+    rows = job(repeated_history(session, range(samples)), run_log(session, range(samples)))
+
+    # An aggregate below the shuffle would hold a whole split of the scan.
+    plan = plan_of(rows)
+    assert plan[: plan.index("Exchange")].count("HashAggregate") == 2
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == samples and max(sizes) <= 100
