@@ -8,19 +8,34 @@ thirty times its size on disk. Shuffling first lets the scan stream, and bounds
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from syncgauge.functions import ColumnOrName
 
 ROWS_PER_TASK_SETTING = "spark.syncgauge.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 350_000
 
 
-def deal_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+def deal_by(
+    rows: DataFrame,
+    keys: Sequence[ColumnOrName],
+    row_count: int,
+    group_sizes: DataFrame | None = None,
+) -> DataFrame:
     """Shuffle up to `row_count` rows by `keys`, into more tasks the more rows there are.
 
     Groupings that follow need no further shuffle if they include these keys. Each key stays in one
     task, so choose keys that few rows share.
+
+    `group_sizes` lists every value of one column, such as the day, beside its number of rows. It is
+    broadcast, so the values must be few. Each gets its share of the tasks instead of a little of
+    all, and the rows gain a column `task`, which later groupings must include in place of the keys.
     """
-    return rows.repartition(_tasks(rows.sparkSession, row_count), *keys)
+    tasks = _tasks(rows.sparkSession, row_count)
+    if group_sizes is None:
+        return rows.repartition(tasks, *keys)
+    return _with_task(rows, keys, tasks, group_sizes).repartitionById(tasks, "task")
 
 
 def deal_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,6 +43,21 @@ def deal_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(_tasks(rows.sparkSession, rows.count()), *keys)
 
 
+def _with_task(
+    rows: DataFrame, keys: Sequence[ColumnOrName], tasks: int, group_sizes: DataFrame
+) -> DataFrame:
+    """Line the groups up and cut the line into even tasks. Keys place a row within its group."""
+    spans = group_sizes.toDF("_group", "_size").select(
+        "*",
+        (F.sum("_size").over(Window.orderBy("_group")) - F.col("_size")).alias("_start"),
+        F.sum("_size").over(Window.partitionBy()).alias("_total"),
+    )
+    place = F.col("_start") + F.pmod(F.xxhash64(*keys), F.col("_size"))
+    task = (place * tasks / F.col("_total")).cast("int").alias("task")
+    in_group = F.col(group_sizes.columns[0]).eqNullSafe(F.col("_group"))
+    return rows.join(F.broadcast(spans), in_group).select(*rows.columns, task)
+
+
 def _tasks(spark: SparkSession, row_count: int) -> int:
     per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     return max(math.ceil(row_count / per_task), spark.sparkContext.defaultParallelism)

@@ -14,6 +14,7 @@ from syncgauge.functions.numbers import finite_or_null, or_zero
 from syncgauge.functions.times import DAY, day_of, instant
 from syncgauge.operators.history import RUN, ok_runs, rows_of_runs
 from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.operators.ranking import latest_per_key
 from syncgauge.operators.shuffles import deal_by
 from syncgauge.period import AS_OF
 from syncgauge.sources.schemas import ddl
@@ -68,8 +69,11 @@ def history_retention(table: StoredTable, runs: DataFrame, keep_from: datetime)
     retained = outcomes.where(F.col("outcome").isin(*RETAINED_OUTCOMES))
     # Most days hold no retained run, and are dropped without reading their labels and values.
     of_days = table.read(table.partitions_of(retained))
-    survivors = rows_of_runs(of_days, retained)
-    table.overwrite(deal_by(survivors, _RUN_LABELS, of_days.count()).distinct())
+    survivors = table.with_partition(rows_of_runs(of_days, retained))
+    day = table.partitioning.name
+    day_sizes = table.with_partition(retained).groupBy(day).sum("count")
+    dealt = deal_by(survivors, _RUN_LABELS, of_days.count(), day_sizes)
+    table.overwrite(_without_repeats(dealt, day), dealt=True)
 
     before = outcomes.groupBy(*RUN, "outcome").agg(F.sum("count").alias("rows_before"))
     return before.join(table.read().groupBy(*RUN).count(), RUN, "left").select(
@@ -115,6 +119,13 @@ def relabel_history(
     return deal_by(relabelled, _RUN_LABELS, history.count()).distinct()
 
 
+def _without_repeats(rows: DataFrame, day: str) -> DataFrame:
+    """`distinct` by way of the sort that writing by day needs anyway, so a task holds rows once."""
+    columns = [day, *rows.drop(day).columns]
+    # Adding zero turns -0.0 into 0.0, so it does not matter which of the two is kept.
+    return latest_per_key(rows, columns, [day]).withColumn("value", F.col("value") + 0.0)
+
+
 def run_history_retention(
     spark: SparkSession, folder: str, target: str | None = None, keep_from: datetime = AS_OF - DAY
 ) -> DataFrame:

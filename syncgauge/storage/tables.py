@@ -91,10 +91,18 @@ class StoredTable:
         """The days or buckets into which these rows fall."""
         return [row[0] for row in rows.select(self._partition()).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the column that holds each row's day or bucket."""
+        return rows.select("*", self._partition())
+
+    def overwrite(self, rows: DataFrame, dealt: bool = False) -> None:
+        """Replace the whole table.
+
+        Rows that went through `with_partition` and were then `dealt` out, few partitions to a task,
+        are written without another shuffle.
+        """
         version, _ = self._newest_commit()
-        self._commit(version + 1, self._write(rows))
+        self._commit(version + 1, self._write(rows, dealt=dealt))
 
     def replace(
         self, partitions: Collection[Partition], rows: DataFrame, split_by: Sequence[str] = ()
@@ -155,14 +163,18 @@ class StoredTable:
     def _partition(self) -> Column:
         return F.expr(self.partitioning.sql).alias(self.partitioning.name)
 
-    def _write(self, rows: DataFrame, split_by: Sequence[str] = ()) -> set[str]:
+    def _write(
+        self, rows: DataFrame, split_by: Sequence[str] = (), dealt: bool = False
+    ) -> set[str]:
         write = uuid.uuid4().hex
-        rows = rows.select(*self._columns())
         if self.partitioning is None:
-            writer = rows.write
+            writer = rows.select(*self._columns()).write
+        elif dealt:
+            name = self.partitioning.name
+            writer = rows.select(*self._columns(), name).write.partitionBy(name)
         else:
             name = self.partitioning.name
-            rows = rows.select("*", self._partition())
+            rows = self.with_partition(rows.select(*self._columns()))
             if split_by:
                 rows = deal_in_ranges(rows, [name, *split_by])
             else:

@@ -10,7 +10,7 @@ from syncgauge.operators.history import published_samples, rows_of_runs
 from syncgauge.operators.lookups import MAX_BROADCAST_SETTING
 from syncgauge.operators.shuffles import ROWS_PER_TASK_SETTING
 from syncgauge.plans.history.rollup import hourly_rollup_table, update_hourly_rollup
-from syncgauge.plans.history.upkeep import relabel_history
+from syncgauge.plans.history.upkeep import history_retention, history_table, relabel_history
 from tests.compare import assert_same_rows
 from tests.tables import at, frame, table
 from tests.test_plans import plan_of
@@ -85,3 +85,66 @@ def test_a_longer_history_takes_more_tasks_and_not_larger_ones(session, job, sam
     assert plan[: plan.index("Exchange")].count("HashAggregate") == 2
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == samples and max(sizes) <= 100
+
+
+def stored_history(session, path, rows):
+    stored = history_table(session, str(path))
+    stored.overwrite(table(session, "metric_history", rows))
+    return stored
+
+
+def test_a_cleanup_shuffles_and_sorts_the_retained_rows_once(session, tmp_path, monkeypatch):
+    rows = [("i", n, TIME, "elt_m", "{}", 1.0) for n in range(10)]
+    stored = stored_history(session, tmp_path, rows * 2)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded_write(writer, path):
+        plans.append(plan_of(writer._df.sortWithinPartitions("day")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    history_retention(stored, run_log(session, range(10)), TIME)
+
+    assert_same_rows(stored.read(), rows)
+    steps = re.findall(r"\) (Exchange|Sort|HashAggregate)\nInput .*labels", "".join(plans))
+    assert steps == ["Exchange", "Sort"]
+
+
+def test_a_cleanup_splits_a_large_day_evenly_and_keeps_small_ones_together(session, tmp_path):
+    session.conf.set(ROWS_PER_TASK_SETTING, 250)
+    times = [at("01-01"), at("01-02"), None, TIME]
+    rows = [
+        ("i", run_id, time, "elt_m", f'{{"n":"{n}"}}', 1.0)
+        for run_id, time in enumerate(times)
+        for n in range(4000 if time == TIME else 10)
+    ]
+    stored = stored_history(session, tmp_path, rows)
+    history_retention(stored, run_log(session, range(4)), TIME)
+
+    assert_same_rows(stored.read(), rows)
+    assert len(stored.read(["2024-01-01", "2024-01-02", None]).inputFiles()) == 3
+    sizes = stored.read().groupBy("_metadata.file_path").count().collect()
+    assert max(row["count"] for row in sizes) <= 300
+
+
+def test_a_cleanup_keeps_one_copy_of_odd_rows(session, tmp_path):
+    values = None, float("nan"), float("inf"), 0.0, 1.0
+    kept = [("i", 1, TIME, "elt_m", "{}", value) for value in values]
+    kept += [("i", 1, None, None, None, None), ("i", 1, at("01-29"), "elt_m", "{ }", 1.0)]
+    unowned = [(None, 1, TIME, "elt_m", "{}", 1.0), ("i", None, TIME, "elt_m", "{}", 1.0)]
+    negative_zero = ("i", 1, TIME, "elt_m", "{}", -0.0)
+    stored = stored_history(session, tmp_path, [negative_zero, *kept, *kept, *unowned])
+
+    report = history_retention(stored, run_log(session, [1]), TIME)
+    assert_same_rows(
+        report,
+        [("i", 1, "served", 15, 7), (None, 1, "in_flight", 1, 0), ("i", None, "in_flight", 1, 0)],
+    )
+    assert sorted(repr(tuple(row)) for row in stored.read().collect()) == sorted(map(repr, kept))
+
+
+def test_a_cleanup_can_leave_nothing(session, tmp_path):
+    stored = stored_history(session, tmp_path, [("i", 1, TIME, "elt_m", "{}", 1.0)])
+    runs = run_log(session, [2])
+    assert_same_rows(history_retention(stored, runs, TIME), [("i", 1, "abandoned", 1, 0)])
+    assert stored.read().isEmpty() and history_retention(stored, runs, TIME).isEmpty()
