@@ -38,8 +38,11 @@ def has_run(mask: ColumnOrName, run_id: ColumnOrName = "run_id") -> Column:
 
 def runs_in(mask: ColumnOrName) -> Column:
     """The ascending run ids in a mask of the row's `block`."""
-    first = F.shiftleft("block", _BLOCK_BITS)
-    return F.filter(F.sequence(first, first + _LAST_BIT), lambda run_id: has_run(mask, run_id))
+    first, digits = F.shiftleft("block", _BLOCK_BITS), F.bin(mask)
+    # Spark interprets the filter id by id, so it only gets those between the outermost set bits.
+    lowest = first + (F.length(digits) - F.length(F.rtrim(digits, F.lit("0"))))
+    highest = first + (F.length(digits) - 1)
+    return F.filter(F.sequence(lowest, highest), lambda run_id: has_run(mask, run_id))
 
 
 def series_presence(history: DataFrame, *keys: str, **conditions: Column) -> DataFrame:

@@ -193,15 +193,13 @@ def _telling_verdicts(samples: DataFrame, runs: DataFrame, rules: DataFrame) ->
     """
     watched = samples.join(rules, "metric")
     masks = series_presence(watched, "rule_name", "hold_seconds", breaches=breaks_rule())
-
-    def tells(run_id: Column, index: Column) -> Column:
-        follows_breach = has_run("breaches", F.get("run_ids", index - 1))
-        return has_run("breaches", run_id) | (index == 0) | follows_breach
-
+    index = F.col("index")
+    follows_breach = has_run("breaches", F.get("run_ids", index - 1))
     return (
         only_published(masks, runs)
         .withColumn("run_ids", runs_in("shown"))
-        .withColumn("run_id", F.explode(F.filter("run_ids", tells)))
+        .select("*", F.posexplode_outer("run_ids").alias("index", "run_id"))
+        .where(has_run("breaches") | (index == 0) | follows_breach)
         .select(*_WATCH, "run_id", has_run("breaches").alias("broken"))
     )
 
