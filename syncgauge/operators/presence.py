Count related series side by side in snapshot_completeness

Symptom: snapshot_completeness wrote and read 147 MB of shuffle for 0.04 GB of input (4.1 million history rows).
Evidence: Merging label spellings scattered each instance's series over all tasks (48 MB). The separate counts of series and of connections then hardly shrank before their own five shuffles (48 MB).
Fix: Merge the spellings in even ranges of instance, labels and block, and take both counts from that one pass. The checkpoint moves in front of the merge, and nothing more is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 306 -> 280 s, shuffle 2.09 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 319 MB; at 6 GB of input CPU 1150 -> 986 s, shuffle 14.96 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 487 MB; with hot keys, at 1 GB of input CPU 295 -> 288 s, shuffle 2.09 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 319 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from syncgauge.functions import ColumnOrName, as_column
 from syncgauge.functions.labels import label_key
 from syncgauge.operators.lookups import broadcast_if_small
+from syncgauge.storage.scratch import materialize
 
 BLOCK = ["instance", "block"]
 
@@ -45,17 +46,27 @@ def runs_in(mask: ColumnOrName) -> Column:
     return F.filter(F.sequence(lowest, highest), lambda run_id: has_run(mask, run_id))
 
 
-def series_presence(history: DataFrame, *keys: str, **conditions: Column) -> DataFrame:
+def series_presence(
+    history: DataFrame, *keys: str, in_ranges: bool = False, **conditions: Column
+) -> DataFrame:
     """One row per series, block and any further `keys`, with the mask of runs it was `shown` in.
 
     Each condition adds a mask of the runs in which the series' row met it.
+
+    `in_ranges` costs a checkpoint, and puts an instance's series with like labels in the same task.
+    Groupings by instance or by the first label then shrink before their shuffle.
     """
     masks = {"shown": F.lit(True), **conditions}
-    return (
+    spellings = (
         history.groupBy("instance", block_of().alias("block"), "metric", "labels", *keys)
         .agg(*(_runs_mask(condition).alias(name) for name, condition in masks.items()))
-        .groupBy(*BLOCK, "metric", label_key().alias("label_key"), *keys)
-        .agg(*(F.bit_or(name).alias(name) for name in masks))
+        .withColumn("label_key", label_key())
+        .drop("labels")
+    )
+    if in_ranges:
+        spellings = _in_ranges(spellings, ["instance", "label_key", "block", "metric"])
+    return spellings.groupBy(*BLOCK, "metric", "label_key", *keys).agg(
+        *(F.bit_or(name).alias(name) for name in masks)
     )
 
 
@@ -91,6 +102,13 @@ def only_greatest(presence: DataFrame, keys: Sequence[str], order: Sequence[str]
     return _without(presence, taken)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Shuffle into two even ranges per task, as the grouping that follows holds each row twice."""
+    # Sorted, repeated labels compress well. Saved, they are not parsed again to find the bounds.
+    saved = materialize(rows.sortWithinPartitions(*order))
+    return saved.repartitionByRange(max(2 * saved.rdd.getNumPartitions(), 1), *order)
+
+
 def _without(presence: DataFrame, mask: Column) -> DataFrame:
     rest = F.col("shown").bitwiseAND(F.bitwise_not(F.coalesce(mask, F.lit(0))))
     return presence.withColumn("shown", rest).where(F.col("shown") != 0)

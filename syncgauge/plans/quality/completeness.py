@@ -17,7 +17,6 @@ from syncgauge.operators.history import RUN, ok_runs
 from syncgauge.operators.lookups import broadcast_if_small
 from syncgauge.operators.presence import BLOCK, runs_in, series_presence
 from syncgauge.sources.tables import read_history, read_table
-from syncgauge.storage.scratch import materialize
 
 
 def snapshot_completeness(
@@ -30,16 +29,13 @@ def snapshot_completeness(
     too, but are legitimate: they come from jobs whose connection is missing.
     """
     known = families.select(metric_name("suffix", prefix).alias("metric"), "suffix")
-    series = materialize(series_presence(history).join(broadcast_if_small(known), "metric", "left"))
-    of_series = series.select(
-        *BLOCK, F.col("shown").alias("series_count"), _shown_if(*JOB_GAUGES.values()).alias("jobs")
-    )
+    presence = series_presence(history, in_ranges=True)
+    series = presence.join(broadcast_if_small(known), "metric", "left")
     missing = len(JOB_GAUGES) - F.col("jobs")
     faults = missing + F.col("unpaired_connections") + F.col("partial_connections")
     return (
         ok_runs(runs)
-        .join(_counts_per_run(of_series), RUN, "left")
-        .join(_counts_per_run(_connection_faults(series)), RUN, "left")
+        .join(_counts_per_run(_masks_to_count(series)), RUN, "left")
         .fillna(0)
         .select(
             *RUN,
@@ -57,30 +53,46 @@ def _shown_if(*suffixes: str) -> Column:
     return F.when(F.col("suffix").isin(*suffixes), F.col("shown")).otherwise(0)
 
 
-def _connection_faults(series: DataFrame) -> DataFrame:
-    """Per connection and block, the masks of the runs in which it had each fault."""
+def _connection_faults() -> dict[str, Column]:
+    """Over a connection's series in a block, the masks of the runs in which it had each fault."""
     info, status = (F.bit_or(_shown_if(name)) for name in (CONNECTION_INFO, CONNECTION_STATUS))
     some = F.bit_or(_shown_if(*SYNC_GAUGES.values()))
     each = [F.bit_or(_shown_if(name)) for name in SYNC_GAUGES.values()]
     every = reduce(lambda left, right: left.bitwiseAND(right), each)
+    return {
+        "unpaired_connections": info.bitwiseXOR(status),
+        "partial_connections": some.bitwiseXOR(every),
+        "orphan_connections": some.bitwiseAND(F.bitwise_not(info)),
+    }
+
+
+def _masks_to_count(series: DataFrame) -> DataFrame:
+    """Per block, each connection's faults, and each mask of series with their number as `weight`.
+
+    One pass makes both kinds of row. Each is null in the masks of the other kind.
+    """
+    of_series = {"series_count": F.col("shown"), "jobs": _shown_if(*JOB_GAUGES.values())}
+    by_connection, by_mask = [*BLOCK, "connection_id"], [*BLOCK, *of_series]
+    is_connection, faults = F.grouping("connection_id") == 0, _connection_faults()
     return (
-        series.groupBy(*BLOCK, label("connection_id", "label_key").alias("connection_id"))
+        series.withColumns({"connection_id": label("connection_id", "label_key"), **of_series})
+        .groupingSets([by_connection, by_mask], *by_connection, *of_series)
         .agg(
-            info.bitwiseXOR(status).alias("unpaired_connections"),
-            some.bitwiseXOR(every).alias("partial_connections"),
-            some.bitwiseAND(F.bitwise_not(info)).alias("orphan_connections"),
+            F.when(is_connection, 1).otherwise(F.count("*")).alias("weight"),
+            *(F.when(is_connection, mask).alias(name) for name, mask in faults.items()),
         )
         .drop("connection_id")
     )
 
 
 def _counts_per_run(masks: DataFrame) -> DataFrame:
-    """Per run and mask column, the number of rows whose mask includes the run."""
-    names = [name for name in masks.columns if name not in BLOCK]
+    """Per run and mask column, the total `weight` of the rows whose mask includes the run."""
+    names = masks.drop(*BLOCK, "weight").columns
     return (
-        masks.unpivot(BLOCK, names, "name", "mask")
+        masks.unpivot([*BLOCK, "weight"], names, "name", "mask")
+        .where(F.col("mask") != 0)
         .groupBy(*BLOCK, "name", "mask")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumn("run_id", F.explode(runs_in("mask")))
         .groupBy(*RUN)
         .agg(*(F.sum(F.when(F.col("name") == name, F.col("count"))).alias(name) for name in names))

@@ -1,15 +1,25 @@
 """The reports that work on masks of runs: how much they unpack and move, and their odd cases."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from syncgauge.operators.presence import runs_in
+from syncgauge import catalog
+from syncgauge.operators.presence import runs_in, series_presence
 from syncgauge.plans.monitoring import alerts
+from syncgauge.plans.quality.completeness import snapshot_completeness
 from tests.compare import assert_same_rows
 from tests.tables import at, frame, table
+from tests.test_plans import plan_of
 
 HIGH = ("high", "elt_x", ">", 5.0, 0)
+SUFFIXES = [
+    catalog.CONNECTION_INFO,
+    catalog.CONNECTION_STATUS,
+    *catalog.JOB_GAUGES.values(),
+    *catalog.SYNC_GAUGES.values(),
+]
 
 
 def minute(n):
@@ -32,6 +42,14 @@ def episodes(spark, samples, runs, rules):
     )
 
 
+def audit(spark, samples, runs, suffixes=SUFFIXES):
+    return snapshot_completeness(
+        table(spark, "metric_history", samples),
+        table(spark, "collection_runs", runs),
+        frame(spark, "suffix string", [(suffix,) for suffix in suffixes]),
+    )
+
+
 def test_a_mask_unpacks_to_its_runs(spark):
     masks = 0, 1, 2, 0b101000, -1, -2, 2**62, 2**63 - 1, -(2**63), 1 - 2**63
     rows = [(block, mask) for block in (-(2**57), -1, 0, 7, 2**57 - 1) for mask in masks]
@@ -61,3 +79,46 @@ def test_episodes_of_null_and_repeated_rows(spark):
         ],
     )
     assert episodes(spark, [], [], rules).isEmpty()
+
+
+def test_an_audit_counts_series_and_faults_in_one_pass_over_ranges(spark):
+    plan = plan_of(audit(spark, [sample(1)], logged([1])))
+    assert plan.count("rangepartitioning(instance") == 1
+    assert len(re.findall(r"\) Generate\n", plan)) == 1
+
+
+def test_ranges_split_one_long_series_evenly(spark):
+    history = table(spark, "metric_history", [sample(n * 1000) for n in range(800)])
+    presence = series_presence(history, in_ranges=True)
+    sizes = [row["count"] for row in presence.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) <= 150
+
+
+def test_an_audit_of_null_and_repeated_rows(spark):
+    info, status = "elt_connection_info", "elt_connection_status"
+    samples = [
+        sample(1, None, '{"connection_id":"a","n":"1"}', info),
+        sample(1, 1.0, '{"n": "1", "connection_id": "a"}', info),
+        sample(1, 1.0, '{"area":"z","connection_id":"a"}', status),
+        sample(1, 1.0, '{"connection_id":"A"}', status),
+        sample(1, 1.0, '{"connection_id":"b"}', status),
+        sample(1, metric="elt_running_jobs"),
+        sample(63, labels=None, metric=info),
+        sample(63, metric="elt_sync_bytes_emitted"),
+        sample(63, metric=None),
+        sample(None),
+        sample(1, instance=None),
+    ]
+    # A family that is listed twice counts twice, and series without a connection share one.
+    assert_same_rows(
+        audit(spark, samples * 2, logged([1, 63, 63, 64]), [*SUFFIXES, "running_jobs", None]),
+        [
+            ("i", 1, 6, 3, 2, 0, 0, False),
+            *[("i", 63, 3, 5, 1, 1, 0, False)] * 2,
+            ("i", 64, 0, 5, 0, 0, 0, False),
+        ],
+    )
+
+
+def test_an_audit_of_an_empty_history(spark):
+    assert_same_rows(audit(spark, [], logged([1])), [("i", 1, 0, 5, 0, 0, 0, False)])
